@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.formulas import union_all
-from shelfcast.operators.skew import HOT_KEY_ROWS, SALT, HotKeys
+from shelfcast.operators.skew import SALT, HotKeys
 
 
-def as_of_join(
-    rows: DataFrame,
-    versions: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    hot_rows: int = HOT_KEY_ROWS,
-) -> DataFrame:
+def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Add to every row the other columns of its key's latest version at or before its ``time``.
 
     ``versions`` must have at most one row per key and time. The added columns all come from
@@ -29,7 +23,7 @@ def as_of_join(
     packed = versions.dropna(subset=[*keys, time]).select(
         *keys, time, F.struct(*attached).alias("_version")
     )
-    hot = HotKeys.find(rows, keys, hot_rows)
+    hot = HotKeys.find(rows, keys)
     timeline = union_all([hot.scatter(rows), hot.replicate(packed)])
     so_far = (
         Window.partitionBy(*keys, SALT)

@@ -20,7 +20,8 @@ SALT = "_salt"
 SLICES = "_slices"
 
 # A key with more rows than this is hot, and is cut into slices of about this size.
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS_SETTING = "spark.shelfcast.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 100_000
 
 # Bounds what is collected and broadcast. Any further key holds under a ten-thousandth of the
 # rows, and is processed whole like an ordinary key.
@@ -35,8 +36,10 @@ class HotKeys:
     slices: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> "HotKeys":
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Count rows per key, reading only the key columns and combining before the shuffle."""
+        settings = rows.sparkSession.conf
+        hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         heaviest = (
             rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
             .count()
@@ -45,7 +48,7 @@ class HotKeys:
             .take(MAX_HOT_KEYS)
         )
         # Several slices per shuffle partition even out the luck of hashing; more gain nothing.
-        most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        most = 4 * int(settings.get("spark.sql.shuffle.partitions"))
         return cls(keys, {key: min(math.ceil(count / hot_rows), most) for key, count in heaviest})
 
     def __bool__(self) -> bool:
@@ -84,16 +87,12 @@ class HotKeys:
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    hot_rows: int = HOT_KEY_ROWS,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``lookup`` that has at most one row per key.
 
     A lookup that Spark finds small enough to broadcast leaves the rows where they are, so skew
     cannot hurt. A larger one is joined through a shuffle, with the hot keys salted.
     """
-    hot = HotKeys(keys, {}) if is_broadcast_by_spark(lookup) else HotKeys.find(rows, keys, hot_rows)
+    hot = HotKeys(keys, {}) if is_broadcast_by_spark(lookup) else HotKeys.find(rows, keys)
     return hot.join(rows, lookup, how)

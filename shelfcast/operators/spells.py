@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.formulas import derive, named
-from shelfcast.operators.skew import HOT_KEY_ROWS, SLICES, HotKeys
+from shelfcast.operators.skew import SLICES, HotKeys
 
 # How each measure column is summarized. The function is applied again to its own results, so it
 # must be one like ``sum``, ``min`` or ``max``.
@@ -21,7 +21,6 @@ def collapse_into_spells(
     time: str,
     state: Sequence[str],
     measures: Measures | None = None,
-    hot_rows: int = HOT_KEY_ROWS,
     slice_seconds: int = 600,
 ) -> DataFrame:
     """One row per key and run of readings that agree in the ``state`` columns, nulls included.
@@ -37,7 +36,7 @@ def collapse_into_spells(
     packed = readings.select(
         *keys, F.col(time).alias("starts_at"), F.struct(*state).alias("_state"), *measures
     )
-    hot = HotKeys.find(readings, keys, hot_rows)
+    hot = HotKeys.find(readings, keys)
     if hot:
         time_slice = f"CASE WHEN {SLICES} > 1 THEN unix_seconds(starts_at) div {slice_seconds} END"
         sliced = hot.mark(packed).withColumn(_SLICE, F.expr(time_slice))
