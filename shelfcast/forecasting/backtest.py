@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from shelfcast.forecasting.series import fill_weeks, usable_sales, weekly_units
 from shelfcast.functions import metrics
 from shelfcast.functions.formulas import named
-from shelfcast.functions.periods import DEFAULT_HISTORY, History, date_literal
+from shelfcast.functions.periods import History, date_literal
 
 WEEKS_PER_YEAR = 52
 
 
-def baseline_backtest(demand: DataFrame, history: History = DEFAULT_HISTORY) -> DataFrame:
+def baseline_backtest(demand: DataFrame, history: History) -> DataFrame:
     """Errors of three one-week-ahead forecasts of product demand, per method and target week.
 
     ``last_week`` repeats the week before, ``mean_4`` averages the four weeks before, and

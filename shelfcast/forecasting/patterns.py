@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.forecasting.series import usable_sales, weekly_units
 from shelfcast.functions.formulas import derive, named
-from shelfcast.functions.periods import DEFAULT_HISTORY, History
+from shelfcast.functions.periods import History
 from shelfcast.schemas import PAIR
 
 MIN_ACTIVE_WEEKS = 3
@@ -14,7 +14,7 @@ INTERVAL_CUTOFF = 132
 VARIATION_CUTOFF = 49
 
 
-def demand_pattern_classes(demand: DataFrame, history: History = DEFAULT_HISTORY) -> DataFrame:
+def demand_pattern_classes(demand: DataFrame, history: History) -> DataFrame:
     """Class each pair by how often it sells and by how much its weekly sales vary.
 
     A week is active when its units are above zero. Frequent demand is ``smooth`` or, if its size

@@ -3,39 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.forecasting import backtest, patterns, seasonal, series, smoothing
+from shelfcast.settings import sales_history
 from shelfcast.sources.warehouse import read_source
 
 
 def lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lagged and rolling demand per pair and day, from earlier days only."""
-    return series.lag_rolling_features(read_source(spark, data_dir, "demand"))
+    demand = read_source(spark, data_dir, "demand")
+    return series.lag_rolling_features(demand, sales_history(spark))
 
 
 def weekly_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless weekly series of units and price per pair."""
-    return series.weekly_series(read_source(spark, data_dir, "demand"))
+    demand = read_source(spark, data_dir, "demand")
+    return series.weekly_series(demand, sales_history(spark))
 
 
 def demand_pattern_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's demand classed as smooth, erratic, intermittent, lumpy or sparse."""
-    return patterns.demand_pattern_classes(read_source(spark, data_dir, "demand"))
+    demand = read_source(spark, data_dir, "demand")
+    return patterns.demand_pattern_classes(demand, sales_history(spark))
 
 
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly errors of naive, moving-average and seasonal forecasts of product demand."""
-    return backtest.baseline_backtest(read_source(spark, data_dir, "demand"))
+    demand = read_source(spark, data_dir, "demand")
+    return backtest.baseline_backtest(demand, sales_history(spark))
 
 
 def smoothed_weekly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next four weeks of every pair, by exponential smoothing with a trend."""
-    return smoothing.smoothed_weekly_forecast(read_source(spark, data_dir, "demand"))
+    demand = read_source(spark, data_dir, "demand")
+    return smoothing.smoothed_weekly_forecast(demand, sales_history(spark))
 
 
 def intermittent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily demand rate of slow sellers, from smoothed sale sizes and intervals."""
-    return smoothing.intermittent_forecast(read_source(spark, data_dir, "demand"))
+    demand = read_source(spark, data_dir, "demand")
+    return smoothing.intermittent_forecast(demand, sales_history(spark))
 
 
 def store_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily units for the next four weeks, from its trend and seasonality."""
-    return seasonal.store_daily_forecast(read_source(spark, data_dir, "demand"))
+    demand = read_source(spark, data_dir, "demand")
+    return seasonal.store_daily_forecast(demand, sales_history(spark))

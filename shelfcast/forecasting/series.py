@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import exact, periods
 from shelfcast.functions.formulas import derive, named
-from shelfcast.functions.periods import DEFAULT_HISTORY, History
+from shelfcast.functions.periods import History
 from shelfcast.schemas import PAIR
 
 
@@ -51,7 +51,7 @@ def fill_weeks(weekly: DataFrame, keys: Sequence[str], last_week: str = "week_st
     ).drop("following", "weeks_on")
 
 
-def weekly_series(demand: DataFrame, history: History = DEFAULT_HISTORY) -> DataFrame:
+def weekly_series(demand: DataFrame, history: History) -> DataFrame:
     """A gapless weekly series of units and mean price per pair.
 
     A week without a price takes that of the nearest earlier week, never of a later one.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.forecasting.series import daily_units, usable_sales, weekly_units
 from shelfcast.functions.formulas import derive, named, number_array
-from shelfcast.functions.periods import DEFAULT_HISTORY, History, date_literal
+from shelfcast.functions.periods import History, date_literal
 from shelfcast.schemas import PAIR
 
 NEGLIGIBLE_UNITS = 1e-6
@@ -30,7 +30,7 @@ def holt_weights(weeks: int, alpha: float, beta: float) -> tuple[np.ndarray, np.
 
 def smoothed_weekly_forecast(
     demand: DataFrame,
-    history: History = DEFAULT_HISTORY,
+    history: History,
     weeks_ahead: int = 4,
     alpha: float = 0.3,
     beta: float = 0.1,
@@ -62,9 +62,7 @@ def smoothed_weekly_forecast(
     )
 
 
-def intermittent_forecast(
-    demand: DataFrame, history: History = DEFAULT_HISTORY, alpha: float = 0.1
-) -> DataFrame:
+def intermittent_forecast(demand: DataFrame, history: History, alpha: float = 0.1) -> DataFrame:
     """Each pair's daily demand rate by Croston's method: smoothed size over smoothed interval.
 
     Only days with units above zero count, and a pair needs two of them.

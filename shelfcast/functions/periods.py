@@ -105,6 +105,3 @@ class History:
     def weeks_after(self, week_start: str) -> str:
         """The number of weeks in the span that follow the week starting on the given Monday."""
         return f"int(datediff({date_literal(self.last_monday)}, {week_start}) div 7)"
-
-
-DEFAULT_HISTORY = History(date(2023, 1, 2), date(2025, 1, 26))

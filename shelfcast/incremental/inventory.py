@@ -34,16 +34,17 @@ class CurrentInventory:
         self._quarantine = MessageLog(warehouse, "inventory_quarantine", INVENTORY_FEED, by_month)
 
     def load_snapshot(self, inventory: DataFrame) -> None:
-        """Store the inventory to start from. Call this once, before the first batch."""
+        """Store the inventory to start from, before the first batch. Later calls do nothing."""
         unreported = derive(inventory, counted_at="timestamp(NULL)", message_id="bigint(NULL)")
-        self._table.replace_parts(unreported)
+        self._table.seed(unreported)
 
     def apply(self, batch: DataFrame) -> None:
         """Upsert a batch of readings, and quarantine those that lack an id."""
+        unidentified = batch.where("product_id IS NULL OR store_id IS NULL")
         run_together(
             batch.sparkSession,
             lambda: self._upsert(batch.dropna(subset=PAIR).select(*CURRENT_INVENTORY.names)),
-            lambda: self._quarantine.record(batch.where("product_id IS NULL OR store_id IS NULL")),
+            lambda: self._quarantine.append(self._quarantine.unseen(unidentified)),
         )
 
     def _upsert(self, readings: DataFrame) -> None:

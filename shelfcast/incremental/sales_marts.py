@@ -1,34 +1,38 @@
 """The weekly and monthly marts, kept current from the sales feed.
 
-Each batch is first recorded in a log of distinct messages, and the mart is then recomputed where
-the batch touches it. Both steps can be repeated, so a replayed batch changes nothing and an
-interrupted one is completed by applying it again.
+Each mart has a log of the distinct messages, and is recomputed from it where new messages touch
+it. Nothing is added to a stored total, so doing the same work twice cannot count a sale twice.
 """
 
 from pyspark.sql import DataFrame
 
 from shelfcast.functions import periods
 from shelfcast.functions.formulas import derive, named
-from shelfcast.incremental.tables import MessageLog, PartitionedTable, matching
+from shelfcast.incremental.tables import Arrival, MessageLog, PartitionedTable, matching
 from shelfcast.marts import periodic
-from shelfcast.schemas import BIGINT, DEMAND_FEED, PAIR, schema_of
+from shelfcast.schemas import BIGINT, DEMAND_FEED, PAIR, schema_of, without
 from shelfcast.sources.warehouse import Warehouse
 
+_UNUSED = ("sent_at", "seasonality_factors", "external_factors", "customer_segments")
+_SALE_MESSAGE = without(DEMAND_FEED, *_UNUSED)
+
 
 class WeeklySalesMart:
     """The weekly mart of the messages so far. A late message corrects its past week."""
 
     def __init__(self, warehouse: Warehouse):
         by_week = periods.sales_week("sales_date")
-        self._messages = MessageLog(warehouse, "weekly_sales_messages", DEMAND_FEED, by_week)
+        self._messages = MessageLog(warehouse, "weekly_sales_messages", _SALE_MESSAGE, by_week)
         self._mart = PartitionedTable(
             warehouse, "weekly_sales_live", periodic.WEEKLY_SALES, "sales_week"
         )
 
     def apply(self, batch: DataFrame) -> None:
         """Take in a batch of sales messages and replace the weeks that it changes."""
-        weeks = self._messages.record(batch)
-        self._mart.replace_parts(periodic.weekly_sales(self._messages.read(weeks)))
+        self._messages.absorb(batch, self._update)
+
+    def _update(self, arrival: Arrival) -> None:
+        self._mart.replace_parts(periodic.weekly_sales(arrival.messages))
 
     def read(self) -> DataFrame:
         """The stored mart."""
@@ -44,7 +48,7 @@ class MonthlySalesMart:
 
     def __init__(self, warehouse: Warehouse):
         by_month = periods.sales_month("sales_date")
-        self._messages = MessageLog(warehouse, "monthly_sales_messages", DEMAND_FEED, by_month)
+        self._messages = MessageLog(warehouse, "monthly_sales_messages", _SALE_MESSAGE, by_month)
         self._history = PartitionedTable(
             warehouse,
             "monthly_sales_history",
@@ -55,24 +59,23 @@ class MonthlySalesMart:
         self._mart = PartitionedTable(warehouse, "monthly_sales_live", mart_schema, "sales_month")
 
     def load_history(self, demand: DataFrame) -> None:
-        """Store the mart of the history. Call this once, before the first batch."""
-        self._history.replace_parts(periodic.monthly_subtotals(demand))
-        mart = periodic.finish_monthly(self._history.read(), *named(feed_rows="0L"))
-        self._mart.replace_parts(mart)
+        """Store the mart of the history, before the first batch. Later calls do nothing."""
+        self._history.seed(periodic.monthly_subtotals(demand))
+        self._mart.seed(periodic.finish_monthly(self._history.read(), *named(feed_rows="0L")))
 
     def apply(self, batch: DataFrame) -> None:
         """Take in a batch of sales messages: update the groups it touches and insert new ones."""
-        months = self._messages.record(batch)
-        groups = batch.select(*PAIR, *named(month=periods.month_start("sales_date")))
-        from_history = derive(self._history.read(months), feed_rows="0L")
-        from_feed = derive(
-            periodic.monthly_subtotals(self._messages.read(months)), feed_rows="row_count"
-        )
+        self._messages.absorb(batch, self._update)
+
+    def _update(self, arrival: Arrival) -> None:
+        groups = arrival.news.select(*PAIR, *named(month=periods.month_start("sales_date")))
+        from_history = derive(self._history.read(arrival.parts), feed_rows="0L")
+        from_feed = derive(periodic.monthly_subtotals(arrival.messages), feed_rows="row_count")
         touched = matching(from_history.unionByName(from_feed), groups)
         feed_rows = named(feed_rows="sum(feed_rows)")
         updated = periodic.finish_monthly(periodic.merge_subtotals(touched, *feed_rows), *feed_rows)
         keys = groups.select(*PAIR, *named(sales_month=periods.sales_month("month")))
-        self._mart.upsert(updated, keys, months)
+        self._mart.upsert(updated, keys, arrival.parts)
 
     def read(self) -> DataFrame:
         """The stored mart."""

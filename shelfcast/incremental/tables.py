@@ -5,7 +5,7 @@ partitions are swapped in when the job commits. A failed or repeated task theref
 trace. One writer at a time is assumed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,6 +17,7 @@ from shelfcast.operators.sizing import estimated_bytes
 from shelfcast.operators.skew import lookup_join
 from shelfcast.schemas import PAIR, STRING, schema_of
 from shelfcast.sources import files
+from shelfcast.sources.scratch import materialized
 from shelfcast.sources.warehouse import Warehouse
 
 MIN_BUCKETS = 4
@@ -89,6 +90,13 @@ class _PartitionedFolder:
 class PartitionedTable(_PartitionedFolder):
     """A table whose rows are replaced, partition by partition or key by key."""
 
+    def seed(self, rows: DataFrame) -> None:
+        """Store the rows that the table starts from. Once that has succeeded, this does nothing."""
+        marker = files.join_path(self._path, "_seeded")
+        if not files.exists(self._spark, marker):
+            self.replace_parts(rows)
+            files.write_text(self._spark, marker, "")
+
     def replace_parts(self, rows: DataFrame) -> None:
         """Replace each partition that ``rows`` has rows for, and leave the others alone."""
         self._overwrite_folders(rows)
@@ -99,11 +107,12 @@ class PartitionedTable(_PartitionedFolder):
         self.replace_parts(untouched.unionByName(rows.select(*self._schema.names)))
 
 
-class Arrivals(NamedTuple):
-    """A batch's messages that a log does not hold yet, and the partitions of the whole batch."""
+class Arrival(NamedTuple):
+    """New messages, the partitions they fall in, and all messages of those partitions."""
 
-    unseen: DataFrame
+    news: DataFrame
     parts: list[str]
+    messages: DataFrame
 
 
 class MessageLog(_PartitionedFolder):
@@ -116,23 +125,29 @@ class MessageLog(_PartitionedFolder):
 
     _LEVELS = ("part", "load")
 
-    def arrivals(self, batch: DataFrame) -> Arrivals:
-        """Drop the copies within ``batch`` and the messages that are already stored."""
+    def unseen(self, batch: DataFrame) -> DataFrame:
+        """One row for each message of ``batch`` that the log does not hold yet."""
         extent = [f"collect_set({self._part})", "min(message_id)", "max(message_id)"]
         parts, lowest, highest = batch.selectExpr(*extent).first()
         if not parts:
-            return Arrivals(batch, parts)
+            return batch
         # The range lets Parquet skip the files of older messages.
         stored = self.read(parts).where(f"message_id BETWEEN {lowest} AND {highest}")
-        return Arrivals(batch.distinct().join(stored, "message_id", "left_anti"), parts)
+        return batch.distinct().join(stored, "message_id", "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows made from unseen messages."""
         self._overwrite_folders(rows, load=text_literal(uuid4().hex))
 
-    def record(self, batch: DataFrame) -> list[str]:
-        """Add the unseen messages of ``batch``, and return the partitions of the whole batch."""
-        unseen, parts = self.arrivals(batch)
-        if parts:
-            self.append(unseen)
-        return parts
+    def absorb(self, batch: DataFrame, update: Callable[[Arrival], None]) -> None:
+        """Let ``update`` bring a derived table up to date with the batch, and then log it.
+
+        The log is written last, so whatever it holds has reached the derived table. A batch
+        without news therefore changes nothing, and one that was interrupted is still news when it
+        comes again.
+        """
+        with materialized(self.unseen(batch.select(*self._schema.names)), "news") as news:
+            parts = self.parts_of(news)
+            if parts:
+                update(Arrival(news, parts, self.read(parts).unionByName(news)))
+                self.append(news)

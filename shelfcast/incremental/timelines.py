@@ -13,12 +13,12 @@ from pyspark.sql.types import StructType
 from shelfcast.functions.formulas import derive, named
 from shelfcast.incremental.tables import (
     MIN_BUCKETS,
+    Arrival,
     MessageLog,
     PartitionedTable,
     matching,
     pair_bucket,
 )
-from shelfcast.operators.ranking import latest_per_key
 from shelfcast.operators.spells import collapse_into_spells
 from shelfcast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, PAIR, PAIR_IDS, TIMESTAMP, schema_of
 from shelfcast.sources.warehouse import Warehouse
@@ -32,8 +32,7 @@ def price_versions(messages: DataFrame) -> DataFrame:
     Of the messages that take effect at the same instant, the greatest ``message_id`` counts.
     ``valid_to`` is exclusive, and null for the current version.
     """
-    effective = latest_per_key(messages, [*PAIR, "effective_at"], ["message_id"])
-    spells = collapse_into_spells(effective, PAIR, "effective_at", list(_TERMS))
+    spells = collapse_into_spells(messages, PAIR, "effective_at", "message_id", list(_TERMS))
     period = named(version_no="int(spell_no)", valid_from="starts_at", valid_to="ends_at")
     return spells.select(*PAIR, *period, *_TERMS)
 
@@ -45,13 +44,10 @@ def stock_spells(messages: DataFrame) -> DataFrame:
     greatest ``message_id`` counts.
     """
     readings = derive(
-        latest_per_key(messages, [*PAIR, "counted_at"], ["message_id"]),
-        is_low="stock_levels <= reorder_point",
-        readings="1L",
-        min_stock="stock_levels",
+        messages, is_low="stock_levels <= reorder_point", readings="1L", min_stock="stock_levels"
     )
     measures = {"readings": F.sum, "min_stock": F.min}
-    spells = collapse_into_spells(readings, PAIR, "counted_at", ["is_low"], measures)
+    spells = collapse_into_spells(readings, PAIR, "counted_at", "message_id", ["is_low"], measures)
     period = named(opened_at="starts_at", closed_at="ends_at")
     return spells.select(*PAIR, *period, "is_low", *measures)
 
@@ -75,10 +71,11 @@ class _Timeline(ABC):
 
     def apply(self, batch: DataFrame) -> None:
         """Take in a batch. Messages that lack a needed value are ignored."""
-        usable = batch.dropna(subset=self.needed).select(*self.message_schema.names)
-        parts = self._messages.record(usable)
-        pairs = usable.select(*PAIR)
-        self._table.upsert(self._derive(matching(self._messages.read(parts), pairs)), pairs, parts)
+        self._messages.absorb(batch.dropna(subset=self.needed), self._update)
+
+    def _update(self, arrival: Arrival) -> None:
+        pairs = arrival.news.select(*PAIR)
+        self._table.upsert(self._derive(matching(arrival.messages, pairs)), pairs, arrival.parts)
 
 
 class PriceHistory(_Timeline):

@@ -3,16 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from shelfcast.functions import exact
 from shelfcast.functions.formulas import named
 from shelfcast.marts.cleaning import CLEAN_DEMAND, clean_demand
-from shelfcast.schemas import DOUBLE, INT, PAIR, schema_of
+from shelfcast.schemas import DOUBLE, INT, PAIR, PAIR_IDS, schema_of, without
 
-_CARRIED = StructType(
-    [CLEAN_DEMAND[name] for name in PAIR] + [col for col in CLEAN_DEMAND if col.name not in PAIR]
-)
+_CARRIED = schema_of(PAIR_IDS, without(CLEAN_DEMAND, *PAIR))
 DEMAND_FEATURES = schema_of(
     _CARRIED,
     price_vs_competitor_pct=DOUBLE,

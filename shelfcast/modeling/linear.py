@@ -1,15 +1,15 @@
 """An explainable demand model: one weight per numeric feature and per label."""
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.formulas import named
-from shelfcast.modeling.demand_model import LABEL, feature_columns, labelled
+from shelfcast.modeling.demand_model import LABEL, distinct_examples, feature_columns
 from shelfcast.modeling.encoding import indicators, label_vocabulary
 from shelfcast.schemas import BIGINT, DOUBLE, STRING, schema_of
-from shelfcast.session import small_table
+from shelfcast.session import run_together, small_table
 
 # The terms overlap: a column's indicators add up to the intercept. A trace of ridge penalty picks
 # the smallest of the equally good weights.
@@ -23,27 +23,25 @@ def linear_weights(train: DataFrame) -> DataFrame:
 
     True counts as 1, and false and null as 0. MLlib gathers the normal equations in one pass.
     """
-    rows = labelled(train)
+    spark = train.sparkSession
+    examples = distinct_examples(train)
     features = feature_columns(train)
     texts = [name for name in features if train.schema[name].dataType == STRING]
     numbers = {name: f"coalesce(double({name}), 0d)" for name in features if name not in texts}
-    one_hot = indicators(label_vocabulary(rows, texts))
+    one_hot = indicators(label_vocabulary(examples, texts))
     terms = [(name, None) for name in numbers] + [(each.source, each.label) for each in one_hot]
 
-    # Labels can hold characters that MLlib does not accept in a column name.
-    inputs = [f"term_{index}" for index in range(len(terms))]
-    encoded = rows.select(LABEL, *named(**numbers), *(each.column() for each in one_hot))
-    assembler = VectorAssembler(inputCols=inputs, outputCol="terms")
-    vectors = assembler.transform(encoded.toDF(LABEL, *inputs)).select(LABEL, "terms").persist()
-    try:
-        fit = LinearRegression(featuresCol="terms", labelCol=LABEL, regParam=_RIDGE).fit(vectors)
-        usage = Summarizer.metrics("count", "numNonZeros").summary(vectors["terms"])
-        row_count, nonzero_counts = vectors.select(usage).first()[0]
-    finally:
-        vectors.unpersist()
-
-    weights = [("intercept", None, row_count, fit.intercept)] + [
-        (*term, int(uses), weight)
-        for term, uses, weight in zip(terms, nonzero_counts.toArray(), fit.coefficients.toArray())
-    ]
-    return small_table(train.sparkSession, weights, _WEIGHTS)
+    names = [f"term_{index}" for index in range(len(terms))]
+    encoded = examples.select(
+        LABEL, "weight", *named(**numbers), *(each.column() for each in one_hot)
+    ).toDF(LABEL, "weight", *names)
+    values = F.expr(f"array({', '.join(f'double({name})' for name in names)})")
+    vectors = encoded.select(LABEL, "weight", array_to_vector(values).alias("features"))
+    regression = LinearRegression(labelCol=LABEL, weightCol="weight", regParam=_RIDGE)
+    usage = [f"sum(if(double({name}) = 0, 0, weight))" for name in names]
+    fit, row_counts = run_together(
+        spark, lambda: regression.fit(vectors), encoded.selectExpr("sum(weight)", *usage).first
+    )
+
+    weights = zip([("intercept", None), *terms], row_counts, [fit.intercept, *fit.coefficients])
+    return small_table(spark, [(*term, rows, weight) for term, rows, weight in weights], _WEIGHTS)

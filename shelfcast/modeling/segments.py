@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.formulas import derive, named
 from shelfcast.marts.overview import demand_summary, inventory_summary
 from shelfcast.schemas import PAIR
+from shelfcast.session import run_together
 from shelfcast.sources.scratch import materialize
 
 _MEASURES = {
@@ -34,15 +35,20 @@ def pair_segments(
         .where("lead_days IS NOT NULL"),
         "pair-measures",
     )
-    scales = pairs.selectExpr(*(f"(avg({name}), stddev_pop({name}))" for name in _MEASURES)).first()
-    if any(mean is None for mean, _ in scales):
-        return derive(pairs, segment="int(NULL)")
+    scales, clusters = run_together(
+        demand.sparkSession,
+        pairs.selectExpr(*(f"(avg({name}), stddev_pop({name}))" for name in _MEASURES)).first,
+        # MLlib fails when it is asked for more clusters than there are different points.
+        pairs.select(*_MEASURES).distinct().limit(segments).count,
+    )
+    if clusters < 2:
+        return derive(pairs, segment="0")
     scores = [
         F.expr(f"({name} - {mean!r}d) / {deviation!r}d" if deviation else "0d")
         for name, (mean, deviation) in zip(_MEASURES, scales)
     ]
-    points = pairs.withColumn("point", array_to_vector(F.array(*scores)))
+    points = pairs.withColumn("features", array_to_vector(F.array(*scores)))
     k_means = KMeans(
-        featuresCol="point", predictionCol="segment", k=segments, maxIter=100, tol=0.02, seed=seed
+        predictionCol="segment", k=clusters, initSteps=4, maxIter=100, tol=0.02, seed=seed
     )
-    return k_means.fit(points).transform(points).drop("point")
+    return k_means.fit(points).transform(points).drop("features")

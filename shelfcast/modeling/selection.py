@@ -22,6 +22,7 @@ from shelfcast.modeling.demand_model import (
 from shelfcast.modeling.splitting import DateCounts, split_at
 from shelfcast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, schema_of
 from shelfcast.session import map_together, small_table
+from shelfcast.sources.scratch import materialize
 
 _TRIALS = schema_of(
     max_depth=INT,
@@ -63,6 +64,7 @@ def tune_demand_model(
     Ties go to the shallower model, then to the slower learner. The winner is refitted on the
     whole train side before it is tested.
     """
+    spark = features.sparkSession
     dates = DateCounts.of(features)
     outer = split_at(features, dates.cutoff())
     inner = split_at(outer.train, dates.before(outer.cutoff).cutoff())
@@ -70,19 +72,17 @@ def tune_demand_model(
         replace(base, max_depth=depth, learning_rate=rate)
         for depth, rate in product(sorted(depths), sorted(learning_rates))
     ]
-    with training_set(inner.train) as early:
-        validation = map_together(
-            features.sparkSession,
-            lambda settings: _scores(early.fit(settings), inner.test, early.mean_label),
-            candidates,
-        )
+    early, whole = map_together(spark, training_set, [inner.train, outer.train])
+    held_out = materialize(inner.test, "validation")
+    validation = map_together(
+        spark, lambda settings: _scores(early.fit(settings), held_out, early.mean_label), candidates
+    )
     if not validation[0].row_count:
         raise ValueError(f"no train row from {inner.cutoff} on has a quantity to validate with")
     scores = dict(zip(candidates, validation))
     winner = min(candidates, key=lambda settings: scores[settings].rmse)
 
-    with training_set(outer.train) as whole:
-        model = whole.fit(winner)
+    model = whole.fit(winner)
     test_rmse = _scores(model, outer.test, whole.mean_label).rmse
     trials = [
         (
@@ -97,15 +97,15 @@ def tune_demand_model(
         )
         for settings, score in scores.items()
     ]
-    return Tuning(winner, model, small_table(features.sparkSession, trials, _TRIALS))
+    return Tuning(winner, model, small_table(spark, trials, _TRIALS))
 
 
 def _fold_errors(
     features: DataFrame, settings: TreeSettings, cutoff: date, end: date | None
 ) -> DataFrame:
     split = split_at(split_at(features, end).train if end else features, cutoff)
-    with training_set(split.train) as prepared:
-        model = prepared.fit(settings)
+    prepared = training_set(split.train)
+    model = prepared.fit(settings)
     errors = named(
         cutoff_date=date_literal(cutoff),
         test_rows="count(*)",

@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 from shelfcast.operators.sizing import is_broadcast_by_spark
 from shelfcast.schemas import BIGINT, INT, schema_of
 from shelfcast.session import small_table
+from shelfcast.settings import hot_key_rows
 
 SALT = "_salt"
 SLICES = "_slices"
 
-# A key with more rows than this is hot, and is cut into slices of about this size.
-HOT_KEY_ROWS_SETTING = "spark.shelfcast.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
-
 # Bounds what is collected and broadcast. Any further key holds under a ten-thousandth of the
 # rows, and is processed whole like an ordinary key.
 MAX_HOT_KEYS = 10_000
@@ -38,8 +35,8 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Count rows per key, reading only the key columns and combining before the shuffle."""
-        settings = rows.sparkSession.conf
-        hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        spark = rows.sparkSession
+        hot_rows = hot_key_rows(spark)
         heaviest = (
             rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
             .count()
@@ -48,7 +45,7 @@ class HotKeys:
             .take(MAX_HOT_KEYS)
         )
         # Several slices per shuffle partition even out the luck of hashing; more gain nothing.
-        most = 4 * int(settings.get("spark.sql.shuffle.partitions"))
+        most = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
         return cls(keys, {key: min(math.ceil(count / hot_rows), most) for key, count in heaviest})
 
     def __bool__(self) -> bool:

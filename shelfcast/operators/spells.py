@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.formulas import derive, named
+from shelfcast.operators.ranking import latest_per_key
 from shelfcast.operators.skew import SLICES, HotKeys
 
 # How each measure column is summarized. The function is applied again to its own results, so it
@@ -19,32 +20,35 @@ def collapse_into_spells(
     readings: DataFrame,
     keys: Sequence[str],
     time: str,
+    revision: str,
     state: Sequence[str],
     measures: Measures | None = None,
     slice_seconds: int = 600,
 ) -> DataFrame:
     """One row per key and run of readings that agree in the ``state`` columns, nulls included.
 
-    ``readings`` must have one row per key and time, and no null in either. The result has the
-    keys, ``spell_no`` (from 1), ``starts_at``, ``ends_at`` (the next spell's start, null for the
-    last), the state columns and the measures.
+    Keys and times must not be null. Of the readings that share both, the one with the greatest
+    ``revision`` counts. The result has the keys, ``spell_no`` (from 1), ``starts_at``, ``ends_at``
+    (the next spell's start, null for the last), the state columns and the measures.
 
-    An ordinary key is ordered in one window. A hot key is cut into slices of time, which are
-    collapsed in parallel and then stitched together.
+    Ordinary keys take a single shuffle. A hot key is cut into slices of time, which are collapsed
+    in parallel and then stitched together.
     """
     measures = measures or {}
-    packed = readings.select(
-        *keys, F.col(time).alias("starts_at"), F.struct(*state).alias("_state"), *measures
-    )
+    starts = F.col(time).alias("starts_at")
+    packed = readings.select(*keys, starts, revision, F.struct(*state).alias("_state"), *measures)
+
+    def revised(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [*keys, "starts_at"], [revision])
+
     hot = HotKeys.find(readings, keys)
+    marked = hot.mark(packed)
+    spells = _collapse(revised(marked.where(f"{SLICES} = 1").repartition(*keys)), keys, measures)
     if hot:
-        time_slice = f"CASE WHEN {SLICES} > 1 THEN unix_seconds(starts_at) div {slice_seconds} END"
-        sliced = hot.mark(packed).withColumn(_SLICE, F.expr(time_slice))
+        time_slice = F.expr(f"unix_seconds(starts_at) div {slice_seconds}")
+        sliced = revised(marked.where(f"{SLICES} > 1")).withColumn(_SLICE, time_slice)
         pieces = _collapse(sliced, [*keys, _SLICE], measures)
-        whole = pieces.where(F.isnull(_SLICE)).drop(_SLICE)
-        spells = whole.unionByName(_stitch(pieces.where(F.isnotnull(_SLICE)), keys, measures))
-    else:
-        spells = _collapse(packed, keys, measures)
+        spells = spells.unionByName(_stitch(pieces, keys, measures))
     return spells.select(*keys, "spell_no", "starts_at", "ends_at", "_state.*", *measures)
 
 

@@ -14,13 +14,13 @@ _CROSS_TABLE_CHECK = "missing_in_pricing"
 
 # The line that each kind of finding gets in the report, in the order of their appearance.
 _LINES = {
-    "rows": "{n:,} rows",
-    "columns": "{n} columns",
-    "duplicate_rows": "{n:,} rows repeat an earlier row",
-    "nulls": "`{column_name}` is null in {n:,} rows ({pct}%)",
-    "negatives": "`{column_name}` is negative in {n:,} rows",
-    "date_range": "`{column_name}` runs from {min_date} to {max_date}",
-    _CROSS_TABLE_CHECK: "{n:,} sold products ({pct}%) have no pricing record",
+    "rows": "Rows: {n:,}",
+    "columns": "Columns: {n}",
+    "duplicate_rows": "Repeats of an earlier row: {n:,}",
+    "nulls": "Nulls in `{column_name}`: {n:,} ({pct}%)",
+    "negatives": "Values below zero in `{column_name}`: {n:,}",
+    "date_range": "Dates in `{column_name}`: {min_date} to {max_date}",
+    _CROSS_TABLE_CHECK: "Sold products without a pricing record: {n:,} ({pct}%)",
 }
 
 

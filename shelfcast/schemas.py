@@ -35,6 +35,11 @@ def schema_of(*leading: StructType, **types: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in types.items()])
 
 
+def without(schema: StructType, *names: str) -> StructType:
+    """The schema less the named fields."""
+    return StructType([field for field in schema if field.name not in names])
+
+
 def as_text(schema: StructType) -> StructType:
     """The same columns, all of them strings."""
     return schema_of(**dict.fromkeys(schema.names, STRING))
@@ -87,10 +92,7 @@ INVENTORY_FEED = schema_of(ENVELOPE, schema_of(counted_at=TIMESTAMP), INVENTORY)
 PRICING_FEED = schema_of(ENVELOPE, schema_of(effective_at=TIMESTAMP), PRICING)
 
 DEMAND_FILES = schema_of(file_id=BIGINT, file_name=STRING, csv_text=STRING)
-DEMAND_PLAN = schema_of(
-    schema_of(plan_id=BIGINT),
-    StructType([field for field in DEMAND if field.name != "sales_quantity"]),
-)
+DEMAND_PLAN = schema_of(schema_of(plan_id=BIGINT), without(DEMAND, "sales_quantity"))
 
 SOURCE_SCHEMAS = {
     "demand": DEMAND,

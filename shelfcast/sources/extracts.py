@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast import schemas
-from shelfcast.errors import require_columns
+from shelfcast.errors import MissingInputError, require_columns
 from shelfcast.functions.formulas import named, quoted
 from shelfcast.functions.parsing import parse_as
 from shelfcast.sources import files
@@ -102,10 +102,18 @@ class Extracts:
     mixed_headers: bool = False
 
     @classmethod
-    def in_folder(cls, folder: str) -> "Extracts":
-        """``demand.csv``, ``inventory.csv`` and ``pricing.csv`` in one folder."""
-        tables = [extract.table for extract in EXTRACT_FORMATS]
-        return cls({table: files.join_path(folder, f"{table}.csv") for table in tables})
+    def in_folder(cls, folder: str, **names: str) -> "Extracts":
+        """The extracts in one folder: ``<table>.csv``, unless ``names`` says otherwise."""
+        usual = {extract.table: f"{extract.table}.csv" for extract in EXTRACT_FORMATS}
+        named_files = (usual | names).items()
+        return cls({table: files.join_path(folder, name) for table, name in named_files})
+
+    def fingerprint(self, spark: SparkSession) -> str:
+        """A text that tells this delivery from the next one at the same locations."""
+        for location in self.locations.values():
+            if not files.exists(spark, location):
+                raise MissingInputError(f"there is no CSV file or folder at {location}")
+        return "+".join(files.fingerprint(spark, location) for location in self.locations.values())
 
     def cells(self, spark: SparkSession, extract: ExtractFormat) -> DataFrame:
         """One extract's cells as text, under normalized column names."""

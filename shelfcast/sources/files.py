@@ -1,5 +1,7 @@
 """Small-file access through Hadoop's file system layer, so that any URI Spark reads will work."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -42,6 +44,25 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return location
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a uniquely named folder in ``parent``, and remove it again when the block ends."""
+    location = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield location
+    finally:
+        file_system, path = _locate(spark, location)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
+def fingerprint(spark: SparkSession, location: str) -> str:
+    """A text that changes when the file, or the set of files in the folder, is replaced."""
+    file_system, path = _locate(spark, location)
+    size = file_system.getContentSummary(path).getLength()
+    return f"{size}@{file_system.getFileStatus(path).getModificationTime()}"
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _locate(spark, location)

@@ -37,13 +37,26 @@ def restore_extracts(
     return extracts
 
 
+def _spans(lowest: int, highest: int, count: int) -> list[tuple[int, int]]:
+    """The first and last number of ``count`` equal spans that cover the given ones."""
+    borders = [lowest + (highest + 1 - lowest) * step // count for step in range(count + 1)]
+    return [(start, following - 1) for start, following in pairwise(borders)]
+
+
 def deliveries(feed: DataFrame, count: int) -> list[DataFrame]:
     """Cut an archived feed into ``count`` batches that cover equal spans of ``sent_at``."""
     first, last = feed.selectExpr("unix_micros(min(sent_at))", "unix_micros(max(sent_at))").first()
     if first is None:
         return [feed]
-    borders = [first + (last + 1 - first) * step // count for step in range(count + 1)]
     return [
-        feed.where(f"sent_at >= timestamp_micros({start}) AND sent_at < timestamp_micros({end})")
-        for start, end in pairwise(borders)
+        feed.where(f"sent_at BETWEEN timestamp_micros({start}) AND timestamp_micros({end})")
+        for start, end in _spans(first, last, count)
+    ]
+
+
+def unordered_deliveries(rows: DataFrame, count: int) -> list[DataFrame]:
+    """Cut archived rows that carry no time of sending into ``count`` batches of similar size."""
+    return [
+        rows.where(f"hash(*) BETWEEN {start} AND {end}")
+        for start, end in _spans(-(2**31), 2**31 - 1, count)
     ]

@@ -1,6 +1,8 @@
 """Scratch space on shared storage, for intermediate results that must outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,13 +38,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), f"shelfcast-{purpose}")
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    location = files.join_path(folder, "rows")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into scratch space and read them from there.
 
     This cuts the lineage. Unlike a cache it survives the loss of executors, and unlike
     ``checkpoint`` it gives the optimizer the true size and lets it prune columns.
     """
+    return _store(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long-running job frees the space."""
     spark = rows.sparkSession
-    location = files.join_path(scratch_folder(spark, purpose), "rows")
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    with files.passing_folder(spark, shared_folder(spark), f"shelfcast-{purpose}") as folder:
+        yield _store(rows, folder)

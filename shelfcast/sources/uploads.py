@@ -145,5 +145,4 @@ def parse_uploads(uploads: DataFrame) -> LoadedUploads:
 def load_uploads(uploads: DataFrame, warehouse: Warehouse) -> LoadedUploads:
     """Replace the three upload tables with the outcome of ``parse_uploads``."""
     tables = ("uploaded_demand", "rejected_uploads", "quarantined_upload_lines")
-    stored = warehouse.replace_all(dict(zip(tables, parse_uploads(uploads))))
-    return LoadedUploads(*stored.values())
+    return LoadedUploads(*map(warehouse.replace, tables, parse_uploads(uploads)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfcast.functions.formulas import derive, named
-from shelfcast.functions.periods import DEFAULT_HISTORY, History, date_literal
+from shelfcast.functions.periods import History, date_literal
 from shelfcast.operators.skew import lookup_join
 from shelfcast.schemas import BIGINT, DOUBLE, PAIR, schema_of
 from shelfcast.stock import lot_sizing
@@ -87,7 +87,7 @@ def plan_restocking(
     forecast: DataFrame,
     inventory: DataFrame,
     pricing: DataFrame,
-    history: History = DEFAULT_HISTORY,
+    history: History,
     policy: RestockPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Per stocked pair: the least-cost ``deliveries`` per day, and what that plan costs.
@@ -144,7 +144,7 @@ def _itemize(solved: DataFrame, days: int) -> DataFrame:
     )
 
 
-def planned_orders(plans: DataFrame, history: History = DEFAULT_HISTORY) -> DataFrame:
+def planned_orders(plans: DataFrame, history: History) -> DataFrame:
     """One row per order of ``plan_restocking``, with the costs of its pair's whole plan."""
     arrival = f"{date_literal(history.next_day)} + day"
     dates = named(order_date=f"{arrival} - int(lead_days)", arrival_date=arrival)

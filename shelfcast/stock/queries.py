@@ -5,28 +5,33 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.marts.features import demand_features
 from shelfcast.modeling.demand_model import QUICK_TREES, train_demand_model
 from shelfcast.modeling.scoring import forecast_plan
+from shelfcast.settings import sales_history
 from shelfcast.sources.warehouse import Warehouse, read_sources
 from shelfcast.stock import optimal_plan, risk, schedule
 
 
 def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of cover per pair, flagging stock that runs out before a delivery could arrive."""
-    return risk.stock_cover(*read_sources(spark, data_dir, "demand", "inventory"))
+    demand, inventory = read_sources(spark, data_dir, "demand", "inventory")
+    return risk.stock_cover(demand, inventory, sales_history(spark))
 
 
 def safety_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Safety stock and a suggested reorder point per pair, for a 95% service level."""
-    return risk.safety_stock_levels(*read_sources(spark, data_dir, "demand", "inventory"))
+    demand, inventory = read_sources(spark, data_dir, "demand", "inventory")
+    return risk.safety_stock_levels(demand, inventory, sales_history(spark))
 
 
 def expiry_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock that will expire unsold at the current rate of sale, and its value."""
-    return risk.expiry_exposure(*read_sources(spark, data_dir, "demand", "inventory", "pricing"))
+    demand, inventory, pricing = read_sources(spark, data_dir, "demand", "inventory", "pricing")
+    return risk.expiry_exposure(demand, inventory, pricing, sales_history(spark))
 
 
 def restock_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored schedule of eight weeks of orders that refill to capacity at the reorder point."""
-    orders = schedule.restock_schedule(*read_sources(spark, data_dir, "demand", "inventory"))
+    demand, inventory = read_sources(spark, data_dir, "demand", "inventory")
+    orders = schedule.restock_schedule(demand, inventory, sales_history(spark))
     return Warehouse.temporary(spark).replace("restock_schedule", orders)
 
 
@@ -35,12 +40,13 @@ def _least_cost_plans(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "demand", "inventory", "pricing", "demand_plan"
     )
     model = train_demand_model(demand_features(demand, pricing), QUICK_TREES)
-    return optimal_plan.plan_restocking(forecast_plan(model, plan, pricing), inventory, pricing)
+    forecast = forecast_plan(model, plan, pricing)
+    return optimal_plan.plan_restocking(forecast, inventory, pricing, sales_history(spark))
 
 
 def optimal_restock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that meet four weeks of forecast demand at the least total cost."""
-    return optimal_plan.planned_orders(_least_cost_plans(spark, data_dir))
+    return optimal_plan.planned_orders(_least_cost_plans(spark, data_dir), sales_history(spark))
 
 
 def restock_plan_outlook(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.forecasting.series import daily_units, usable_sales
 from shelfcast.functions.formulas import derive, named
-from shelfcast.functions.periods import DEFAULT_HISTORY, History, date_literal
+from shelfcast.functions.periods import History, date_literal
 from shelfcast.marts.cleaning import pricing_by_pair
 from shelfcast.schemas import PAIR
 from shelfcast.stock.positions import exact_sum, stock_positions, units_sold_in, with_sales_rate
@@ -13,9 +13,7 @@ from shelfcast.stock.positions import exact_sum, stock_positions, units_sold_in,
 SERVICE_FACTOR = 1.645
 
 
-def stock_cover(
-    demand: DataFrame, inventory: DataFrame, history: History = DEFAULT_HISTORY
-) -> DataFrame:
+def stock_cover(demand: DataFrame, inventory: DataFrame, history: History) -> DataFrame:
     """How many days each pair's stock lasts, and whether it runs out before a delivery could come.
 
     Negative stock covers no days. Both flags are false when something they need is unknown.
@@ -50,7 +48,7 @@ def stock_cover(
 def safety_stock_levels(
     demand: DataFrame,
     inventory: DataFrame,
-    history: History = DEFAULT_HISTORY,
+    history: History,
     service_factor: float = SERVICE_FACTOR,
 ) -> DataFrame:
     """Safety stock and a suggested reorder point per pair, beside the reorder point in use.
@@ -90,7 +88,7 @@ def safety_stock_levels(
 
 
 def expiry_exposure(
-    demand: DataFrame, inventory: DataFrame, pricing: DataFrame, history: History = DEFAULT_HISTORY
+    demand: DataFrame, inventory: DataFrame, pricing: DataFrame, history: History
 ) -> DataFrame:
     """The stock that won't sell before its pair's earliest expiry date, valued at list price."""
     stocked = stock_positions(inventory, stock="avg(stock_levels)", expiry_date="min(expiry_date)")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.formulas import derive, named
-from shelfcast.functions.periods import DEFAULT_HISTORY, History, date_literal
+from shelfcast.functions.periods import History, date_literal
 from shelfcast.schemas import PAIR
 from shelfcast.stock.positions import (
     mean_rounded_down,
@@ -16,7 +16,7 @@ from shelfcast.stock.positions import (
 
 
 def restock_schedule(
-    demand: DataFrame, inventory: DataFrame, history: History = DEFAULT_HISTORY, days: int = 56
+    demand: DataFrame, inventory: DataFrame, history: History, days: int = 56
 ) -> DataFrame:
     """The dated orders of the ``days`` after the history, one row per order.
 

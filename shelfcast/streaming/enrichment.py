@@ -41,7 +41,7 @@ class EnrichedMessages:
 
     def apply(self, batch: DataFrame) -> None:
         """Append a row for every message of ``batch`` that has none yet."""
-        messages = fill_unknown_factors(self._table.arrivals(batch).unseen)
+        messages = fill_unknown_factors(self._table.unseen(batch))
         clean = attach_pricing(messages, self._pricing_for(batch))
         self._table.append(self._finish(derive_features(clean, keep=["message_id"])))
 

@@ -9,11 +9,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from shelfcast.incremental.sales_marts import WeeklySalesMart
+from shelfcast.incremental.inventory import CurrentInventory
+from shelfcast.incremental.sales_marts import MonthlySalesMart, WeeklySalesMart
 from shelfcast.incremental.tables import MIN_BUCKETS
-from shelfcast.incremental.timelines import ReorderAlerts
+from shelfcast.incremental.timelines import PriceHistory, ReorderAlerts
 from shelfcast.modeling.demand_model import DemandModel
-from shelfcast.schemas import DEMAND, DEMAND_FEED, INVENTORY_FEED, STRING, schema_of
+from shelfcast.schemas import DEMAND, DEMAND_FEED, INVENTORY_FEED, PRICING_FEED, STRING, schema_of
 from shelfcast.sources.csv_files import READ_OPTIONS
 from shelfcast.sources.extracts import DEMAND_EXTRACT
 from shelfcast.sources.warehouse import Warehouse
@@ -77,6 +78,13 @@ def weekly_sales(landing: Landing, warehouse: Warehouse) -> StreamJob:
     return feed_into(WeeklySalesMart(warehouse), "weekly_sales", landing, DEMAND_FEED, warehouse)
 
 
+def monthly_sales(landing: Landing, warehouse: Warehouse, demand: DataFrame) -> StreamJob:
+    """Keep the monthly mart of the ``demand`` history current with new and late sales messages."""
+    mart = MonthlySalesMart(warehouse)
+    mart.load_history(demand)
+    return feed_into(mart, "monthly_sales", landing, DEMAND_FEED, warehouse)
+
+
 def quality_monitor(landing: Landing, warehouse: Warehouse) -> StreamJob:
     """Keep counts of repeated, late, incomplete and negative sales messages per store and day."""
     monitor = FeedMonitor(warehouse)
@@ -88,3 +96,18 @@ def reorder_alerts(landing: Landing, warehouse: Warehouse, buckets: int = MIN_BU
     """Open an alert when a pair's stock falls to its reorder point, and close it on recovery."""
     alerts = ReorderAlerts(warehouse, buckets)
     return feed_into(alerts, "reorder_alerts", landing, INVENTORY_FEED, warehouse)
+
+
+def current_inventory(
+    landing: Landing, warehouse: Warehouse, inventory: DataFrame, buckets: int = MIN_BUCKETS
+) -> StreamJob:
+    """Starting from ``inventory``, keep the newest stock reading of every pair."""
+    table = CurrentInventory(warehouse, buckets)
+    table.load_snapshot(inventory)
+    return feed_into(table, "current_inventory", landing, INVENTORY_FEED, warehouse)
+
+
+def price_history(landing: Landing, warehouse: Warehouse, buckets: int = MIN_BUCKETS) -> StreamJob:
+    """Keep the versioned history of every pair's pricing."""
+    history = PriceHistory(warehouse, buckets)
+    return feed_into(history, "price_history", landing, PRICING_FEED, warehouse)

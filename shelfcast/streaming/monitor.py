@@ -6,7 +6,7 @@ from shelfcast.functions import periods
 from shelfcast.functions.formulas import derive, named, union_all
 from shelfcast.incremental.tables import MessageLog, PartitionedTable, matching
 from shelfcast.quality.violations import IS_INCOMPLETE
-from shelfcast.schemas import BIGINT, BOOLEAN, DATE, schema_of
+from shelfcast.schemas import BIGINT, DATE, schema_of
 from shelfcast.sources.warehouse import Warehouse
 
 _GROUP = schema_of(store_id=BIGINT, sent_date=DATE)
@@ -18,9 +18,7 @@ _CHECKS = {
 }
 _COUNTS = ("deliveries", "messages", *_CHECKS)
 
-_CHECKED = schema_of(
-    _GROUP, message_id=BIGINT, sales_date=DATE, batch_id=BIGINT, **dict.fromkeys(_CHECKS, BOOLEAN)
-)
+_SEEN = schema_of(message_id=BIGINT, sent_date=DATE)
 _FINDINGS = schema_of(
     _GROUP, **dict.fromkeys(_COUNTS, BIGINT), min_date=DATE, max_date=DATE, batch_id=BIGINT
 )
@@ -36,27 +34,26 @@ class FeedMonitor:
 
     def __init__(self, warehouse: Warehouse):
         by_week = periods.monday("sent_date")
-        self._messages = MessageLog(warehouse, "feed_quality_messages", _CHECKED, by_week)
+        self._messages = MessageLog(warehouse, "feed_quality_messages", _SEEN, by_week)
         self._findings = PartitionedTable(warehouse, "feed_quality", _FINDINGS, by_week)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add one batch to the findings. Batch ids must not fall."""
-        dated = derive(batch, sent_date=periods.utc_date("sent_at"), batch_id=f"{batch_id}L")
-        checked = derive(dated, **_CHECKS).select(*_CHECKED.names)
-        weeks = self._messages.record(checked)
-        first_seen = self._messages.read(weeks).where(f"batch_id = {batch_id}")
-
+        dated = derive(batch, sent_date=periods.utc_date("sent_at"))
+        news = self._messages.unseen(dated)
         group = _GROUP.names
-        per_delivery = checked.groupBy(*group, "batch_id").agg(*named(deliveries="count(*)"))
-        per_message = first_seen.groupBy(*group).agg(
+        per_delivery = dated.groupBy(*group).agg(
+            *named(deliveries="count(*)", batch_id=f"{batch_id}L")
+        )
+        per_message = news.groupBy(*group).agg(
             *named(
                 messages="count(*)",
-                **{name: f"count_if({name})" for name in _CHECKS},
+                **{name: f"count_if({check})" for name, check in _CHECKS.items()},
                 min_date="min(sales_date)",
                 max_date="max(sales_date)",
             )
         )
-        stored = self._findings.read(weeks)
+        stored = self._findings.read(self._findings.parts_of(dated))
         already_added = stored.where(f"batch_id >= {batch_id}").select(*group)
         additions = matching(union_all([per_delivery, per_message]), already_added, "left_anti")
         merged = named(
@@ -66,6 +63,7 @@ class FeedMonitor:
             batch_id="max(batch_id)",
         )
         self._findings.replace_parts(union_all([stored, additions]).groupBy(*group).agg(*merged))
+        self._messages.append(news)
 
     def read(self) -> DataFrame:
         """The stored findings."""

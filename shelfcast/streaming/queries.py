@@ -10,7 +10,7 @@ from shelfcast.incremental.tables import buckets_for
 from shelfcast.marts.features import demand_features
 from shelfcast.modeling.demand_model import QUICK_TREES, DemandModel, train_demand_model
 from shelfcast.sources.extracts import DEMAND_EXTRACT
-from shelfcast.sources.replay import deliveries, land_extract
+from shelfcast.sources.replay import deliveries, land_extract, unordered_deliveries
 from shelfcast.sources.warehouse import Warehouse, read_source, read_sources
 from shelfcast.streaming import jobs
 from shelfcast.streaming.runner import Landing, StreamJob
@@ -35,7 +35,7 @@ def stream_ingest_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, warehouse = _workspace(spark)
     job = jobs.ingest_demand(landing, warehouse)
     cells = read_source(spark, data_dir, "demand_raw")
-    for delivery in cells.randomSplit([1.0] * DELIVERIES, seed=0):
+    for delivery in unordered_deliveries(cells, DELIVERIES):
         land_extract(delivery, DEMAND_EXTRACT, landing.folder)
         job.catch_up()
     return job.result()

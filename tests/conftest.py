@@ -6,8 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfcast.operators.skew import HOT_KEY_ROWS_SETTING
 from shelfcast.session import build_session
+from shelfcast.settings import HOT_KEY_ROWS
 from shelfcast.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
@@ -50,7 +50,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        HOT_KEY_ROWS_SETTING: "10",
+        HOT_KEY_ROWS: "10",
     }
     with settings(spark, large):
         yield

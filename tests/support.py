@@ -2,9 +2,10 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -79,6 +80,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def failing(owner: object, step: str) -> AbstractContextManager:
+    """Make one function or method fail like lost storage, for the length of a block."""
+    return patch.object(owner, step, side_effect=OSError("storage is unreachable"))
+
+
 def run_duckdb(data_dir: str, statement: str) -> pa.Table:
     """The result of a statement over the source tables in a folder."""
     with duckdb.connect() as connection:
