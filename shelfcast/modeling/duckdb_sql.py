@@ -8,7 +8,8 @@ def cutoff_of(sales: str) -> str:
     """The date four fifths of the way through a relation."""
     return f"""(
         SELECT sales_date FROM {sales}
-        QUALIFY row_number() OVER (ORDER BY sales_date NULLS LAST) - 1 = 4 * count(*) OVER () // 5)"""
+        QUALIFY row_number() OVER (ORDER BY sales_date NULLS LAST) - 1 = 4 * count(*) OVER () // 5
+    )"""
 
 
 def sides_of(sales: str) -> str:

@@ -68,7 +68,8 @@ _VOCABULARIES = ", ".join(
     for name in LABELS
 )
 _DIGITS = ", ".join(
-    f"array_to_string([if(label = {name}, '1', '0') FOR label IN all_{name}], '')" for name in LABELS
+    f"array_to_string([if(label = {name}, '1', '0') FOR label IN all_{name}], '')"
+    for name in LABELS
 )
 
 ENCODED_FEATURES = f"""

@@ -75,7 +75,7 @@ def missing_products(demand: DataFrame, pricing: DataFrame) -> DataFrame:
 
 
 def history_depth_profile(demand: DataFrame) -> DataFrame:
-    """How many pairs were seen on how many days, to judge whether time-series models can work.
+    """How many pairs were seen on how many days, to see whether time-series models can work.
 
     ``share_at_least`` is the fraction of pairs with that many days or more. The closing window
     has one row per number of days, which the calendar bounds.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructField, TimestampNTZType, TimestampType
 
-from shelfcast.functions.formulas import derive, named, quoted, rows_of, text_literal, union_all
+from shelfcast.functions.formulas import derive, quoted, rows_of, text_literal, union_all
 from shelfcast.operators.ranking import rank_few
 from shelfcast.schemas import PAIR
 

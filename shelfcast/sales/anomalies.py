@@ -72,9 +72,9 @@ def sales_gaps(demand: DataFrame, inventory: DataFrame) -> DataFrame:
     streaks = (
         days.withColumn("streak", F.date_sub("sales_date", day_no))
         .groupBy(*PAIR, "streak")
-        .agg(*named(first_day="min(sales_date)", days="count(*)", silent_from="max(sales_date) + 1"))
+        .agg(*named(start="min(sales_date)", days="count(*)", silent_from="max(sales_date) + 1"))
     )
-    next_sale = F.lead("first_day").over(Window.partitionBy(*PAIR).orderBy("first_day"))
+    next_sale = F.lead("start").over(Window.partitionBy(*PAIR).orderBy("start"))
     pairs = (
         streaks.withColumn("gap", F.zeroifnull(F.datediff(next_sale, "silent_from")))
         .groupBy(*PAIR)

@@ -9,8 +9,9 @@ _IS_NUMERAL = (
     "regexp_full_match(trim({0}, ' '), '[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([Ee][-+]?[0-9]+)?')"
 )
 _EXACT = "TRY_CAST(trim({0}, ' ') AS DECIMAL(38, 18))"
+_IS_WHOLE = f"{_IS_NUMERAL} AND {_EXACT} = trunc({_EXACT})"
 _READ_AS = {
-    "bigint": f"if({_IS_NUMERAL} AND {_EXACT} = trunc({_EXACT}), TRY_CAST({_EXACT} AS BIGINT), NULL)",
+    "bigint": f"if({_IS_WHOLE}, TRY_CAST({_EXACT} AS BIGINT), NULL)",
     "double": f"if({_IS_NUMERAL} AND isfinite(TRY({{0}}::DOUBLE)), TRY({{0}}::DOUBLE), NULL)",
     "date": """if(
         regexp_full_match(trim({0}, ' '), '[0-9]{{4}}-[-0-9]+( [:0-9]+)?'),

@@ -47,7 +47,8 @@ def _text_array(values: tuple[str, ...] | list[str]) -> str:
 def _with_header(uploads: DataFrame) -> DataFrame:
     """Add ``names``, the normalized header cells in file order, and the header's ``status``."""
     first_line = r"substring_index(csv_text, '\n', 1)"
-    headed = derive(uploads, header=rf"regexp_replace({first_line}, r'^{BYTE_ORDER_MARK}|\r\z', '')")
+    bare_line = rf"regexp_replace({first_line}, r'^{BYTE_ORDER_MARK}|\r\z', '')"
+    headed = derive(uploads, header=bare_line)
     cells = f"if(header = '', array(), {_split_cells('header')})"
     split = derive(headed, names=f"transform({cells}, c -> {normalize_header_cell(_unquote('c'))})")
     return derive(

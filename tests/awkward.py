@@ -26,7 +26,8 @@ EDGE_DAYS = [
         "2025-01-01 2025-01-26 2025-01-27 2099-12-31"
     ).split()
 ]
-ODD_LABELS = ["", " ", "stable", "Unknown", 'a,"b"', "x.y`z", "two\nlines", "cr\r\nlf", "大雪", "😀", "ｚ"]
+ODD_LABELS = ["", " ", "stable", "Unknown", 'a,"b"', "x.y`z"]
+ODD_LABELS += ["two\nlines", "cr\r\nlf", "大雪", "😀", "ｚ"]
 LABELS = {
     "seasonality_factors": ["Holiday", "Festival"],
     "external_factors": ["Weather", "Economy"],
@@ -35,15 +36,16 @@ LABELS = {
 }
 ODD_NUMBERS = [
     *("12.0", "+7", "007", " 5 ", "1e2", "1.5E1", "120e-1", "5.", ".5", "3.5", "-0", "0.0"),
-    *("1,200", "7d", "2f", "inf", "Infinity", "$4", "0x1F", "1_000", "١٢", "5\n", "\t5", "--1", "e5"),
-    *("9007199254740993.0", "9223372036854775808", "1e999"),
+    *("1,200", "7d", "2f", "inf", "Infinity", "$4", "0x1F", "1_000", "١٢", "5\n", "\t5"),
+    *("--1", "e5", "9007199254740993.0", "9223372036854775808", "1e999"),
 ]
 ODD_CELLS = {
     "bigint": ODD_NUMBERS,
     "double": [text for text in ODD_NUMBERS if len(text) < 10],
     "date": [
         *("2024-3-5", " 2024-03-05 ", "2024-03-05 17:45:09", "2024-03-05 7:5:9", "2024-02-30"),
-        *("2024-03", "05/03/2024", "2024-03-05 approx", "2024-03-05 25:00:00", "2024-03-05T10:00:00"),
+        *("2024-03", "05/03/2024", "2024-03-05 approx"),
+        *("2024-03-05 25:00:00", "2024-03-05T10:00:00"),
     ],
     "boolean": ["yes", "Y", "TRUE", "No ", "1"],
     "string": ["none", " NA", "#1"],

@@ -159,7 +159,7 @@ def test_whole_numbers_at_the_edges(spark):
 def test_dates_must_be_real_and_written_year_first(spark):
     # Corrupted cells, made up for this test.
     good = ["2024-02-29", "2024-2-29", " 2024-02-29 ", "2024-02-29 23:59:59", "2024-02-29 1:2:3"]
-    bad = ["2023-02-29", "2024-02", "24-02-29", "29/02/2024", "2024-02-29 ca", "2024-02-29 24:00:00"]
+    bad = ["2023-02-29", "2024-02", "24-02-29", "29/02/2024", "2024-02-29 ?", "2024-02-29 24:00:00"]
     parsed = evaluate(spark, parsing.parse_date("x"), STRING, good + bad)
     assert parsed == [day("2024-02-29")] * len(good) + [None] * len(bad)
 

@@ -137,8 +137,9 @@ def test_spells_do_not_depend_on_where_slices_are_cut(spark, slice_seconds):
             expected.append((key, number, run[0][0], end, run[0][1], len(run)))
 
     schema = schema_of(key=BIGINT, at=TIMESTAMP, revision=BIGINT, state=STRING, n=BIGINT)
+    readings = frame(spark, schema, rows)
     spells = collapse_into_spells(
-        frame(spark, schema, rows), ["key"], "at", "revision", ["state"], {"n": F.sum}, slice_seconds
+        readings, ["key"], "at", "revision", ["state"], {"n": F.sum}, slice_seconds
     )
     assert_same_rows(spells, expected)
 

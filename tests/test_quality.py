@@ -80,7 +80,8 @@ def assert_within_rank_error(values: np.ndarray, row) -> None:
 def test_percentiles_of_every_measure(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     estimates = queries.approx_column_quantiles(spark, data_dir).collect()
-    sources = {name: as_pandas(read_source(spark, data_dir, name)) for name in queries.INTENDED_KEYS}
+    names = ("demand", "inventory", "pricing")
+    sources = {name: as_pandas(read_source(spark, data_dir, name)) for name in names}
     assert len(estimates) == 16 * 5
     for row in estimates:
         assert_within_rank_error(sources[row.table_name][row.column_name].dropna().to_numpy(), row)

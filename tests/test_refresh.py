@@ -92,7 +92,8 @@ def test_new_extracts_start_a_new_run(spark, refresh, extracts_dir, tmp_path):
     folder = shutil.copytree(extracts_dir, tmp_path / "next")
     (folder / "pricing.csv" / "more.csv").write_text(EXTRACT_FORMATS[2].header)
     extracts = Extracts.in_folder(str(folder))
-    assert not Refresh(extracts, refresh.warehouse, extracts.fingerprint(spark)).is_finished("ingest")
+    following = Refresh(extracts, refresh.warehouse, extracts.fingerprint(spark))
+    assert not following.is_finished("ingest")
 
 
 def test_a_bad_header_stops_the_load_before_any_table_is_replaced(refresh, tmp_path, capsys):

@@ -102,7 +102,8 @@ def test_files_with_different_headers_are_never_bound_by_position(spark, tmp_pat
 
 
 def test_an_export_reads_back_unchanged(spark, tmp_path):
-    texts = ["", " a ", "None", '"', '""', ",", "\\", 'a\\"', "#x", "a\nb", "a\r\nb", "a\r", "\t", "😀"]
+    texts = ["", " a ", "None", '"', '""', ",", "\\", 'a\\"', "#x"]
+    texts += ["a\nb", "a\r\nb", "a\r", "\t", "😀"]
     rows = demand_of(
         spark,
         {},
@@ -147,10 +148,15 @@ def test_bad_files_and_lines_are_stored_with_their_reason(spark, warehouse):
 
 
 def test_quotes_inside_upload_cells(spark):
-    cells = {'"a,""b"""': 'a,"b"', '12" pizza': '12" pizza', '""""': '"', '"' + 'x""' * 9999 + '"': None}
+    cells = {
+        '"a,""b"""': 'a,"b"',
+        '12" pizza': '12" pizza',
+        '""""': '"',
+        '"' + 'x""' * 9999 + '"': 'x"' * 9999,
+    }
     text = f"Demand Trend,{REQUIRED}\n" + "\n".join(cells)
     rows = parse_uploads(uploads_of(spark, text)).rows.orderBy("line_no").collect()
-    assert [row.demand_trend for row in rows] == [label or 'x"' * 9999 for label in cells.values()]
+    assert [row.demand_trend for row in rows] == list(cells.values())
 
 
 def test_line_numbers_run_on_across_the_blocks_of_a_long_upload(spark):
