@@ -18,7 +18,7 @@ from shelfcast.modeling.demand_model import (
     labelled,
     train_demand_model,
 )
-from shelfcast.modeling.splitting import time_split
+from shelfcast.modeling.splitting import DateCounts, split_at
 from shelfcast.sources.scratch import materialize
 
 MAX_BANDS = 10
@@ -51,8 +51,10 @@ def fit_intervals(
     train: DataFrame, settings: TreeSettings = FULL_TREES, coverage: float = 0.8
 ) -> IntervalModel:
     """Learn ranges that hold a share ``coverage`` of quantities, missing equally on each side."""
-    split = time_split(labelled(train))
-    model = train_demand_model(split.train, settings)
+    dates = DateCounts.of(labelled(train))
+    split = split_at(labelled(train), dates.cutoff())
+    # A history of about one day leaves nothing to hold out, and is calibrated on itself.
+    model = train_demand_model(split.train if split.cutoff > min(dates.dated) else train, settings)
     errors = materialize(
         model.predict(split.test).select("prediction", *named(error=f"{LABEL} - prediction")),
         "calibration",
