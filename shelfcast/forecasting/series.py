@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import exact, periods
-from shelfcast.functions.formulas import derive, named
+from shelfcast.functions.formulas import derive, known, named
 from shelfcast.functions.periods import History
 from shelfcast.schemas import PAIR
 
 
 def usable_sales(demand: DataFrame, history: History | None) -> DataFrame:
     """The rows with both ids, a quantity and a date, which must lie in ``history`` if given."""
-    complete = demand.dropna(subset=[*PAIR, "sales_date", "sales_quantity"])
+    complete = demand.where(known(*PAIR, "sales_date", "sales_quantity"))
     return complete.where(history.covers("sales_date")) if history else complete
 
 

@@ -16,6 +16,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def known(*names: str) -> str:
+    """The condition that no named column is null. Unlike ``dropna``, it reaches a Parquet scan."""
+    return "(" + " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) + ")"
+
+
 def named(**formulas: str) -> list[Column]:
     """One column per keyword, for ``select``, ``groupBy`` and ``agg``."""
     return [F.expr(f"{formula} AS {quoted(name)}") for name, formula in formulas.items()]

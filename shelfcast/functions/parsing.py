@@ -36,7 +36,10 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _EXPONENT = r"(?:[eE][+-]?\d+)?"
 _DIGITS = r"[+-]?\d+"
-_NUMBER = rf"[+-]?(?:\d+(?:\.\d*)?|\.\d+){_EXPONENT}"
+_MANTISSA = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
+_NUMBER = _MANTISSA + _EXPONENT
+# Longer exponents are of no use in a count, and could keep a decimal cast busy for hours.
+_MODEST_NUMBER = _MANTISSA + r"(?:[eE][+-]?0*\d{1,4})?"
 _ZERO = rf"[+-]?(?:0+(?:\.0*)?|\.0+){_EXPONENT}"
 _DATE = r"(?!0000)\d{4}-\d\d?-\d\d?(?: (?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d)?"
 
@@ -68,14 +71,12 @@ def parse_whole_number(cell: str) -> str:
     whole when rounding it leaves its significant digits as they were.
     """
     nearest = f"try_cast({cell} AS decimal(20, 0))"
-    in_range = f"abs(try_cast({cell} AS double)) BETWEEN 1 AND 1e19"
     digits_written = rf"btrim(regexp_replace({cell}, r'[eE].*|\D', ''), '0')"
     return f"""CASE
         WHEN {_spells(cell, _DIGITS)} THEN try_cast({cell} AS bigint)
         WHEN {_spells(cell, _ZERO)} THEN 0L
-        WHEN {_spells(cell, _NUMBER)} AND {in_range}
-            AND {digits_written} = btrim(string({nearest}), '-0')
-        THEN try_cast({nearest} AS bigint)
+        WHEN {_spells(cell, _MODEST_NUMBER)} AND {digits_written} = btrim(string({nearest}), '-0')
+            THEN try_cast({nearest} AS bigint)
     END"""
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shelfcast.functions import periods
-from shelfcast.functions.formulas import derive
+from shelfcast.functions.formulas import derive, known
 from shelfcast.incremental.tables import (
     MIN_BUCKETS,
     MessageLog,
@@ -40,10 +40,10 @@ class CurrentInventory:
 
     def apply(self, batch: DataFrame) -> None:
         """Upsert a batch of readings, and quarantine those that lack an id."""
-        unidentified = batch.where("product_id IS NULL OR store_id IS NULL")
+        unidentified = batch.where(f"NOT {known(*PAIR)}")
         run_together(
             batch.sparkSession,
-            lambda: self._upsert(batch.dropna(subset=PAIR).select(*CURRENT_INVENTORY.names)),
+            lambda: self._upsert(batch.where(known(*PAIR)).select(*CURRENT_INVENTORY.names)),
             lambda: self._quarantine.append(self._quarantine.unseen(unidentified)),
         )
 

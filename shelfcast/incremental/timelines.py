@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.functions.formulas import derive, named
+from shelfcast.functions.formulas import derive, known, named
 from shelfcast.incremental.tables import (
     MIN_BUCKETS,
     Arrival,
@@ -71,7 +71,7 @@ class _Timeline(ABC):
 
     def apply(self, batch: DataFrame) -> None:
         """Take in a batch. Messages that lack a needed value are ignored."""
-        self._messages.absorb(batch.dropna(subset=self.needed), self._update)
+        self._messages.absorb(batch.where(known(*self.needed)), self._update)
 
     def _update(self, arrival: Arrival) -> None:
         pairs = arrival.news.select(*PAIR)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shelfcast.functions import exact
-from shelfcast.functions.formulas import named, quoted
+from shelfcast.functions.formulas import known, named, quoted
 from shelfcast.operators.skew import lookup_join
 from shelfcast.schemas import BOOLEAN, DEMAND, DOUBLE, FACTOR_COLUMNS, PAIR, schema_of
 
@@ -31,7 +31,7 @@ def pricing_by_pair(pricing: DataFrame) -> DataFrame:
         competitor_prices=exact.mean("competitor_prices"),
         elasticity_index=exact.mean("elasticity_index"),
     )
-    return pricing.dropna(subset=PAIR).groupBy(*PAIR).agg(*means)
+    return pricing.where(known(*PAIR)).groupBy(*PAIR).agg(*means)
 
 
 def attach_pricing(demand: DataFrame, pair_pricing: DataFrame) -> DataFrame:

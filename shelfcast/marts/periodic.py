@@ -7,7 +7,7 @@ Null ids and dates form groups of their own, so the marts always add up to the d
 from pyspark.sql import Column, DataFrame
 
 from shelfcast.functions import exact, periods
-from shelfcast.functions.formulas import named
+from shelfcast.functions.formulas import known, named
 from shelfcast.schemas import BIGINT, DATE, DOUBLE, PAIR, PAIR_IDS, STRING, schema_of
 
 _MEASURES = {"total_units": BIGINT, "avg_price": DOUBLE, "total_revenue": DOUBLE}
@@ -78,7 +78,6 @@ def finish_monthly(subtotals: DataFrame, *extras: Column) -> DataFrame:
     The dominant trend is the label with most rows. Null counts as a label; ties go to null, then
     to the smallest label. A group without a product, store or month has no dominant trend.
     """
-    is_identified = "product_id IS NOT NULL AND store_id IS NOT NULL AND month IS NOT NULL"
     commonest = "min(struct(-row_count, demand_trend)).demand_trend"
     totals = named(
         sales_month=periods.sales_month("month"),
@@ -86,7 +85,7 @@ def finish_monthly(subtotals: DataFrame, *extras: Column) -> DataFrame:
         avg_price=exact.rounded(f"try_divide({exact.whole_sum('price_sum')}, sum(price_count))", 2),
         total_revenue=exact.rounded(exact.whole_sum("revenue_sum"), 2),
         promo_days="sum(promo_rows)",
-        dominant_demand_trend=f"CASE WHEN {is_identified} THEN {commonest} END",
+        dominant_demand_trend=f"CASE WHEN {known(*PAIR, 'month')} THEN {commonest} END",
     )
     return subtotals.groupBy(*PAIR, "month").agg(*totals, *extras).drop("month")
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shelfcast.functions.formulas import derive, named
+from shelfcast.functions.formulas import derive, known, named
 from shelfcast.operators.skew import HotKeys
 from shelfcast.schemas import PAIR
 from shelfcast.session import run_together
@@ -81,7 +81,7 @@ def product_store_effects(
     is a usable estimate even for a pair without history. Returns are left out.
     """
     totals = materialize(
-        demand.dropna(subset=PAIR)
+        demand.where(known(*PAIR))
         .where("sales_quantity >= 0")
         .groupBy(*PAIR)
         .agg(*named(n="count(*)", total="sum(log1p(sales_quantity))")),

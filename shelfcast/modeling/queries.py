@@ -1,8 +1,5 @@
 """Modelling queries over the tables in a data folder. Those that train use the quick ensemble."""
 
-import json
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.marts.cleaning import fill_unknown_factors
@@ -20,17 +17,18 @@ from shelfcast.modeling import (
     splitting,
 )
 from shelfcast.modeling.demand_model import QUICK_TREES, DemandModel, labelled, train_demand_model
+from shelfcast.operators.sizing import spread
 from shelfcast.quality import profile
 from shelfcast.schemas import PAIR
-from shelfcast.sources import files
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.warehouse import Warehouse, read_source, read_sources
 
 _SALE = (*PAIR, "sales_date", "sales_quantity", "price")
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand_features(*read_sources(spark, data_dir, "demand", "pricing"))
+def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    demand, pricing = read_sources(spark, data_dir, "demand", "pricing")
+    return materialize(demand_features(spread(demand), pricing), "features")
 
 
 def _feature_split(spark: SparkSession, data_dir: str) -> splitting.TimeSplit:
@@ -99,27 +97,24 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_demand_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forecast for planned prices and promotions, made by a saved and reloaded model."""
-    plan, pricing = read_sources(spark, data_dir, "demand_plan", "pricing")
+    demand, pricing, plan = read_sources(spark, data_dir, "demand", "pricing", "demand_plan")
     warehouse = Warehouse.temporary(spark)
     location = warehouse.model_path("demand")
-    train_demand_model(_features(spark, data_dir), QUICK_TREES).save(location)
+    train_demand_model(demand_features(demand, pricing), QUICK_TREES).save(location)
     forecast = scoring.forecast_plan(DemandModel.load(spark, location), plan, pricing)
     return warehouse.replace("plan_forecast", forecast)
 
 
 def tune_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation errors of four tree settings; the winner is refitted, tested and saved."""
-    tuning = selection.tune_demand_model(_features(spark, data_dir), QUICK_TREES)
-    location = Warehouse.temporary(spark).model_path("demand_tuned")
-    tuning.model.save(location)
-    settings = json.dumps(asdict(tuning.settings))
-    files.write_text(spark, files.join_path(location, "settings.json"), settings)
+    tuning = selection.tune_demand_model(_stored_features(spark, data_dir), QUICK_TREES)
+    tuning.save(Warehouse.temporary(spark).model_path("demand_tuned"))
     return tuning.trials
 
 
 def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors per store of the demand model, retrained at three successive cutoffs."""
-    return selection.model_backtest(_features(spark, data_dir), QUICK_TREES)
+    return selection.model_backtest(_stored_features(spark, data_dir), QUICK_TREES)
 
 
 def demand_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
-"""Choosing and stress-testing the demand model, always on days later than it learned from."""
+"""Choosing and stress-testing the demand model, always on days later than it learned from.
 
+These jobs read their feature rows several times, so give them a stored table.
+"""
+
+import json
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import date
 from itertools import product, zip_longest
 from typing import NamedTuple
@@ -22,7 +26,7 @@ from shelfcast.modeling.demand_model import (
 from shelfcast.modeling.splitting import DateCounts, split_at
 from shelfcast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, schema_of
 from shelfcast.session import map_together, small_table
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources import files
 
 _TRIALS = schema_of(
     max_depth=INT,
@@ -43,6 +47,12 @@ class Tuning(NamedTuple):
     model: DemandModel
     trials: DataFrame
 
+    def save(self, location: str) -> None:
+        """Write the winning model, and its settings as ``settings.json`` in the same folder."""
+        self.model.save(location)
+        settings_file = files.join_path(location, "settings.json")
+        files.write_text(self.trials.sparkSession, settings_file, json.dumps(asdict(self.settings)))
+
 
 def _scores(model: DemandModel, rows: DataFrame, baseline: float) -> Row:
     scores = named(
@@ -73,9 +83,8 @@ def tune_demand_model(
         for depth, rate in product(sorted(depths), sorted(learning_rates))
     ]
     early, whole = map_together(spark, training_set, [inner.train, outer.train])
-    held_out = materialize(inner.test, "validation")
     validation = map_together(
-        spark, lambda settings: _scores(early.fit(settings), held_out, early.mean_label), candidates
+        spark, lambda trial: _scores(early.fit(trial), inner.test, early.mean_label), candidates
     )
     if not validation[0].row_count:
         raise ValueError(f"no train row from {inner.cutoff} on has a quantity to validate with")

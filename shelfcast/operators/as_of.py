@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.formulas import union_all
+from shelfcast.functions.formulas import known, union_all
 from shelfcast.operators.skew import SALT, HotKeys
 
 
@@ -20,7 +20,7 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time:
     slices, each with its own copy of the versions.
     """
     attached = [name for name in versions.columns if name not in (*keys, time)]
-    packed = versions.dropna(subset=[*keys, time]).select(
+    packed = versions.where(known(*keys, time)).select(
         *keys, time, F.struct(*attached).alias("_version")
     )
     hot = HotKeys.find(rows, keys)

@@ -6,7 +6,7 @@ Demand is reduced to pairs before any join, so a best seller weighs no more than
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.formulas import named
+from shelfcast.functions.formulas import known, named
 from shelfcast.schemas import PAIR
 
 
@@ -81,7 +81,7 @@ def history_depth_profile(demand: DataFrame) -> DataFrame:
     has one row per number of days, which the calendar bounds.
     """
     depths = (
-        demand.dropna(subset=PAIR)
+        demand.where(known(*PAIR))
         .groupBy(*PAIR)
         .agg(*named(observed_days="count(DISTINCT sales_date)", row_count="count(*)"))
         .groupBy("observed_days")

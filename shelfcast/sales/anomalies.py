@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.formulas import derive, named
+from shelfcast.functions.formulas import derive, known, named
 from shelfcast.operators.skew import lookup_join
 from shelfcast.schemas import PAIR
 
@@ -42,7 +42,7 @@ def demand_outliers(demand: DataFrame, min_rows: int = 10, deviations: float = 6
 
     Pairs with fewer than ``min_rows`` rows, or with a median deviation of 0, flag nothing.
     """
-    sales = demand.dropna(subset=[*PAIR, "sales_quantity"])
+    sales = demand.where(known(*PAIR, "sales_quantity"))
     limit = f"{deviations}d * median_deviation"
     suspects = usual_quantities(sales).where(
         f"row_count >= {min_rows} AND median_deviation > 0 AND max_deviation > {limit}"

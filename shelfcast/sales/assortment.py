@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import periods
-from shelfcast.functions.formulas import named
+from shelfcast.functions.formulas import known, named
 from shelfcast.operators.ranking import top_per_key
 from shelfcast.sales.revenue import grain_label
 from shelfcast.schemas import PAIR
@@ -26,7 +26,7 @@ def assortment_sketches(demand: DataFrame) -> DataFrame:
         products=f"hll_sketch_agg(product_id, {SKETCH_PRECISION})",
     )
     month = named(month=periods.month_start("sales_date"))
-    identified = demand.dropna(subset=[*PAIR, "sales_date"])
+    identified = demand.where(known(*PAIR, "sales_date"))
     return identified.groupBy("store_id", *month).agg(*summary).drop("month")
 
 
@@ -48,7 +48,7 @@ def best_sellers(demand: DataFrame, min_percent: float = 2) -> DataFrame:
     No more than ``100 / min_percent`` products can qualify, so that many candidates per store
     are all a task holds on to, however large the assortment. Their units are exact.
     """
-    sales = demand.dropna(subset=PAIR).where("sales_quantity > 0")
+    sales = demand.where(known(*PAIR)).where("sales_quantity > 0")
     products = sales.groupBy(*PAIR).agg(*named(units="sum(sales_quantity)"))
     most = math.ceil(100 / min_percent)
     candidates = top_per_key(products, ["store_id"], [F.desc("units")], most, "units_rank")

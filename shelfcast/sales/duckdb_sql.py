@@ -21,7 +21,7 @@ SELECT ['store+month+segment', 'store+month', 'store+segment', 'store', 'month+s
     sum(sales_quantity)::BIGINT AS units, {REVENUE_MICROS} / 1e6 AS revenue,
     count(DISTINCT product_id) AS product_count
 FROM (SELECT *, {MONTH} AS sales_month FROM demand)
-GROUP BY CUBE (store_id, sales_month, customer_segments)"""
+GROUP BY CUBE (store_id, sales_month, customer_segments) HAVING count(*) > 0"""
 
 STORE_MONTHLY_GROWTH = f"""
 WITH months AS (

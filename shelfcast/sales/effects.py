@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import exact
-from shelfcast.functions.formulas import derive, named
+from shelfcast.functions.formulas import derive, known, named
 from shelfcast.marts.cleaning import fill_unknown_factors
 from shelfcast.operators.skew import lookup_join
 from shelfcast.schemas import LABEL_COLUMNS, PAIR
@@ -20,7 +20,7 @@ def promo_uplift(demand: DataFrame) -> DataFrame:
     Only stores with both promoted and regular rows of the product take part.
     """
     stores = (
-        demand.dropna(subset=[*PAIR, "sales_quantity"])
+        demand.where(known(*PAIR, "sales_quantity"))
         .groupBy(*PAIR)
         .agg(
             *named(
@@ -46,7 +46,7 @@ def promo_uplift(demand: DataFrame) -> DataFrame:
 
 def factor_effects(demand: DataFrame) -> DataFrame:
     """Per label: its units against those expected from the usual level of each row's pair."""
-    sales = fill_unknown_factors(demand.dropna(subset=[*PAIR, "sales_quantity"]))
+    sales = fill_unknown_factors(demand.where(known(*PAIR, "sales_quantity")))
     usual = sales.groupBy(*PAIR).agg(*named(expected="avg(sales_quantity)"))
     combinations = (
         lookup_join(sales, usual, PAIR, "inner")
@@ -94,7 +94,7 @@ def price_elasticity(demand: DataFrame, pricing: DataFrame, min_rows: int = 20)
     only each pair's variance and covariance, which are gathered before the shuffle.
     """
     pairs = (
-        demand.dropna(subset=PAIR)
+        demand.where(known(*PAIR))
         .where("price > 0 AND sales_quantity > 0")
         .groupBy(*PAIR)
         .agg(

@@ -7,6 +7,8 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from shelfcast.errors import MissingInputError
+
 
 def join_path(folder: str, *names: str) -> str:
     """A location below ``folder``, which may be a local path or a URI."""
@@ -24,6 +26,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def require(spark: SparkSession, location: str, what: str) -> None:
+    """Raise ``MissingInputError`` unless something is at ``location``."""
+    if not exists(spark, location):
+        raise MissingInputError(f"there is no {what} at {location}")
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return exists(spark, join_path(folder, "_SUCCESS"))
@@ -58,6 +66,7 @@ def passing_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[st
 
 def fingerprint(spark: SparkSession, location: str) -> str:
     """A text that changes when the file, or the set of files in the folder, is replaced."""
+    require(spark, location, "file or folder")
     file_system, path = _locate(spark, location)
     size = file_system.getContentSummary(path).getLength()
     return f"{size}@{file_system.getFileStatus(path).getModificationTime()}"

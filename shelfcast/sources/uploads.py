@@ -17,6 +17,7 @@ from shelfcast.sources.warehouse import Warehouse
 
 LINES_PER_BLOCK = 1_000
 
+_BLOCK = rf"(?:[^\n]*+\n|[^\n]++){{1,{LINES_PER_BLOCK}}}+"
 _OPEN_QUOTE = '"((?:[^"]++|"")*+)'
 # A quoted cell, a quote that is never closed, or a plain cell; then the comma that ends it.
 _CELL = f'(?s)({_OPEN_QUOTE}"[^,]*|".*|[^,]*),'
@@ -89,25 +90,14 @@ def _data_lines(uploads: DataFrame) -> DataFrame:
     ``problem`` is null for a well-formed line.
     """
     positions = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in DEMAND.names)
-    accepted = (
-        _with_header(uploads)
-        .where("status = 'ok'")
-        .select(
-            "file_id",
-            *named(
-                width="size(names)",
-                positions=f"array({positions})",
-                lines=r"split(csv_text, r'\r?\n')",
-            ),
-        )
-    )
-    starts = f"sequence(1, size(lines), {LINES_PER_BLOCK})"
-    in_blocks = f"transform({starts}, start -> slice(lines, start, {LINES_PER_BLOCK}))"
+    # A condition here, not a filter: Spark would push a filter down and parse each header again.
+    blocks = f"CASE WHEN status = 'ok' THEN regexp_extract_all(csv_text, r'{_BLOCK}', 0) END"
     layout = ["file_id", "width", "positions"]
     lines = (
-        accepted.select(*layout, F.expr(f"posexplode({in_blocks}) AS (block_no, block)"))
+        derive(_with_header(uploads), width="size(names)", positions=f"array({positions})")
+        .select(*layout, F.expr(f"posexplode({blocks}) AS (block_no, block)"))
         .repartition("file_id", "block_no")
-        .select(*layout, "block_no", F.expr("posexplode(block) AS (place, line)"))
+        .select(*layout, "block_no", F.expr(r"posexplode(split(block, r'\r?\n')) AS (place, line)"))
         .withColumn("line_no", F.expr(f"block_no * {LINES_PER_BLOCK} + place + 1"))
         .where("line_no > 1 AND line != ''")
         .withColumn("cells", F.expr(_split_cells("line")))

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.errors import MissingInputError, require_columns
+from shelfcast.errors import require_columns
 from shelfcast.schemas import SOURCE_SCHEMAS
 from shelfcast.session import map_together
 from shelfcast.sources import files
@@ -46,8 +46,7 @@ class Warehouse:
     def read(self, name: str, required: tuple[str, ...] = ()) -> DataFrame:
         """A stored table. Fails clearly if it, or one of the ``required`` columns, is missing."""
         location = self.table_path(name)
-        if not files.exists(self.spark, location):
-            raise MissingInputError(f"table {name} is missing: nothing is stored at {location}")
+        files.require(self.spark, location, f"table {name}")
         table = self.spark.read.parquet(location)
         require_columns(table.columns, required, f"table {name}")
         return table

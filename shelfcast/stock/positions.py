@@ -7,7 +7,7 @@ numerator and a denominator, so that comparing or rounding them never hinges on
 from pyspark.sql import DataFrame
 
 from shelfcast.forecasting.series import usable_sales
-from shelfcast.functions.formulas import named
+from shelfcast.functions.formulas import known, named
 from shelfcast.functions.periods import History
 from shelfcast.schemas import PAIR
 
@@ -33,7 +33,7 @@ def mean_rounded_up(column: str) -> str:
 
 def stock_positions(inventory: DataFrame, **aggregates: str) -> DataFrame:
     """The given aggregates for each pair in inventory that has both ids."""
-    return inventory.dropna(subset=PAIR).groupBy(*PAIR).agg(*named(**aggregates))
+    return inventory.where(known(*PAIR)).groupBy(*PAIR).agg(*named(**aggregates))
 
 
 def with_sales_rate(positions: DataFrame, demand: DataFrame, history: History) -> DataFrame:

@@ -149,6 +149,10 @@ def test_whole_numbers_at_the_edges(spark):
         "0e99999999999": 0,
         "1e99999999999": None,
         "1e-99999999999": None,
+        "1e-999999999": None,
+        "1e2147483647": None,
+        "1e-9999": None,
+        "1e00000002": 100,
         "١٢": None,
         "12\n": None,
     }

@@ -106,6 +106,12 @@ def test_more_labels_than_bins_do_not_stop_training(spark):
     assert model.predict(demand_of(spark, rows[-1])).first().prediction == pytest.approx(50)
 
 
+@pytest.mark.parametrize("count", [1, 2])
+def test_a_model_can_learn_from_as_few_rows_as_labels(spark, count):
+    rows = demand_of(spark, *(sale(demand_trend=f"trend {number}") for number in range(count)))
+    assert train_demand_model(rows, TINY).predict(rows).first().prediction == pytest.approx(1)
+
+
 def test_training_and_loading_fail_clearly(spark, tmp_path):
     with pytest.raises(ColumnError, match="lacks sales_quantity"):
         train_demand_model(demand_of(spark, sale()).drop("sales_quantity"))

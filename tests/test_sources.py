@@ -121,7 +121,7 @@ def test_missing_inputs_fail_clearly(spark, warehouse, tmp_path):
         read_export(spark, str(tmp_path), DEMAND)
     with pytest.raises(MissingInputError, match="no CSV file"):
         read_cells(spark, str(tmp_path / "absent"))
-    with pytest.raises(MissingInputError, match="table demand is missing"):
+    with pytest.raises(MissingInputError, match="no table demand at"):
         warehouse.read("demand")
 
 
