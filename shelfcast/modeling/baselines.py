@@ -6,8 +6,9 @@ from shelfcast.functions import metrics
 from shelfcast.functions.formulas import named, rows_of
 from shelfcast.modeling.demand_model import LABEL, labelled
 from shelfcast.modeling.splitting import TimeSplit
-from shelfcast.operators.skew import lookup_join
+from shelfcast.operators.skew import HotKeys
 from shelfcast.schemas import PAIR
+from shelfcast.sources.scratch import materialize
 
 # Each predictor falls back to the next coarser one for a key that train has not seen.
 _PREDICTORS = {
@@ -20,13 +21,14 @@ _PREDICTORS = {
 def baseline_metrics(split: TimeSplit) -> DataFrame:
     """The test errors of predicting the train mean overall, per product and per pair."""
     train, test = labelled(split.train), labelled(split.test)
-    mean = f"avg({LABEL})"
-    by_pair = train.groupBy(*PAIR).agg(*named(pair_mean=mean))
-    by_product = train.groupBy("product_id").agg(*named(product_mean=mean))
-    with_pair_mean = lookup_join(test.select(*PAIR, LABEL), by_pair, PAIR)
-    predicted = lookup_join(with_pair_mean, by_product, ["product_id"]).withColumn(
-        "overall_mean", train.selectExpr(mean).scalar()
-    )
+    totals = named(units=f"sum({LABEL})", row_count="count(*)")
+    pairs = materialize(train.groupBy(*PAIR).agg(*totals), "train-totals")
+    mean = "sum(units) / sum(row_count)"
+    predicted = test
+    for name, keys in (("pair_mean", PAIR), ("product_mean", ["product_id"])):
+        means = pairs.groupBy(*keys).agg(*named(**{name: mean}))
+        predicted = HotKeys.for_join(test, means, keys).join(predicted, means, "left")
+    predicted = predicted.withColumn("overall_mean", pairs.selectExpr(mean).scalar())
     scores = (
         {"predictor": f"'{name}'", "test_rows": "count(*)", **metrics.all_errors(LABEL, prediction)}
         for name, prediction in _PREDICTORS.items()

@@ -1,10 +1,14 @@
 """Choices of layout that depend on how large Spark expects a DataFrame to be."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.functions.formulas import quoted
 
 # Spark does not split a file scan into pieces smaller than this by default.
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
-_SPREAD_BYTES_PER_TASK = 128 * 1024
+
+# Fewer compressed bytes than this are not worth a task, however heavy the work per row.
+_FEWEST_BYTES_PER_TASK = 64 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,13 +22,26 @@ def is_broadcast_by_spark(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def heavy_task_count(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer if ``rows`` are too small to fill them.
+
+    For heavy per-row work. Adaptive execution goes by bytes alone and would use too few tasks.
+    """
+    worthwhile = estimated_bytes(rows) // _FEWEST_BYTES_PER_TASK
+    return max(1, min(worthwhile, shuffle_partitions(rows.sparkSession)))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that is too small to occupy every core, ahead of heavy per-row work.
 
     A large scan already has enough splits and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(scan)
-    tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
-    splits = size // _SMALLEST_SPLIT_BYTES + 1
-    return scan.repartition(tasks) if tasks > 2 * splits else scan
+    tasks = min(cores, heavy_task_count(scan))
+    splits = estimated_bytes(scan) // _SMALLEST_SPLIT_BYTES + 1
+    return scan.repartition(tasks, *map(quoted, scan.columns)) if tasks > 2 * splits else scan

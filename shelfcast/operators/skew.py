@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.sizing import is_broadcast_by_spark
+from shelfcast.operators.sizing import is_broadcast_by_spark, shuffle_partitions
 from shelfcast.schemas import BIGINT, INT, schema_of
 from shelfcast.session import small_table
 from shelfcast.settings import hot_key_rows
@@ -45,9 +45,14 @@ class HotKeys:
             .take(MAX_HOT_KEYS)
         )
         # Several slices per shuffle partition even out the luck of hashing; more gain nothing.
-        most = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most = 4 * shuffle_partitions(spark)
         return cls(keys, {key: min(math.ceil(count / hot_rows), most) for key, count in heaviest})
 
+    @classmethod
+    def for_join(cls, rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """The keys to salt for a join: none, and no counting, if Spark broadcasts ``lookup``."""
+        return cls(keys, {}) if is_broadcast_by_spark(lookup) else cls.find(rows, keys)
+
     def __bool__(self) -> bool:
         return bool(self.slices)
 
@@ -91,5 +96,4 @@ def lookup_join(
     A lookup that Spark finds small enough to broadcast leaves the rows where they are, so skew
     cannot hurt. A larger one is joined through a shuffle, with the hot keys salted.
     """
-    hot = HotKeys(keys, {}) if is_broadcast_by_spark(lookup) else HotKeys.find(rows, keys)
-    return hot.join(rows, lookup, how)
+    return HotKeys.for_join(rows, lookup, keys).join(rows, lookup, how)

@@ -18,7 +18,7 @@ from shelfcast.sources.warehouse import Warehouse, read_sources
 
 def _marts(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     demand, inventory, pricing = read_sources(spark, data_dir, *loading.SOURCE_TABLES)
-    staging = Staging.over(clean_demand(demand, pricing), inventory, pricing)
+    staging = Staging.over(clean_demand(spread(demand), pricing), inventory, pricing)
     return publishing.rebuild_marts(staging, warehouse, sales=demand)
 
 

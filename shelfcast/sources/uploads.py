@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.formulas import derive, named, text_literal
 from shelfcast.functions.parsing import BYTE_ORDER_MARK, normalize_header_cell
+from shelfcast.operators.sizing import heavy_task_count
 from shelfcast.schemas import DEMAND
 from shelfcast.sources.extracts import DEMAND_EXTRACT, typed_formulas
 from shelfcast.sources.warehouse import Warehouse
@@ -96,7 +97,7 @@ def _data_lines(uploads: DataFrame) -> DataFrame:
     lines = (
         derive(_with_header(uploads), width="size(names)", positions=f"array({positions})")
         .select(*layout, F.expr(f"posexplode({blocks}) AS (block_no, block)"))
-        .repartition("file_id", "block_no")
+        .repartition(heavy_task_count(uploads), "file_id", "block_no")
         .select(*layout, "block_no", F.expr(r"posexplode(split(block, r'\r?\n')) AS (place, line)"))
         .withColumn("line_no", F.expr(f"block_no * {LINES_PER_BLOCK} + place + 1"))
         .where("line_no > 1 AND line != ''")

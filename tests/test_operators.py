@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.as_of import as_of_join
 from shelfcast.operators.ranking import latest_per_key
 from shelfcast.operators.running_totals import running_totals
+from shelfcast.operators.sizing import spread
 from shelfcast.operators.skew import HotKeys, lookup_join
 from shelfcast.operators.spells import collapse_into_spells
 from shelfcast.schemas import BIGINT, STRING, TIMESTAMP, schema_of
@@ -147,3 +148,11 @@ def test_spells_do_not_depend_on_where_slices_are_cut(spark, slice_seconds):
 def test_newest_rows_are_picked_before_the_shuffle(skewed):
     plan = physical_plan(latest_per_key(skewed, ["key"], ["time"]))
     assert "Partial" in plan.partition("Exchange")[2]
+
+
+def test_only_scans_of_middling_size_are_spread(spark):
+    tiny, middling, large = (spark.range(0, count, 1, 1) for count in (10, 10**5, 10**9))
+    assert spread(tiny) is tiny and spread(large) is large
+    if spark.sparkContext.defaultParallelism > 2:
+        assert largest_share(spread(middling)) < 0.5
+    assert spread(middling).count() == 10**5
