@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-_MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_DAY = 86_400_000_000
 
 
 def date_literal(day: date) -> str:
@@ -45,8 +45,8 @@ def sales_week_start(day: str) -> str:
 
 
 def _day_of(micros: str) -> str:
-    since_midnight = f"pmod({micros}, {_MICROS_PER_DAY})"
-    return f"date_from_unix_date(int(({micros} - {since_midnight}) div {_MICROS_PER_DAY}))"
+    since_midnight = f"pmod({micros}, {MICROS_PER_DAY})"
+    return f"date_from_unix_date(int(({micros} - {since_midnight}) div {MICROS_PER_DAY}))"
 
 
 def utc_date(instant: str) -> str:
@@ -56,7 +56,7 @@ def utc_date(instant: str) -> str:
 
 def first_full_utc_date(instant: str) -> str:
     """The first date whose 00:00 UTC is at or after the timestamp."""
-    return _day_of(f"unix_micros({instant}) + {_MICROS_PER_DAY - 1}")
+    return _day_of(f"unix_micros({instant}) + {MICROS_PER_DAY - 1}")
 
 
 @dataclass(frozen=True)

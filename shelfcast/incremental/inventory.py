@@ -1,5 +1,7 @@
 """The inventory table, kept current from the feed of stock readings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from shelfcast.functions import periods
@@ -19,6 +21,13 @@ from shelfcast.sources.warehouse import Warehouse
 CURRENT_INVENTORY = schema_of(INVENTORY, counted_at=TIMESTAMP, message_id=BIGINT)
 
 
+def _with_newest(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    pairs = readings.select(*PAIR)
+    earlier = matching(stored.where("message_id IS NOT NULL"), pairs)
+    newest = latest_per_key(readings.unionByName(earlier), PAIR, ["counted_at", "message_id"])
+    return matching(stored, pairs, "left_anti").unionByName(newest)
+
+
 class CurrentInventory:
     """Inventory in which every reported pair has one row: its newest reading.
 
@@ -48,11 +57,7 @@ class CurrentInventory:
         )
 
     def _upsert(self, readings: DataFrame) -> None:
-        parts = self._table.parts_of(readings)
-        pairs = readings.select(*PAIR)
-        earlier = matching(self._table.read(parts).where("message_id IS NOT NULL"), pairs)
-        newest = latest_per_key(readings.unionByName(earlier), PAIR, ["counted_at", "message_id"])
-        self._table.upsert(newest, pairs, parts)
+        self._table.revise(self._table.parts_of(readings), partial(_with_newest, readings))
 
     def read(self) -> DataFrame:
         """The stored table."""

@@ -54,19 +54,16 @@ class _PartitionedFolder:
         self._path = warehouse.table_path(name)
         self._schema = schema
         self._part = f"coalesce(string({partition_by}), 'none')"
-        # Rows would be looked for in the wrong folders if the partitioning ever changed.
-        layout = files.join_path(self._path, "_partitioning")
         if not files.exists(self._spark, self._path):
-            files.write_text(self._spark, layout, partition_by)
-        elif not files.exists(self._spark, layout):
-            raise ValueError(f"table {name} exists, but was not written batch by batch")
-        elif (recorded := files.read_text(self._spark, layout)) != partition_by:
+            self._leave_note("partitioning", partition_by)
+        # Rows would be looked for in the wrong folders if the partitioning ever changed.
+        recorded = self._note("partitioning") or "nothing"
+        if recorded != partition_by:
             raise ValueError(f"table {name} is partitioned by {recorded}, not by {partition_by}")
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The whole table, or only the given partitions."""
-        levels = dict.fromkeys(self._LEVELS, STRING)
-        rows = self._spark.read.schema(schema_of(self._schema, **levels)).parquet(self._path)
+        rows = self._scan(self._path)
         if parts is not None:
             rows = rows.where(f"part IN ({', '.join(map(text_literal, parts)) or 'NULL'})")
         return rows.drop(*self._LEVELS)
@@ -75,36 +72,64 @@ class _PartitionedFolder:
         """The partitions that ``rows`` belong to."""
         return rows.selectExpr(f"collect_set({self._part})").first()[0]
 
-    def _overwrite_folders(self, rows: DataFrame, **further_levels: str) -> None:
-        placed = derive(rows.select(*self._schema.names), part=self._part, **further_levels)
-        (
-            # Rebalancing gives a small partition one file, and splits a hot one among tasks.
-            placed.hint("rebalance", "part")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self._LEVELS)
-            .parquet(self._path)
-        )
+    def _note(self, topic: str) -> str:
+        location = files.join_path(self._path, f"_{topic}")
+        return files.read_text(self._spark, location) if files.exists(self._spark, location) else ""
+
+    def _leave_note(self, topic: str, text: str) -> None:
+        files.write_text(self._spark, files.join_path(self._path, f"_{topic}"), text)
+
+    def _scan(self, folder: str) -> DataFrame:
+        levels = dict.fromkeys(self._LEVELS, STRING)
+        return self._spark.read.schema(schema_of(self._schema, **levels)).parquet(folder)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``part``: one task per small partition, several for a hot one."""
+        return derive(rows.select(*self._schema.names), part=self._part).hint("rebalance", "part")
+
+    def _swap_in(self, placed: DataFrame) -> None:
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self._LEVELS).parquet(self._path)
 
 
 class PartitionedTable(_PartitionedFolder):
     """A table whose rows are replaced, partition by partition or key by key."""
 
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, partition_by: str):
+        super().__init__(warehouse, name, schema, partition_by)
+        self._draft = warehouse.path("drafts", name)
+
     def seed(self, rows: DataFrame) -> None:
         """Store the rows that the table starts from. Once that has succeeded, this does nothing."""
-        marker = files.join_path(self._path, "_seeded")
-        if not files.exists(self._spark, marker):
+        if not self._note("seeded"):
             self.replace_parts(rows)
-            files.write_text(self._spark, marker, "")
+            self._leave_note("seeded", "yes")
 
     def replace_parts(self, rows: DataFrame) -> None:
-        """Replace each partition that ``rows`` has rows for, and leave the others alone."""
-        self._overwrite_folders(rows)
+        """Replace each partition that ``rows`` has rows for. They must not come from this table."""
+        self._swap_in(self._placed(rows))
+
+    def revise(self, parts: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the given partitions by what ``change`` makes of their rows.
+
+        An application that dies during the swap can take a partition with it, and then the rows
+        could not be computed again. So they are saved as a draft first, from which the next
+        revision completes the swap.
+        """
+        self._publish_draft()
+        writer = self._placed(change(self.read(parts))).write.mode("overwrite").partitionBy("part")
+        writer.option("partitionOverwriteMode", "static").parquet(self._draft)
+        self._leave_note("draft", "unpublished")
+        self._publish_draft()
 
     def upsert(self, rows: DataFrame, keys: DataFrame, parts: Sequence[str]) -> None:
         """Put ``rows`` in place of all stored rows that match ``keys``, which lie in ``parts``."""
-        untouched = matching(self.read(parts), keys, "left_anti")
-        self.replace_parts(untouched.unionByName(rows.select(*self._schema.names)))
+        self.revise(parts, lambda stored: matching(stored, keys, "left_anti").unionByName(rows))
+
+    def _publish_draft(self) -> None:
+        if self._note("draft"):
+            self._swap_in(self._scan(self._draft))
+            self._leave_note("draft", "")
 
 
 class Arrival(NamedTuple):
@@ -136,8 +161,8 @@ class MessageLog(_PartitionedFolder):
         return batch.distinct().join(stored, "message_id", "left_anti")
 
     def append(self, rows: DataFrame) -> None:
-        """Add the rows made from unseen messages."""
-        self._overwrite_folders(rows, load=text_literal(uuid4().hex))
+        """Add the rows made from unseen messages, in a new folder within each partition."""
+        self._swap_in(derive(self._placed(rows), load=text_literal(uuid4().hex)))
 
     def absorb(self, batch: DataFrame, update: Callable[[Arrival], None]) -> None:
         """Let ``update`` bring a derived table up to date with the batch, and then log it.

@@ -1,6 +1,12 @@
 """What the stock queries return, stated in DuckDB SQL."""
 
 from shelfcast.functions.duckdb_sql import HAS_PAIR, HISTORY_SALES
+from shelfcast.marts.duckdb_sql import PRICING_BY_PAIR
+
+_RATES = f"""(
+    SELECT product_id, store_id, sum(sales_quantity) AS net,
+        DATE '2025-01-27' - min(sales_date) AS span
+    FROM {HISTORY_SALES} GROUP BY 1, 2)"""
 
 _STOCKED = f"""(
     SELECT * EXCLUDE (net, span), greatest(net, 0) AS sold, ifnull(span, 1) AS elapsed
@@ -11,11 +17,7 @@ _STOCKED = f"""(
             sum(stock_levels) AS stock_sum, count(stock_levels) AS stock_n,
             sum(supplier_lead_time_days) AS lead_sum, count(supplier_lead_time_days) AS lead_n
         FROM inventory WHERE {HAS_PAIR} GROUP BY 1, 2
-    ) LEFT JOIN (
-        SELECT product_id, store_id, sum(sales_quantity) AS net,
-            DATE '2025-01-27' - min(sales_date) AS span
-        FROM {HISTORY_SALES} GROUP BY 1, 2
-    ) USING (product_id, store_id))"""
+    ) LEFT JOIN {_RATES} USING (product_id, store_id))"""
 
 STOCK_COVER = f"""
 SELECT product_id, store_id, stock, lead_days, threshold AS reorder_point,
@@ -52,6 +54,33 @@ FROM {_STOCKED} LEFT JOIN (
 ) USING (product_id, store_id)
 WHERE expires NOTNULL AND units_at_risk > 0"""
 
+MARKDOWN_PLAN = f"""
+SELECT product_id, store_id, stock, (expires - DATE '2025-01-26')::INT AS days_left,
+    days_left * sold / elapsed AS units_at_list,
+    least(1 - (stock / units_at_list) ** (-1 / elasticity_index), 0.5) AS discount,
+    price_opt * (1 - discount) AS markdown_price,
+    if(discount < 0.5, stock, units_at_list * 2 ** elasticity_index) AS units_at_markdown,
+    markdown_price * units_at_markdown - price_opt * units_at_list AS extra_revenue
+FROM {_STOCKED} JOIN ({PRICING_BY_PAIR}) USING (product_id, store_id)
+WHERE elasticity_index > 1 AND price_opt > 0 AND units_at_list > 0 AND stock > units_at_list"""
+
+STOCKOUT_LOSSES = f"""
+WITH readings AS (
+    SELECT product_id, store_id, epoch_us(counted_at) AS t,
+        arg_max(stock_levels, message_id) <= 0 AS bare
+    FROM inventory_feed WHERE {HAS_PAIR} AND stock_levels NOTNULL GROUP BY ALL),
+steps AS (
+    SELECT *, lead(t) OVER pair - t AS held, lag(bare) OVER pair AS was_bare
+    FROM readings WINDOW pair AS (PARTITION BY product_id, store_id ORDER BY t)),
+pairs AS (
+    SELECT product_id, store_id, count(*) FILTER (was_bare IS NOT TRUE) AS stockouts,
+        count(held) < count(*) AS still_out, ifnull(sum(held), 0) / 86400e6 AS days_out
+    FROM steps WHERE bare GROUP BY ALL)
+SELECT pairs.*, days_out * greatest(net / span, 0) AS lost_units,
+    lost_units * price_opt AS lost_revenue
+FROM pairs LEFT JOIN {_RATES} USING (product_id, store_id)
+LEFT JOIN ({PRICING_BY_PAIR}) USING (product_id, store_id)"""
+
 RESTOCK_SCHEDULE = f"""
 WITH RECURSIVE terms AS MATERIALIZED (
     FROM {_STOCKED} WHERE stock + threshold + capacity + lead_days NOTNULL),

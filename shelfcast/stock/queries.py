@@ -7,7 +7,7 @@ from shelfcast.modeling.demand_model import QUICK_TREES, train_demand_model
 from shelfcast.modeling.scoring import forecast_plan
 from shelfcast.settings import sales_history
 from shelfcast.sources.warehouse import Warehouse, read_sources
-from shelfcast.stock import optimal_plan, risk, schedule
+from shelfcast.stock import markdowns, optimal_plan, risk, schedule, stockouts
 
 
 def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,18 @@ def expiry_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.expiry_exposure(demand, inventory, pricing, sales_history(spark))
 
 
+def markdown_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discount that earns most from each pair's stock that would otherwise expire unsold."""
+    demand, inventory, pricing = read_sources(spark, data_dir, "demand", "inventory", "pricing")
+    return markdowns.markdown_plan(demand, inventory, pricing, sales_history(spark))
+
+
+def stockout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each pair's shelf stood empty, and the units and revenue that this probably lost."""
+    demand, feed, pricing = read_sources(spark, data_dir, "demand", "inventory_feed", "pricing")
+    return stockouts.stockout_losses(demand, feed, pricing, sales_history(spark))
+
+
 def restock_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored schedule of eight weeks of orders that refill to capacity at the reorder point."""
     demand, inventory = read_sources(spark, data_dir, "demand", "inventory")

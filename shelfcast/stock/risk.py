@@ -87,10 +87,13 @@ def safety_stock_levels(
     )
 
 
-def expiry_exposure(
+def surplus_stock(
     demand: DataFrame, inventory: DataFrame, pricing: DataFrame, history: History
 ) -> DataFrame:
-    """The stock that won't sell before its pair's earliest expiry date, valued at list price."""
+    """The pairs with more stock than will sell before their earliest expiry date.
+
+    Each has its rate of sale, its mean pricing, its ``days_left`` and its ``expected_units``.
+    """
     stocked = stock_positions(inventory, stock="avg(stock_levels)", expiry_date="min(expiry_date)")
     expiring = derive(
         stocked.where("expiry_date IS NOT NULL"),
@@ -101,15 +104,15 @@ def expiry_exposure(
         derive(selling, expected_units=units_sold_in("days_left"))
         .where("stock > expected_units")
         .join(pricing_by_pair(pricing), PAIR, "left")
-        .select(
-            *PAIR,
-            "stock",
-            "expiry_date",
-            "days_left",
-            "expected_units",
-            *named(
-                units_at_risk="stock - expected_units",
-                value_at_risk="(stock - expected_units) * price_opt",
-            ),
-        )
     )
+
+
+def expiry_exposure(
+    demand: DataFrame, inventory: DataFrame, pricing: DataFrame, history: History
+) -> DataFrame:
+    """The units that will expire unsold at the current rate of sale, valued at list price."""
+    at_risk = named(
+        units_at_risk="stock - expected_units", value_at_risk="(stock - expected_units) * price_opt"
+    )
+    surplus = surplus_stock(demand, inventory, pricing, history)
+    return surplus.select(*PAIR, "stock", "expiry_date", "days_left", "expected_units", *at_risk)

@@ -24,6 +24,31 @@ _FINDINGS = schema_of(
 )
 
 
+def _batch_findings(deliveries: DataFrame, news: DataFrame, batch_id: int) -> DataFrame:
+    """Per group, one row that counts a batch's deliveries and one that checks its new messages."""
+    delivered = named(deliveries="count(*)", batch_id=f"{batch_id}L")
+    checked = named(
+        messages="count(*)",
+        **{name: f"count_if({check})" for name, check in _CHECKS.items()},
+        min_date="min(sales_date)",
+        max_date="max(sales_date)",
+    )
+    group = _GROUP.names
+    return union_all([deliveries.groupBy(group).agg(*delivered), news.groupBy(group).agg(*checked)])
+
+
+def _add_once(stored: DataFrame, additions: DataFrame, batch_id: int) -> DataFrame:
+    already_added = stored.where(f"batch_id >= {batch_id}").select(*_GROUP.names)
+    merged = named(
+        **{name: f"coalesce(sum({name}), 0)" for name in _COUNTS},
+        min_date="min(min_date)",
+        max_date="max(max_date)",
+        batch_id="max(batch_id)",
+    )
+    both = union_all([stored, matching(additions, already_added, "left_anti")])
+    return both.groupBy(*_GROUP.names).agg(*merged)
+
+
 class FeedMonitor:
     """Counts deliveries, and the distinct messages that are late, incomplete or negative.
 
@@ -41,28 +66,9 @@ class FeedMonitor:
         """Add one batch to the findings. Batch ids must not fall."""
         dated = derive(batch, sent_date=periods.utc_date("sent_at"))
         news = self._messages.unseen(dated)
-        group = _GROUP.names
-        per_delivery = dated.groupBy(*group).agg(
-            *named(deliveries="count(*)", batch_id=f"{batch_id}L")
-        )
-        per_message = news.groupBy(*group).agg(
-            *named(
-                messages="count(*)",
-                **{name: f"count_if({check})" for name, check in _CHECKS.items()},
-                min_date="min(sales_date)",
-                max_date="max(sales_date)",
-            )
-        )
-        stored = self._findings.read(self._findings.parts_of(dated))
-        already_added = stored.where(f"batch_id >= {batch_id}").select(*group)
-        additions = matching(union_all([per_delivery, per_message]), already_added, "left_anti")
-        merged = named(
-            **{name: f"coalesce(sum({name}), 0)" for name in _COUNTS},
-            min_date="min(min_date)",
-            max_date="max(max_date)",
-            batch_id="max(batch_id)",
-        )
-        self._findings.replace_parts(union_all([stored, additions]).groupBy(*group).agg(*merged))
+        additions = _batch_findings(dated, news, batch_id)
+        weeks = self._findings.parts_of(dated)
+        self._findings.revise(weeks, lambda stored: _add_once(stored, additions, batch_id))
         self._messages.append(news)
 
     def read(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stored tables must not depend on how messages are cut into batches, ordered or repeated."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from shelfcast.incremental.inventory import CurrentInventory
 from shelfcast.incremental.sales_marts import MonthlySalesMart
 from shelfcast.incremental.tables import MessageLog, PartitionedTable
 from shelfcast.incremental.timelines import PriceHistory, ReorderAlerts
-from shelfcast.schemas import DEMAND_FEED, INVENTORY_FEED, PRICING_FEED
+from shelfcast.schemas import DEMAND_FEED, INVENTORY, INVENTORY_FEED, PRICING_FEED
 from shelfcast.sources.warehouse import read_source
 from tests.support import (
     assert_matches_statement,
@@ -86,6 +87,20 @@ def test_a_batch_that_stops_halfway_is_completed_by_applying_it_again(spark, war
     assert tuples(mart.read().select("total_units", "feed_rows")) == [(2, 2)]
 
 
+def test_partitions_lost_in_an_interrupted_swap_are_restored(spark, warehouse):
+    table = CurrentInventory(warehouse, buckets=1)
+    table.load_snapshot(frame(spark, INVENTORY, [record(product_id=2, stock_levels=7)]))
+    reading = record(message_id=1, counted_at=instant("2025-02-01"), stock_levels=3)
+    batch = frame(spark, INVENTORY_FEED, [reading])
+    with failing(PartitionedTable, "_swap_in"), pytest.raises(OSError):
+        table.apply(batch)
+    shutil.rmtree(Path(warehouse.table_path("inventory_live"), "part=0"))
+
+    restarted = CurrentInventory(warehouse, buckets=1)
+    restarted.apply(batch)
+    assert tuples(restarted.read().select("product_id", "stock_levels")) == [(1, 3), (2, 7)]
+
+
 def test_a_late_price_splits_a_version_and_its_correction_joins_it_again(spark, warehouse):
     history = PriceHistory(warehouse)
 
@@ -120,5 +135,5 @@ def test_a_table_refuses_another_partitioning(spark, warehouse):
     with pytest.raises(ValueError, match="is partitioned by"):
         PriceHistory(warehouse, buckets=8)
     warehouse.replace("inventory_live", spark.range(1))
-    with pytest.raises(ValueError, match="not written batch by batch"):
+    with pytest.raises(ValueError, match="partitioned by nothing"):
         CurrentInventory(warehouse)

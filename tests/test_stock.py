@@ -10,7 +10,7 @@ import pytest
 from shelfcast.functions.periods import History
 from shelfcast.schemas import DATE, DOUBLE, INVENTORY, PAIR_IDS, PRICING, schema_of
 from shelfcast.sources.warehouse import read_source
-from shelfcast.stock import optimal_plan, queries, risk, schedule
+from shelfcast.stock import markdowns, optimal_plan, queries, risk, schedule
 from tests.support import as_pandas, day, demand_of, frame, record, sale, tuples
 
 HISTORY = History(day("2025-01-01"), day("2025-01-26"))
@@ -34,6 +34,21 @@ def test_a_pair_that_never_sold_has_all_its_stock_at_risk(spark):
     assert (row.expected_units, row.units_at_risk, row.value_at_risk) == (0, 8.0, 20.0)
 
 
+@pytest.mark.parametrize(("stock_level", "elasticity"), [(30, 2.0), (500, 1.5)])
+def test_no_other_discount_earns_more_than_the_markdown(spark, stock_level, elasticity):
+    demand = demand_of(spark, sale(sales_date=HISTORY.last_day, sales_quantity=2))
+    stock = [record(stock_levels=stock_level, expiry_date=day("2025-02-05"))]
+    prices = frame(spark, PRICING, [record(price=4.0, elasticity_index=elasticity)])
+    plan = markdowns.markdown_plan(demand, frame(spark, INVENTORY, stock), prices, HISTORY).first()
+
+    def revenue(discount: float) -> float:
+        return 4 * (1 - discount) * min(20 * (1 - discount) ** -elasticity, stock_level)
+
+    best = max((step / 10_000 for step in range(5_001)), key=revenue)
+    assert plan.discount == pytest.approx(best, abs=1e-4)
+    assert plan.extra_revenue == pytest.approx(revenue(best) - revenue(0), rel=1e-3)
+
+
 def test_the_schedule_refills_to_capacity_at_the_reorder_point(spark):
     demand = demand_of(spark, sale(sales_date=day("2025-01-25"), sales_quantity=3))
     terms = {"reorder_point": 4, "warehouse_capacity": 10}
