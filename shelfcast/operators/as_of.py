@@ -24,7 +24,7 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time:
         *keys, time, F.struct(*attached).alias("_version")
     )
     hot = HotKeys.find(rows, keys)
-    timeline = union_all([hot.scatter(rows), hot.replicate(packed)])
+    timeline = union_all([hot.scatter(rows, time), hot.replicate(packed)])
     so_far = (
         Window.partitionBy(*keys, SALT)
         .orderBy(F.asc_nulls_first(time), "_is_row")

@@ -65,13 +65,14 @@ class HotKeys:
         matched = rows.join(hot, F.xxhash64(*self.keys) == F.col("_key_hash"), "left")
         return matched.drop("_key_hash").fillna({SLICES: 1})
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
+    def scatter(self, rows: DataFrame, *varying: str) -> DataFrame:
         """Add the ``SALT`` column, which puts each row into one slice of its key.
 
-        The salt comes from the row's input partition. That also separates identical rows, and,
-        unlike a random number, is the same when a lost task is run again.
+        The salt comes from the row's input partition and any ``varying`` columns. That separates
+        even identical rows and, unlike a random number, is the same when a lost task runs again.
         """
-        salt = F.expr(f"pmod(spark_partition_id(), {SLICES})") if self else F.lit(0)
+        seed = " + ".join(["spark_partition_id()", *(f"bigint(hash({name}))" for name in varying)])
+        salt = F.expr(f"int(pmod({seed}, {SLICES}))") if self else F.lit(0)
         return self.mark(rows).withColumn(SALT, salt).drop(SLICES)
 
     def replicate(self, rows: DataFrame) -> DataFrame:

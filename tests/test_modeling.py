@@ -1,5 +1,6 @@
 """Learned models: held-out accuracy, freedom from leakage, and agreement with plain solvers."""
 
+import json
 import math
 from datetime import timedelta
 
@@ -9,7 +10,7 @@ import pytest
 
 from shelfcast.errors import ColumnError, MissingInputError
 from shelfcast.marts.features import demand_features
-from shelfcast.modeling import encoding, queries, splitting
+from shelfcast.modeling import encoding, queries, selection, splitting
 from shelfcast.modeling.demand_model import MAX_BINS, DemandModel, TreeSettings, train_demand_model
 from shelfcast.modeling.duckdb_sql import FEATURES_BY_SIDE
 from shelfcast.modeling.pair_effects import product_store_effects
@@ -158,6 +159,15 @@ def test_tuning_tests_only_the_best_candidate(spark, sample_dir):
     assert (trials.test_rmse.notna() == trials.chosen).all()
 
 
+def test_the_tuned_winner_is_saved_with_its_settings(spark, tmp_path):
+    rows = demand_of(spark, *days_from_new_year(*range(20)))
+    tuning = selection.tune_demand_model(rows, TINY, depths=[2, 1], learning_rates=[0.5])
+    tuning.save(str(tmp_path / "winner"))
+    saved = json.loads((tmp_path / "winner" / "settings.json").read_text())
+    assert (saved["max_depth"], saved["learning_rate"]) == (1, 0.5)
+    assert DemandModel.load(spark, str(tmp_path / "winner")).tree_count == TINY.trees
+
+
 def test_every_backtest_fold_covers_its_own_period_and_beats_its_baseline(spark, sample_dir):
     errors = as_pandas(queries.model_backtest(spark, sample_dir))
     demand = as_pandas(read_source(spark, sample_dir, "demand"))

@@ -8,7 +8,7 @@ import pytest
 from shelfcast import catalog, cli
 from shelfcast.errors import ColumnError, MissingInputError
 from shelfcast.marts.cleaning import CLEAN_DEMAND
-from shelfcast.plans import learning, publishing
+from shelfcast.plans import learning, publishing, queries
 from shelfcast.plans.refresh import STAGES, Refresh
 from shelfcast.quality.assertions import NotNull
 from shelfcast.sources.csv_files import read_export, write_csv
@@ -75,6 +75,12 @@ def test_a_refresh_leaves_its_report_export_and_metrics(spark, refresh):
     }
 
 
+def test_the_full_ensemble_beats_the_train_mean_on_later_days(spark, sample_dir):
+    (scores,) = queries.train_job(spark, sample_dir).collect()
+    assert scores.tree_count == 300
+    assert scores.mae <= scores.rmse <= 0.9 * scores.baseline_rmse
+
+
 def test_a_stage_that_fails_is_unfinished_and_so_is_all_that_builds_on_it(refresh):
     with failing(publishing, "rebuild_marts"), pytest.raises(OSError):
         refresh.run_stage("marts")
