@@ -49,7 +49,7 @@ class Vocabulary:
 
     @cached_property
     def _transitions(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's row in a table of 256 children per row, and that table. Leaves share a row."""
+        """Each node's row in a table of 256 children per row, and that table. Leaves share one."""
         inner = np.unique(self.steps // 256)
         rows = np.full(len(self.node_pieces), 256 * len(inner))
         rows[inner] = 256 * np.arange(len(inner))

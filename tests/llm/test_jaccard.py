@@ -37,8 +37,8 @@ def test_families_that_drift_around_the_threshold(spark):
 
 
 def test_small_sets_of_few_words_at_another_threshold(spark):
-    pick = random.Random(6)
-    rows = [(n, " ".join(pick.sample("abcdefghijklmnopqr", pick.randint(1, 9)))) for n in range(200)]
+    pick, words = random.Random(6), "abcdefghijklmnopqr"
+    rows = [(n, " ".join(pick.sample(words, pick.randint(1, 9)))) for n in range(200)]
     found = find_near_duplicates(documents_of(spark, rows), Similarity(width=1, percent=60))
     assert_same_rows(found.classes(), brute_force.jaccard_classes(rows, 1, 60))
 

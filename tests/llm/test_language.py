@@ -21,7 +21,7 @@ def speaker(language: int, seed: int) -> Author:
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, speaker(n % 12, n).prose(60), f"l{n % 12}") for n in range(480)]
-    return train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    return train_language_model(spark.createDataFrame(rows, ["doc_id", "text", "lang"]))
 
 
 def predicted(spark, model, texts: list[str]) -> list:
@@ -46,8 +46,8 @@ def test_twelve_languages_are_recognized_even_with_broken_classifiers(spark, mod
     texts = [speaker(n % 12, 1000 + n).prose(30) for n in range(120)]
     flipped = np.where(np.arange(len(model.weights)) < 3, -1, 1).astype(np.float32)[:, None]
     for candidate in (model, replace(model, weights=model.weights * flipped)):
-        right = [row.lang_pred == f"l{row.doc_id % 12}" for row in predicted(spark, candidate, texts)]
-        assert np.mean(right) >= 0.97
+        rows = predicted(spark, candidate, texts)
+        assert np.mean([row.lang_pred == f"l{row.doc_id % 12}" for row in rows]) >= 0.97
 
 
 def test_mixed_and_foreign_texts_are_ambiguous(spark, model):

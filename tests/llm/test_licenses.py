@@ -7,7 +7,7 @@ from shelfcast.llm import queries
 from shelfcast.llm.license_templates import TEMPLATES
 from shelfcast.llm.licenses import align, scan_licenses
 from tests.llm.texts import Author, documents_of, rows_in
-from tests.support import physical_plan, tuples
+from tests.support import assert_same_rows, physical_plan
 
 
 def scanned(spark, *texts: str) -> list:
@@ -70,4 +70,4 @@ def test_every_row_gets_a_verdict_without_a_shuffle(spark, data_dir):
     result = queries.license_scan(spark, data_dir)
     assert "Exchange" not in physical_plan(result)
     expected = [(doc_id, "MIT License" in (text or "")) for doc_id, text in rows_in(data_dir)]
-    assert tuples(result.selectExpr("doc_id", "array_contains(licenses, 'MIT')")) == tuples(expected)
+    assert_same_rows(result.selectExpr("doc_id", "array_contains(licenses, 'MIT')"), expected)

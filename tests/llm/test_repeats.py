@@ -40,7 +40,7 @@ def test_bytes_match_brute_force(spark, data_dir):
 def test_passages_do_not_depend_on_the_anchor(spark, anchor_words):
     rows = patchwork(anchor_words, " ")
     cleaned = remove_repeated_passages(documents_of(spark, rows), Repeats(12, anchor_words))
-    found = [(*row[:3], brute_force.digest(" ".join(row.text.split()))) for row in cleaned.collect()]
+    found = [(*it[:3], brute_force.digest(" ".join(it.text.split()))) for it in cleaned.collect()]
     assert_same_rows(found, brute_force.without_repeated_passages(rows, 12))
 
 
@@ -60,7 +60,7 @@ def test_removal_reports_its_spans_and_keeps_the_layout(spark):
 
     documents = documents_of(spark, [(2, "-abcd-aaaaaa"), (1, "abcd")])
     strings = remove_repeated_bytes(documents, ByteRepeats(4, 2)).orderBy("doc_id").collect()
-    assert [(row.spans, row.kept) for row in strings] == [([], b"abcd"), ([(1, 5), (7, 12)], b"--a")]
+    assert [(it.spans, it.kept) for it in strings] == [([], b"abcd"), ([(1, 5), (7, 12)], b"--a")]
 
 
 @pytest.mark.parametrize("depth", [3, 8, 21, 100])
