@@ -83,3 +83,21 @@ def ratio_if_positive(numerator: str, denominator: str) -> str:
 
 # The revenue of one demand row, in millionths.
 ROW_REVENUE = f"(sales_quantity * {millionths('price')})"
+
+# The same as whole cents and a rest in millionths. Millionths alone outgrow a double's whole
+# numbers at nine billion; these two, and their sums, stay exact up to 90 trillion.
+_PRICE_CENTS = "rint(price * 100)"
+REVENUE_CENTS = f"(sales_quantity * {_PRICE_CENTS})"
+REVENUE_REST = f"(sales_quantity * ({millionths('price')} - {_PRICE_CENTS} * 1e4))"
+
+
+def rounded_to_cents(cents: str, rest: str) -> str:
+    """An amount given as whole cents and whole millionths, rounded to two decimals."""
+    carried = f"rint({rest} / 1e4)"
+    whole, left = f"({cents} + {carried})", f"({rest} - {carried} * 1e4)"
+    outwards = f"if(abs({left}) = 5e3 AND {left} * {whole} >= 0, signum({left}), 0d)"
+    return f"(({whole} + {outwards}) / 100)"
+
+
+# Aggregate: the revenue of demand rows, rounded once.
+ROUNDED_REVENUE = rounded_to_cents(f"sum({REVENUE_CENTS})", f"sum({REVENUE_REST})")

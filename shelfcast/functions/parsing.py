@@ -4,6 +4,9 @@ Spark's own casts accept too much (``7d``, ``inf``, ``2024-03``, a date followed
 too little (``12.0`` as a count), so each cast stands behind a pattern.
 """
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql.types import DataType
 
 from shelfcast import schemas
@@ -38,19 +41,41 @@ _EXPONENT = r"(?:[eE][+-]?\d+)?"
 _DIGITS = r"[+-]?\d+"
 _MANTISSA = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 _NUMBER = _MANTISSA + _EXPONENT
-# Longer exponents are of no use in a count, and could keep a decimal cast busy for hours.
-_MODEST_NUMBER = _MANTISSA + r"(?:[eE][+-]?0*\d{1,4})?"
+# A count's exponent can't be much larger than its digits are many, and one that is could keep a
+# decimal cast busy for hours. So each further digit of it asks for a ten times longer numeral.
+_MODEST_NUMBER = "(?:{})".format(
+    "|".join(
+        rf"(?=.{{{max(10 ** (digits - 1) - 100, 0)}}}){_MANTISSA}(?:[eE][+-]?0*\d{{1,{digits}}})?"
+        for digits in range(3, 10)
+    )
+)
 _ZERO = rf"[+-]?(?:0+(?:\.0*)?|\.0+){_EXPONENT}"
 _DATE = r"(?!0000)\d{4}-\d\d?-\d\d?(?: (?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d)?"
 
 
+@dataclass(frozen=True)
+class Spellings:
+    """Further ways in which a source writes dates and "no value", beyond the usual ones.
+
+    ``date_formats`` are Spark datetime patterns such as ``d/M/yyyy``, tried in order.
+    """
+
+    date_formats: tuple[str, ...] = ()
+    missing_tokens: tuple[str, ...] = ()
+
+
+USUAL_SPELLINGS = Spellings()
+
+
 def _spells(cell: str, pattern: str) -> str:
-    return rf"{cell} RLIKE r'^ *{pattern} *\z'"
+    whole_cell = rf"^ *{pattern} *\z"
+    return f"{cell} RLIKE {text_literal(whole_cell)}"
 
 
-def is_missing(cell: str) -> str:
+def is_missing(cell: str, spellings: Spellings = USUAL_SPELLINGS) -> str:
     """The condition that a cell is null, empty or one of the missing tokens."""
-    return f"({cell} IS NULL OR {cell} IN ({', '.join(map(text_literal, MISSING_TOKENS))}))"
+    tokens = map(text_literal, MISSING_TOKENS + spellings.missing_tokens)
+    return f"({cell} IS NULL OR {cell} IN ({', '.join(tokens)}))"
 
 
 def parse_label(cell: str) -> str:
@@ -85,6 +110,20 @@ def parse_date(cell: str) -> str:
     return f"CASE WHEN {_spells(cell, _DATE)} THEN try_cast({cell} AS date) END"
 
 
+def parse_date_as(cell: str, date_format: str) -> str:
+    """A real date in the given format, whose numbers have no more digits than usual."""
+
+    def shape(field: re.Match) -> str:
+        if field[0] == "yyyy":
+            return r"(?!0000)\d{4}"
+        if len(field[0]) <= 2 and field[1] in "dMHhms":
+            return r"\d\d?"
+        return ".*" if field[1].isalpha() or field[1] in "'[]" else re.escape(field[0])
+
+    shaped = _spells(cell, re.sub(r"(.)\1*", shape, date_format))
+    return f"CASE WHEN {shaped} THEN try_to_date(trim({cell}), {text_literal(date_format)}) END"
+
+
 def parse_yes_no(cell: str) -> str:
     """True for exactly ``Yes`` and false for exactly ``No``."""
     return f"CASE {cell} WHEN 'Yes' THEN true WHEN 'No' THEN false END"
@@ -99,11 +138,16 @@ _PARSERS = {
 }
 
 
-def parse_as(cell: str, data_type: DataType) -> str:
+def parse_as(cell: str, data_type: DataType, spellings: Spellings = USUAL_SPELLINGS) -> str:
     """The cell read by the parser for ``data_type``."""
     if data_type not in _PARSERS:
         raise TypeError(f"text cells cannot be read as {data_type.simpleString()}")
-    return _PARSERS[data_type](cell)
+    value = _PARSERS[data_type](cell)
+    for date_format in spellings.date_formats if data_type == schemas.DATE else ():
+        value = f"coalesce({value}, {parse_date_as(cell, date_format)})"
+    if spellings.missing_tokens:
+        value = f"if({is_missing(cell, spellings)}, NULL, {value})"
+    return value
 
 
 def normalize_header(name: str) -> str:

@@ -31,7 +31,7 @@ def derive_features(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         price_vs_competitor_pct=exact.rounded_gap("price", rival, base=rival, places=4),
         discount_pct=exact.rounded_gap("price", "price_opt", base="price", places=4),
         promo_flag="if(promotions, 1, 0)",
-        revenue=exact.rounded(exact.ROW_REVENUE, 2),
+        revenue=exact.rounded_to_cents(exact.REVENUE_CENTS, exact.REVENUE_REST),
         promo_x_elasticity="if(promotions, coalesce(elasticity_index, 0d), 0d)",
     )
     return clean.select(*keep, *_CARRIED.names, *derived)

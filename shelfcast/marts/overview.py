@@ -34,7 +34,7 @@ def demand_summary(demand: DataFrame) -> DataFrame:
     totals = named(
         total_units_sold="sum(sales_quantity)",
         avg_demand_price=exact.rounded_mean("price", 2),
-        total_revenue=exact.rounded(exact.whole_sum(exact.ROW_REVENUE), 2),
+        total_revenue=exact.ROUNDED_REVENUE,
         promo_days="count_if(promotions)",
         total_demand_rows="count(*)",
     )

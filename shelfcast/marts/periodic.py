@@ -25,7 +25,8 @@ MONTHLY_SUBTOTALS = schema_of(
     units=BIGINT,
     price_count=BIGINT,
     price_sum=DOUBLE,
-    revenue_sum=DOUBLE,
+    revenue_cents=DOUBLE,
+    revenue_rest=DOUBLE,
     promo_rows=BIGINT,
 )
 
@@ -40,7 +41,7 @@ def weekly_sales(demand: DataFrame) -> DataFrame:
         week_start_approx="min(sales_date)",
         total_units="sum(sales_quantity)",
         avg_price=exact.rounded_mean("price", 2),
-        total_revenue=exact.rounded(exact.whole_sum(exact.ROW_REVENUE), 2),
+        total_revenue=exact.ROUNDED_REVENUE,
         promo_days="count_if(promotions)",
     )
     week = named(week=periods.sales_week_start("sales_date"))
@@ -51,14 +52,15 @@ def monthly_subtotals(demand: DataFrame) -> DataFrame:
     """Unrounded sums per pair, month and trend label.
 
     Subtotals of separate sets of rows can be put together and handed to ``finish_monthly``,
-    which is how late rows reach a stored mart. Sums of money are in millionths.
+    which is how late rows reach a stored mart. Money is in millionths, unless named as cents.
     """
     sums = named(
         row_count="count(*)",
         units="sum(sales_quantity)",
         price_count="count(price)",
         price_sum=exact.whole_sum(exact.millionths("price")),
-        revenue_sum=exact.whole_sum(exact.ROW_REVENUE),
+        revenue_cents=f"sum({exact.REVENUE_CENTS})",
+        revenue_rest=f"sum({exact.REVENUE_REST})",
         promo_rows="count_if(promotions)",
     )
     month = named(month=periods.month_start("sales_date"))
@@ -67,9 +69,9 @@ def monthly_subtotals(demand: DataFrame) -> DataFrame:
 
 def merge_subtotals(subtotals: DataFrame, *extras: Column) -> DataFrame:
     """Add up the subtotals that share a pair, month and trend label."""
-    counts = {name: f"sum({name})" for name in ("row_count", "units", "price_count", "promo_rows")}
-    money = {name: exact.whole_sum(name) for name in ("price_sum", "revenue_sum")}
-    return subtotals.groupBy(*PAIR, "month", "demand_trend").agg(*named(**counts, **money), *extras)
+    whole = ("row_count", "units", "price_count", "revenue_cents", "revenue_rest", "promo_rows")
+    sums = named(**{name: f"sum({name})" for name in whole}, price_sum=exact.whole_sum("price_sum"))
+    return subtotals.groupBy(*PAIR, "month", "demand_trend").agg(*sums, *extras)
 
 
 def finish_monthly(subtotals: DataFrame, *extras: Column) -> DataFrame:
@@ -83,7 +85,7 @@ def finish_monthly(subtotals: DataFrame, *extras: Column) -> DataFrame:
         sales_month=periods.sales_month("month"),
         total_units="sum(units)",
         avg_price=exact.rounded(f"try_divide({exact.whole_sum('price_sum')}, sum(price_count))", 2),
-        total_revenue=exact.rounded(exact.whole_sum("revenue_sum"), 2),
+        total_revenue=exact.rounded_to_cents("sum(revenue_cents)", "sum(revenue_rest)"),
         promo_days="sum(promo_rows)",
         dominant_demand_trend=f"CASE WHEN {known(*PAIR, 'month')} THEN {commonest} END",
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shelfcast.functions.formulas import named, quoted, rows_of, text_literal
-from shelfcast.functions.parsing import is_missing, parse_as
+from shelfcast.functions.parsing import USUAL_SPELLINGS, Spellings, is_missing, parse_as
 from shelfcast.schemas import STRING
 
 
@@ -13,15 +13,24 @@ def _typed_fields(schema: StructType) -> list[StructField]:
     return [field for field in schema if field.dataType != STRING]
 
 
-def rows_with_lost_cells(cells: DataFrame, schema: StructType) -> DataFrame:
-    """The raw rows that need repair, with the names of their ``lost_columns``."""
-    is_lost = {
-        field.name: f"({parse_as(quoted(field.name), field.dataType)} IS NULL"
-        f" AND NOT {is_missing(quoted(field.name))})"
+def _is_lost(schema: StructType, spellings: Spellings) -> dict[str, str]:
+    return {
+        field.name: f"({parse_as(quoted(field.name), field.dataType, spellings)} IS NULL"
+        f" AND NOT {is_missing(quoted(field.name), spellings)})"
         for field in _typed_fields(schema)
     }
+
+
+def has_lost_cell(schema: StructType, spellings: Spellings = USUAL_SPELLINGS) -> str:
+    """The condition that a raw row holds something that can't be read as its column's type."""
+    return f"({' OR '.join(_is_lost(schema, spellings).values())})"
+
+
+def rows_with_lost_cells(cells: DataFrame, schema: StructType) -> DataFrame:
+    """The raw rows that need repair, with the names of their ``lost_columns``."""
+    is_lost = _is_lost(schema, USUAL_SPELLINGS)
     names = ", ".join(f"if({lost}, {text_literal(name)}, NULL)" for name, lost in is_lost.items())
-    affected = cells.where(" OR ".join(is_lost.values()))
+    affected = cells.where(has_lost_cell(schema))
     return affected.withColumn("lost_columns", F.expr(f"array_compact(array({names}))"))
 
 

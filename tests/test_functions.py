@@ -54,6 +54,23 @@ def test_rounded_means_match_rational_arithmetic(spark):
     }
 
 
+def test_revenue_up_to_a_trillion_matches_rational_arithmetic(spark):
+    pick = random.Random(2)
+    sales = [(0, 430_563, 78_192_049_476)]
+    for group in range(1, 2000):
+        units, micros = pick.randint(-(10**7), 10**7), pick.randint(0, 10**11)
+        near_a_half = (pick.choice([4999, 5000, 5001]) - units * micros) % 10**4
+        sales += [(group, units, micros), (group, 1, near_a_half)]
+    totals = dict.fromkeys(range(2000), 0)
+    for group, units, micros in sales:
+        totals[group] += Fraction(units * micros, 10**6)
+    rows = [{"g": g, "sales_quantity": units, "price": micros / 1e6} for g, units, micros in sales]
+    table = frame(spark, schema_of(g=BIGINT, sales_quantity=BIGINT, price=DOUBLE), rows)
+    revenues = dict(table.groupBy("g").agg(*named(revenue=exact.ROUNDED_REVENUE)).collect())
+    assert revenues == {group: half_away(total, 2) for group, total in totals.items()}
+    assert revenues[0] == 33_666_603_398.53
+
+
 def test_price_gaps_match_rational_arithmetic_on_ties(spark):
     cents = [(paid, base) for base in (160, 320, 800, 1280, 4000, 777) for paid in range(1, 4100)]
     rows = [{"x": paid / 100, "y": base / 100} for paid, base in cents]
@@ -153,6 +170,7 @@ def test_whole_numbers_at_the_edges(spark):
         "1e2147483647": None,
         "1e-9999": None,
         "1e00000002": 100,
+        "7" + "0" * 12_000 + "e-12000": 7,
         "١٢": None,
         "12\n": None,
     }
@@ -168,6 +186,14 @@ def test_dates_must_be_real_and_written_year_first(spark):
     assert parsed == [day("2024-02-29")] * len(good) + [None] * len(bad)
 
 
+def test_a_further_date_format_is_as_strict_as_the_usual_one(spark):
+    # Corrupted cells, made up for this test.
+    good = ["5/3/2024", " 05/03/2024 "]
+    bad = ["30/02/2024", "005/03/2024", "5/3/24", "5/3/+12024", "5/3/2024 10:00:00", "5-3-2024"]
+    parsed = evaluate(spark, parsing.parse_date_as("x", "d/M/yyyy"), STRING, good + bad)
+    assert parsed == [day("2024-03-05")] * len(good) + [None] * len(bad)
+
+
 def test_tokens_and_answers_match_exactly(spark):
     texts = ["Yes", "No", "yes", "No ", "None", "none", " NA", ""]
     assert evaluate(spark, parsing.parse_yes_no("x"), STRING, texts) == [True, False] + [None] * 6
