@@ -11,6 +11,10 @@ class ColumnError(ValueError):
     """An input lacks a required column, or has two columns of the same name."""
 
 
+class CheckpointError(RuntimeError):
+    """A stream's checkpoint is not the one under which its tables were written."""
+
+
 def require_columns(present: Collection[str], required: Iterable[str], source: str) -> None:
     """Raise ``ColumnError`` naming every required column that ``source`` lacks."""
     absent = [name for name in required if name not in present]

@@ -45,3 +45,10 @@ def spread(scan: DataFrame) -> DataFrame:
     tasks = min(cores, heavy_task_count(scan))
     splits = estimated_bytes(scan) // _SMALLEST_SPLIT_BYTES + 1
     return scan.repartition(tasks, *map(quoted, scan.columns)) if tasks > 2 * splits else scan
+
+
+def spread_files(scan: DataFrame) -> DataFrame:
+    """Deal out a scan of files that can't be split, if they are large and far fewer than cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, estimated_bytes(scan) // _SMALLEST_SPLIT_BYTES)
+    return scan.repartition(tasks) if tasks > 2 and tasks > 2 * len(scan.inputFiles()) else scan

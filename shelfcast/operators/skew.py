@@ -33,13 +33,16 @@ class HotKeys:
     slices: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count rows per key, reading only the key columns and combining before the shuffle."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], weight: str = "1") -> "HotKeys":
+        """Count rows per key, reading only the key columns and combining before the shuffle.
+
+        If the rows were counted before, pass that table and its ``weight`` column to save a pass.
+        """
         spark = rows.sparkSession
         hot_rows = hot_key_rows(spark)
         heaviest = (
             rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
-            .count()
+            .agg(F.expr(f"sum({weight}) AS count"))
             .where(f"count > {hot_rows}")
             .orderBy(F.desc("count"))
             .take(MAX_HOT_KEYS)

@@ -43,7 +43,7 @@ def source_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column, the cells that typing silently loses; their rows are stored for repair."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.for_query(spark)
 
     def audit(extract: ExtractFormat) -> DataFrame:
         name = f"{extract.table}_raw"
@@ -89,7 +89,7 @@ def feature_row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined demand rows that would break the feature mart's not-null assertions."""
     screened = violations.screen_demand(read_source(spark, data_dir, "demand"))
     tables = {"demand_passing": screened.passing, "demand_quarantine": screened.violating}
-    return Warehouse.temporary(spark).replace_all(tables)["demand_quarantine"]
+    return Warehouse.for_query(spark).replace_all(tables)["demand_quarantine"]
 
 
 def label_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,11 @@ PRICING_FEED = schema_of(ENVELOPE, schema_of(effective_at=TIMESTAMP), PRICING)
 DEMAND_FILES = schema_of(file_id=BIGINT, file_name=STRING, csv_text=STRING)
 DEMAND_PLAN = schema_of(schema_of(plan_id=BIGINT), without(DEMAND, "sales_quantity"))
 
+SUPPLY_TERMS = schema_of(
+    PAIR_IDS, order_cost=DOUBLE, unit_cost=DOUBLE, unit_margin=DOUBLE, storage_period_days=BIGINT
+)
+SHELF_LIFE = schema_of(product_id=BIGINT, shelf_life_days=BIGINT)
+
 SOURCE_SCHEMAS = {
     "demand": DEMAND,
     "inventory": INVENTORY,
@@ -106,4 +111,6 @@ SOURCE_SCHEMAS = {
     "inventory_feed": INVENTORY_FEED,
     "pricing_feed": PRICING_FEED,
     "demand_plan": DEMAND_PLAN,
+    "supply_terms": SUPPLY_TERMS,
+    "product_shelf_life": SHELF_LIFE,
 }

@@ -9,6 +9,7 @@ from shelfcast.functions.periods import History
 HISTORY_START = "spark.shelfcast.historyStart"
 HISTORY_END = "spark.shelfcast.historyEnd"
 HOT_KEY_ROWS = "spark.shelfcast.hotKeyRows"
+QUERY_WAREHOUSE = "spark.shelfcast.queryWarehouse"
 
 _DEFAULTS = {HISTORY_START: "2023-01-02", HISTORY_END: "2025-01-26", HOT_KEY_ROWS: "100000"}
 

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from shelfcast import schemas
 from shelfcast.errors import require_columns
-from shelfcast.functions.formulas import named, quoted
-from shelfcast.functions.parsing import parse_as
+from shelfcast.functions.formulas import derive, named, quoted
+from shelfcast.functions.parsing import USUAL_SPELLINGS, Spellings, parse_as
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import read_cells
 
@@ -33,6 +33,21 @@ class ExtractFormat:
         """The column headings as the source system writes them, in the schema's order."""
         return self.header.split(",")
 
+    def bind(self, cells: DataFrame) -> DataFrame:
+        """The schema's columns as text, found by name, and then any that the format doesn't know.
+
+        A required column must be there; any other that is absent comes out null.
+        """
+        renames = {old: new for old, new in self.synonyms.items() if new not in cells.columns}
+        cells = cells.withColumnsRenamed(renames)
+        require_columns(cells.columns, self.required, f"the {self.table} extract")
+        own = {
+            name: quoted(name) if name in cells.columns else "string(NULL)"
+            for name in self.schema.names
+        }
+        extras = [quoted(name) for name in cells.columns if name not in own]
+        return cells.select(*named(**own), *extras)
+
 
 DEMAND_EXTRACT = ExtractFormat(
     table="demand",
@@ -68,38 +83,28 @@ PRICING_EXTRACT = ExtractFormat(
 EXTRACT_FORMATS = (DEMAND_EXTRACT, INVENTORY_EXTRACT, PRICING_EXTRACT)
 
 
-def typed_formulas(schema: StructType) -> dict[str, str]:
+def typed_formulas(schema: StructType, spellings: Spellings = USUAL_SPELLINGS) -> dict[str, str]:
     """For each field, the formula that reads the text column of the same name as its type."""
-    return {column.name: parse_as(quoted(column.name), column.dataType) for column in schema}
+    return {each.name: parse_as(quoted(each.name), each.dataType, spellings) for each in schema}
 
 
-def type_cells(cells: DataFrame, extract: ExtractFormat) -> DataFrame:
-    """Type an extract's text columns, which are found by name. No row is dropped or merged.
-
-    A required column must be there; any other that is absent comes out null. Columns that the
-    format does not know follow the typed ones, as text.
-    """
-    renames = {old: new for old, new in extract.synonyms.items() if new not in cells.columns}
-    cells = cells.withColumnsRenamed(renames)
-    require_columns(cells.columns, extract.required, f"the {extract.table} extract")
-    formulas = typed_formulas(extract.schema)
-    for column in extract.schema:
-        if column.name not in cells.columns:
-            formulas[column.name] = f"CAST(NULL AS {column.dataType.simpleString()})"
-    extras = [quoted(name) for name in cells.columns if name not in formulas]
-    return cells.select(*named(**formulas), *extras)
+def type_cells(
+    cells: DataFrame, extract: ExtractFormat, spellings: Spellings = USUAL_SPELLINGS
+) -> DataFrame:
+    """Bind an extract's text columns and type those of its schema. No row is dropped or merged."""
+    return derive(extract.bind(cells), **typed_formulas(extract.schema, spellings))
 
 
 @dataclass(frozen=True)
 class Extracts:
     """Where one delivery's extracts lie: per table, a CSV file or a folder of CSV files.
 
-    ``line_breaks`` and ``mixed_headers`` are those of ``read_cells``.
+    ``line_breaks`` is that of ``read_cells``.
     """
 
     locations: Mapping[str, str]
     line_breaks: bool = True
-    mixed_headers: bool = False
+    spellings: Spellings = USUAL_SPELLINGS
 
     @classmethod
     def in_folder(cls, folder: str, **names: str) -> "Extracts":
@@ -113,10 +118,9 @@ class Extracts:
         return "+".join(files.fingerprint(spark, location) for location in self.locations.values())
 
     def cells(self, spark: SparkSession, extract: ExtractFormat) -> DataFrame:
-        """One extract's cells as text, under normalized column names."""
-        location = self.locations[extract.table]
-        return read_cells(spark, location, self.line_breaks, self.mixed_headers)
+        """One extract's cells as text, with every file's header checked and bound."""
+        return read_cells(spark, self.locations[extract.table], self.line_breaks, extract.bind)
 
     def typed(self, spark: SparkSession, extract: ExtractFormat) -> DataFrame:
         """One extract as a typed table."""
-        return type_cells(self.cells(spark, extract), extract)
+        return type_cells(self.cells(spark, extract), extract, self.spellings)

@@ -64,12 +64,28 @@ def passing_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[st
         file_system.cancelDeleteOnExit(path)
 
 
+def move_contents(spark: SparkSession, folder: str, target: str, prefix: str = "") -> None:
+    """Move a finished write's files into ``target``, its ``_SUCCESS`` marker last.
+
+    Data files get ``prefix`` before their names. Nothing in ``target`` is replaced, and a call that
+    was cut short is completed by calling again.
+    """
+    make_folder(spark, target)
+    file_system, path = _locate(spark, folder)
+    for name in sorted(status.getPath().getName() for status in file_system.listStatus(path)):
+        if not name.startswith("_"):
+            source, moved = join_path(folder, name), join_path(target, prefix + name)
+            if not file_system.rename(_locate(spark, source)[1], _locate(spark, moved)[1]):
+                raise OSError(f"{source} could not be moved to {moved}")
+    write_text(spark, join_path(target, "_SUCCESS"), "")
+
+
 def fingerprint(spark: SparkSession, location: str) -> str:
-    """A text that changes when the file, or the set of files in the folder, is replaced."""
+    """A digest of the path, size and time of every file at ``location``. No file is opened."""
     require(spark, location, "file or folder")
-    file_system, path = _locate(spark, location)
-    size = file_system.getContentSummary(path).getLength()
-    return f"{size}@{file_system.getFileStatus(path).getModificationTime()}"
+    listing = spark.read.format("binaryFile").load(location)
+    digest = "bit_xor(xxhash64(path, length, modificationTime))"
+    return listing.selectExpr(f"concat_ws('-', count(*), hex({digest}))").first()[0]
 
 
 def read_text(spark: SparkSession, location: str) -> str:

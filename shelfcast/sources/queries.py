@@ -48,11 +48,11 @@ def header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of all store uploads; bad files and lines are stored apart."""
     files = read_source(spark, data_dir, "demand_files")
-    return uploads.load_uploads(files, Warehouse.temporary(spark)).rows
+    return uploads.load_uploads(files, Warehouse.for_query(spark)).rows
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand table exported as headed CSV, as a reader of the export gets it back."""
-    folder = Warehouse.temporary(spark).export_path("demand")
+    folder = Warehouse.for_query(spark).export_path("demand")
     write_csv(spread(read_source(spark, data_dir, "demand")), folder)
     return read_export(spark, folder, DEMAND)

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.errors import require_columns
 from shelfcast.schemas import SOURCE_SCHEMAS
 from shelfcast.session import map_together
+from shelfcast.settings import QUERY_WAREHOUSE
 from shelfcast.sources import files
 from shelfcast.sources.scratch import scratch_folder
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -19,9 +22,9 @@ class Warehouse:
     root: str
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in scratch space."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+    def for_query(cls, spark: SparkSession) -> "Warehouse":
+        """Where a named query stores its tables: scratch space, unless the session says where."""
+        return cls(spark, spark.conf.get(QUERY_WAREHOUSE, "") or scratch_folder(spark, "warehouse"))
 
     def path(self, *names: str) -> str:
         """A location inside the warehouse."""
@@ -51,10 +54,31 @@ class Warehouse:
         require_columns(table.columns, required, f"table {name}")
         return table
 
+    def note(self, owner: str, topic: str) -> str:
+        """What a job has noted about the table or stream ``owner``; empty if nothing."""
+        location = self.path("notes", owner, topic)
+        return files.read_text(self.spark, location) if files.exists(self.spark, location) else ""
+
+    def leave_note(self, owner: str, topic: str, text: str) -> None:
+        """Note a short text for later runs."""
+        files.write_text(self.spark, self.path("notes", owner, topic), text)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table's schema and rows, and return the table as stored."""
+        """Replace a table's schema and rows, and return the table as stored.
+
+        The new rows are written beside an existing table first, so a write that fails leaves it as
+        it was. They may even be computed from it.
+        """
         location = self.table_path(name)
-        rows.write.mode("overwrite").parquet(location)
+        if files.exists(self.spark, location):
+            with files.passing_folder(self.spark, self.root, f"_{name}") as folder:
+                staged = files.join_path(folder, "rows")
+                rows.write.parquet(staged)
+                no_rows = self.spark.read.parquet(staged).limit(0)
+                no_rows.write.mode("overwrite").option(_MARK_SUCCESS, False).parquet(location)
+                files.move_contents(self.spark, staged, location)
+        else:
+            rows.write.parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
 
     def replace_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

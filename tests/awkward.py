@@ -95,6 +95,11 @@ class _Maker(random.Random):
         counts = {"sales_volume": self.randint(-1, 9), "customer_reviews": self.randint(1, 5)}
         return self.with_nulls({**money, **counts, **self.pair()})
 
+    def terms(self) -> dict:
+        money = {name: self.choice(PRICES) for name in ("order_cost", "unit_cost", "unit_margin")}
+        period = self.choice([0, 7, 30])
+        return self.with_nulls({**money, "storage_period_days": period, **self.pair()})
+
     def with_copies(self, rows: list[dict]) -> list[dict]:
         repeated = rows + self.choices(rows, k=len(rows) // 8) + [rows[0]] * 15
         return self.sample(repeated, len(repeated))
@@ -164,4 +169,9 @@ def awkward_tables(seed: int, sales: int = 900) -> dict[str, list[dict]]:
         "inventory_feed": make.feed(some(make.stock, 0.4), "counted_at"),
         "pricing_feed": make.feed(some(lambda: make.price([1.5] * 7 + [2.0]), 0.4), "effective_at"),
         "demand_plan": [{"plan_id": n, **row} for n, row in enumerate(some(make.sale, 0.1))],
+        "supply_terms": make.with_copies(some(make.terms, 0.1)),
+        "product_shelf_life": [
+            {"product_id": product, "shelf_life_days": make.choice([None, -1, 0, 3, 400])}
+            for product in PRODUCTS[1:]
+        ],
     }

@@ -31,6 +31,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

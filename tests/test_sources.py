@@ -9,9 +9,10 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from shelfcast.errors import ColumnError, MissingInputError
+from shelfcast.functions.parsing import Spellings
 from shelfcast.schemas import DEMAND, DEMAND_FILES, DOUBLE, schema_of
 from shelfcast.sources import scratch
 from shelfcast.sources.csv_files import read_cells, read_export, write_csv
@@ -19,6 +20,7 @@ from shelfcast.sources.extracts import (
     DEMAND_EXTRACT,
     INVENTORY_EXTRACT,
     PRICING_EXTRACT,
+    Extracts,
     type_cells,
 )
 from shelfcast.sources.replay import deliveries, unordered_deliveries
@@ -95,12 +97,21 @@ def test_goods_sold_by_weight_can_keep_fractional_quantities(ingest):
 def test_files_with_different_headers_are_never_bound_by_position(spark, tmp_path):
     (tmp_path / "store a.csv").write_text("Price,Store ID\n1.5,7\n")
     (tmp_path / "b.csv").write_text("store id, PRICE\n8,2.5\n")
-    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
-        read_cells(spark, str(tmp_path)).collect()
-    cells = read_cells(spark, str(tmp_path), mixed_headers=True)
+    cells = read_cells(spark, str(tmp_path))
     assert tuples(cells.select("store_id", "price")) == [("7", "1.5"), ("8", "2.5")]
 
 
+def test_every_file_of_an_extract_is_checked_and_bound(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{REQUIRED}\n2024-01-01,1,-999,No\n")
+    (tmp_path / "b.csv").write_text("Promotions,Price,(Date),Sales Quantity\nNo,3,2.1.2024,4\n")
+    extracts = Extracts({"demand": str(tmp_path)}, spellings=Spellings(("d.M.yyyy",), ("-999",)))
+    typed = extracts.typed(spark, DEMAND_EXTRACT).select("sales_date", "sales_quantity", "price")
+    assert tuples(typed) == [(day("2024-01-01"), 1, None), (day("2024-01-02"), 4, 3.0)]
+    (tmp_path / "c.csv").write_text("Date,Price,Promotions\n")
+    with pytest.raises(ColumnError, match="lacks sales_quantity"):
+        extracts.typed(spark, DEMAND_EXTRACT)
+
+
 def test_an_export_reads_back_unchanged(spark, tmp_path):
     texts = ["", " a ", "None", '"', '""', ",", "\\", 'a\\"', "#x"]
     texts += ["a\nb", "a\r\nb", "a\r", "\t", "😀"]
@@ -131,6 +142,15 @@ def test_replacing_a_table_replaces_its_schema_and_rows(spark, warehouse):
     assert tuples(warehouse.read("things")) == [(0,), (1,)]
 
 
+def test_a_write_that_fails_leaves_the_old_table(spark, warehouse):
+    warehouse.replace("things", spark.range(2))
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        warehouse.replace("things", spark.range(9).selectExpr("1 / (id - 8) AS ratio"))
+    warehouse.replace("things", warehouse.read("things").selectExpr("id + 1 AS next"))
+    assert tuples(warehouse.read("things")) == [(1,), (2,)]
+    assert [entry.name for entry in Path(warehouse.root).iterdir()] == ["things.parquet"]
+
+
 def test_bad_files_and_lines_are_stored_with_their_reason(spark, warehouse):
     good = f'{REQUIRED}\n2024-01-01,1,2,No\n\n1,2,3,4,5\n2024-01-02,"2\n2024-01-03,"3"\n'
     files = uploads_of(spark, good, "", f"{REQUIRED}, PRICE\n1", "Price\n1")
