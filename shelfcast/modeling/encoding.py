@@ -11,9 +11,6 @@ from shelfcast.functions.formulas import derive, named, quoted
 from shelfcast.operators.running_totals import running_totals
 from shelfcast.schemas import LABEL_COLUMNS
 
-# A table can't usefully be wider than this; more labels mean that a column holds free text.
-MAX_INDICATORS = 4_000
-
 Vocabulary = Mapping[str, Sequence[str]]
 
 SIDE_COUNTS = {"train_rows": "count_if(side = 'train')", "test_rows": "count_if(side = 'test')"}
@@ -45,13 +42,9 @@ def label_counts(rows: DataFrame, columns: Sequence[str], **counts: str) -> Data
     )
 
 
-def label_vocabulary(
-    rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS, most: int = MAX_INDICATORS
-) -> Vocabulary:
-    """Each column's non-null labels in code point order. Fails beyond ``most`` labels in all."""
-    found = label_counts(rows, columns, uses="count(*)").dropna().take(most + 1)
-    if len(found) > most:
-        raise ValueError(f"{', '.join(columns)} hold over {most} labels: too many to encode")
+def label_vocabulary(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> Vocabulary:
+    """Each column's non-null labels in code point order: as many as there will be indicators."""
+    found = label_counts(rows, columns, uses="count(*)").dropna().collect()
     return {name: sorted(row.label for row in found if row.column_name == name) for name in columns}
 
 

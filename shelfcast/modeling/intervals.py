@@ -21,9 +21,6 @@ from shelfcast.modeling.demand_model import (
 from shelfcast.modeling.splitting import DateCounts, split_at
 from shelfcast.sources.scratch import materialize
 
-MAX_BANDS = 10
-MIN_ROWS_PER_BAND = 100
-
 
 def _band(edges: list[float]) -> str:
     """The number of edges at or below the row's prediction."""
@@ -48,18 +45,21 @@ class IntervalModel:
 
 
 def fit_intervals(
-    train: DataFrame, settings: TreeSettings = FULL_TREES, coverage: float = 0.8
+    train: DataFrame, settings: TreeSettings = FULL_TREES, coverage: float = 0.8, bands: int = 10
 ) -> IntervalModel:
-    """Learn ranges that hold a share ``coverage`` of quantities, missing equally on each side."""
+    """Learn ranges that hold a share ``coverage`` of quantities, missing equally on each side.
+
+    Fails if the history has no earlier days to learn from once its last fifth is held out.
+    """
     dates = DateCounts.of(labelled(train))
     split = split_at(labelled(train), dates.cutoff())
-    # A history of about one day leaves nothing to hold out, and is calibrated on itself.
-    model = train_demand_model(split.train if split.cutoff > min(dates.dated) else train, settings)
+    if split.cutoff == min(dates.dated):
+        raise ValueError(f"nothing can be held out: four fifths of the rows are of {split.cutoff}")
+    model = train_demand_model(split.train, settings)
     errors = materialize(
         model.predict(split.test).select("prediction", *named(error=f"{LABEL} - prediction")),
         "calibration",
     )
-    bands = max(1, min(MAX_BANDS, errors.count() // MIN_ROWS_PER_BAND))
     # Each band starts at a prediction that occurs, so none is empty.
     starts = errors.approxQuantile("prediction", [band / bands for band in range(bands)], 0.001)
     edges = sorted(set(starts))[1:]

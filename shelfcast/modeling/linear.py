@@ -1,13 +1,13 @@
 """An explainable demand model: one weight per numeric feature and per label."""
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfcast.functions.formulas import named
+from shelfcast.functions.formulas import derive
 from shelfcast.modeling.demand_model import LABEL, distinct_examples, feature_columns
-from shelfcast.modeling.encoding import indicators, label_vocabulary
+from shelfcast.modeling.encoding import Vocabulary, label_counts
 from shelfcast.schemas import BIGINT, DOUBLE, STRING, schema_of
 from shelfcast.session import run_together, small_table
 
@@ -18,30 +18,44 @@ _RIDGE = 1e-6
 _WEIGHTS = schema_of(feature=STRING, label=STRING, nonzero_rows=BIGINT, weight=DOUBLE)
 
 
+def _sparse_terms(examples: DataFrame, numbers: list[str], vocabulary: Vocabulary) -> DataFrame:
+    """Add ``features``: the numbers, then the indicators. Only terms that aren't 0 take room."""
+    # MLlib names each term by its label and refuses an empty name, so all labels get a prefix.
+    examples = derive(examples, **{name: f"concat('=', {name})" for name in vocabulary})
+    stages = []
+    for name, labels in vocabulary.items():
+        prefixed = [f"={label}" for label in labels]
+        stages += [
+            StringIndexerModel.from_labels(prefixed, name, f"_{name}_code", "keep"),
+            OneHotEncoder(inputCol=f"_{name}_code", outputCol=f"_{name}_terms"),
+        ]
+    terms = [*numbers, *(f"_{name}_terms" for name in vocabulary)]
+    stages.append(VectorAssembler(inputCols=terms, outputCol="features"))
+    return Pipeline(stages=stages).fit(examples).transform(examples)
+
+
 def linear_weights(train: DataFrame) -> DataFrame:
     """Least-squares weights in the features' own units, with the rows in which each term isn't 0.
 
-    True counts as 1, and false and null as 0. MLlib gathers the normal equations in one pass.
+    True counts as 1, and false and null as 0. Every label gets a weight, however many there are.
     """
     spark = train.sparkSession
-    examples = distinct_examples(train)
     features = feature_columns(train)
     texts = [name for name in features if train.schema[name].dataType == STRING]
     numbers = {name: f"coalesce(double({name}), 0d)" for name in features if name not in texts}
-    one_hot = indicators(label_vocabulary(examples, texts))
-    terms = [(name, None) for name in numbers] + [(each.source, each.label) for each in one_hot]
-
-    names = [f"term_{index}" for index in range(len(terms))]
-    encoded = examples.select(
-        LABEL, "weight", *named(**numbers), *(each.column() for each in one_hot)
-    ).toDF(LABEL, "weight", *names)
-    values = F.expr(f"array({', '.join(f'double({name})' for name in names)})")
-    vectors = encoded.select(LABEL, "weight", array_to_vector(values).alias("features"))
-    regression = LinearRegression(labelCol=LABEL, weightCol="weight", regParam=_RIDGE)
-    usage = [f"sum(if(double({name}) = 0, 0, weight))" for name in names]
-    fit, row_counts = run_together(
-        spark, lambda: regression.fit(vectors), encoded.selectExpr("sum(weight)", *usage).first
+    examples = derive(distinct_examples(train), **numbers)
+    usage = [f"sum(if({name} = 0, 0, weight))" for name in numbers]
+    labels, row_counts = run_together(
+        spark,
+        lambda: sorted(label_counts(examples, texts, uses="sum(weight)").dropna().collect()),
+        examples.selectExpr("sum(weight)", *usage).first,
     )
-
-    weights = zip([("intercept", None), *terms], row_counts, [fit.intercept, *fit.coefficients])
-    return small_table(spark, [(*term, rows, weight) for term, rows, weight in weights], _WEIGHTS)
+    vocabulary = {}
+    for name, label, _ in labels:
+        vocabulary.setdefault(name, []).append(label)
+
+    regression = LinearRegression(labelCol=LABEL, weightCol="weight", regParam=_RIDGE, maxIter=500)
+    fit = regression.fit(_sparse_terms(examples, list(numbers), vocabulary))
+    terms = [(name, None, rows) for name, rows in zip(["intercept", *numbers], row_counts)] + labels
+    weights = zip(terms, [fit.intercept, *fit.coefficients.toArray()], strict=True)
+    return small_table(spark, [(*term, weight) for term, weight in weights], _WEIGHTS)

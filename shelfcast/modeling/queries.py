@@ -98,7 +98,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_demand_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forecast for planned prices and promotions, made by a saved and reloaded model."""
     demand, pricing, plan = read_sources(spark, data_dir, "demand", "pricing", "demand_plan")
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.for_query(spark)
     location = warehouse.model_path("demand")
     train_demand_model(demand_features(demand, pricing), QUICK_TREES).save(location)
     forecast = scoring.forecast_plan(DemandModel.load(spark, location), plan, pricing)
@@ -108,7 +108,7 @@ def score_demand_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation errors of four tree settings; the winner is refitted, tested and saved."""
     tuning = selection.tune_demand_model(_stored_features(spark, data_dir), QUICK_TREES)
-    tuning.save(Warehouse.temporary(spark).model_path("demand_tuned"))
+    tuning.save(Warehouse.for_query(spark).model_path("demand_tuned"))
     return tuning.trials
 
 

@@ -10,14 +10,27 @@ import pytest
 
 from shelfcast.errors import ColumnError, MissingInputError
 from shelfcast.marts.features import demand_features
-from shelfcast.modeling import encoding, queries, selection, splitting
-from shelfcast.modeling.demand_model import MAX_BINS, DemandModel, TreeSettings, train_demand_model
+from shelfcast.modeling import encoding, intervals, linear, queries, selection, splitting
+from shelfcast.modeling.demand_model import DemandModel, TreeSettings, train_demand_model
 from shelfcast.modeling.duckdb_sql import FEATURES_BY_SIDE
 from shelfcast.modeling.pair_effects import product_store_effects
 from shelfcast.modeling.segments import pair_segments
+from shelfcast.plans.queries import encode_features_job
 from shelfcast.schemas import INVENTORY, LABEL_COLUMNS, PAIR
+from shelfcast.sources import files
 from shelfcast.sources.warehouse import read_source, read_sources
-from tests.support import as_pandas, day, demand_of, frame, record, run_duckdb, sale, tuples
+from tests.support import (
+    as_pandas,
+    day,
+    demand_of,
+    failing,
+    frame,
+    record,
+    run_duckdb,
+    sale,
+    tuples,
+    write_tables,
+)
 
 NUMBERS = [
     *("price", "promotions", "price_opt", "competitor_prices", "elasticity_index"),
@@ -69,8 +82,17 @@ def test_indicator_names_stay_distinct_and_a_vocabulary_can_be_reused(spark):
     endings = [name.removeprefix("demand_trend_") for name in encoded.columns]
     assert endings == ["A", "a_2", "a_2_2", "b.c"]
     assert tuples(encoded) == [(False,) * 4, (False, True, False, False)]
-    with pytest.raises(ValueError, match="too many"):
-        encoding.label_vocabulary(seen, ["demand_trend"], most=3)
+
+
+def test_five_thousand_labels_each_get_an_indicator_and_a_weight(spark, tmp_path):
+    rows = [sale(external_factors=f"note {n:04}", sales_quantity=n) for n in range(5000)]
+    encoded = encode_features_job(spark, write_tables(tmp_path, {"demand": rows}))
+    # The first indicator is that of the unknown season.
+    assert all(row.indicators.rindex("1") == row.sales_quantity + 1 for row in encoded.collect())
+    fitted = linear.linear_weights(demand_of(spark, *rows))
+    weights = {row.label: row.weight for row in fitted.collect()}
+    assert len(weights) == 5001
+    assert weights["note 4321"] - weights["note 0021"] == pytest.approx(4300, rel=1e-3)
 
 
 def test_a_model_scores_every_odd_row_and_the_same_after_reloading(spark, awkward_dir, tmp_path):
@@ -100,11 +122,34 @@ def test_copies_weigh_as_much_as_their_number(spark):
     assert stump.feature_importance(spark).first().split_share is None
 
 
-def test_more_labels_than_bins_do_not_stop_training(spark):
-    rows = [sale(external_factors=f"note {number}") for number in range(2 * MAX_BINS)]
-    rows += [sale(external_factors="zoo day", sales_quantity=50)] * 30
-    model = train_demand_model(demand_of(spark, *rows), TINY)
-    assert model.predict(demand_of(spark, rows[-1])).first().prediction == pytest.approx(50)
+def test_rare_labels_among_a_thousand_get_their_own_predictions(spark):
+    common = [sale(external_factors=f"note {n}", sales_quantity=10) for n in range(1000)] * 31
+    rare = [sale(external_factors=f"rare {units}", sales_quantity=units) for units in (1, 100)]
+    model = train_demand_model(demand_of(spark, *common, *rare * 30), TreeSettings(trees=2))
+    predictions = model.predict(demand_of(spark, *rare)).orderBy("sales_quantity").collect()
+    assert [row.prediction for row in predictions] == pytest.approx([1, 100])
+
+
+@pytest.mark.parametrize(("dear_rows", "expected"), [(20, {0, 39}), (19, {19})])
+def test_a_leaf_never_has_fewer_rows_than_asked_for(spark, dear_rows, expected):
+    cheap, dear = sale(sales_quantity=0), sale(sales_quantity=39, price=3.0)
+    rows = demand_of(spark, *[cheap] * 20, *[dear] * dear_rows)
+    model = train_demand_model(rows, TreeSettings(trees=1))
+    assert {round(row.prediction) for row in model.predict(rows).collect()} == expected
+
+
+def test_a_save_that_fails_leaves_the_earlier_model(spark, tmp_path):
+    tables = [demand_of(spark, sale(sales_quantity=units)) for units in (1, 2)]
+    earlier, later = (train_demand_model(rows, TINY) for rows in tables)
+    earlier.save(str(tmp_path))
+    with failing(files, "write_text"), pytest.raises(OSError):
+        later.save(str(tmp_path))
+    assert DemandModel.load(spark, str(tmp_path)).predict(tables[0]).first().prediction == 1
+
+
+def test_ranges_need_days_to_hold_out(spark):
+    with pytest.raises(ValueError, match="nothing can be held out"):
+        intervals.fit_intervals(demand_of(spark, *days_from_new_year(*[0] * 9, 1)), TINY)
 
 
 @pytest.mark.parametrize("count", [1, 2])
