@@ -1,7 +1,5 @@
 """The inventory table, kept current from the feed of stock readings."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from shelfcast.functions import periods
@@ -21,13 +19,6 @@ from shelfcast.sources.warehouse import Warehouse
 CURRENT_INVENTORY = schema_of(INVENTORY, counted_at=TIMESTAMP, message_id=BIGINT)
 
 
-def _with_newest(readings: DataFrame, stored: DataFrame) -> DataFrame:
-    pairs = readings.select(*PAIR)
-    earlier = matching(stored.where("message_id IS NOT NULL"), pairs)
-    newest = latest_per_key(readings.unionByName(earlier), PAIR, ["counted_at", "message_id"])
-    return matching(stored, pairs, "left_anti").unionByName(newest)
-
-
 class CurrentInventory:
     """Inventory in which every reported pair has one row: its newest reading.
 
@@ -37,7 +28,7 @@ class CurrentInventory:
 
     def __init__(self, warehouse: Warehouse, buckets: int = MIN_BUCKETS):
         self._table = PartitionedTable(
-            warehouse, "inventory_live", CURRENT_INVENTORY, pair_bucket(buckets)
+            warehouse, "inventory_live", CURRENT_INVENTORY, pair_bucket(buckets), PAIR
         )
         by_month = periods.sales_month(periods.utc_date("sent_at"))
         self._quarantine = MessageLog(warehouse, "inventory_quarantine", INVENTORY_FEED, by_month)
@@ -57,7 +48,21 @@ class CurrentInventory:
         )
 
     def _upsert(self, readings: DataFrame) -> None:
-        self._table.revise(self._table.parts_of(readings), partial(_with_newest, readings))
+        """Store the readings that beat all others of their pair, and nothing else."""
+        (oldest,) = readings.selectExpr("unix_micros(min(counted_at))").first()
+        if oldest is None:
+            return
+        # The bound lets Parquet skip the files of all earlier readings.
+        recent = self._table.all_versions().where(f"counted_at >= timestamp_micros({oldest})")
+        rivals = derive(matching(recent, readings.select(*PAIR)), is_stored="true")
+        contest = derive(readings, is_stored="false").unionByName(rivals)
+        winners = latest_per_key(contest, PAIR, ["counted_at", "message_id", "is_stored"])
+        self._table.upsert(winners.where("NOT is_stored"))
+
+    def compact(self) -> None:
+        """Fold all batches so far into one load."""
+        self._table.compact()
+        self._quarantine.compact()
 
     def read(self) -> DataFrame:
         """The stored table."""

@@ -24,7 +24,7 @@ def _deliver(feed: DataFrame, apply: Callable[[DataFrame], None]) -> None:
 def monthly_sales_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly mart of the history after new and late sales have been merged in."""
     demand, feed = read_sources(spark, data_dir, "demand", "demand_feed")
-    mart = MonthlySalesMart(Warehouse.temporary(spark))
+    mart = MonthlySalesMart(Warehouse.for_query(spark))
     mart.load_history(demand)
     _deliver(feed, mart.apply)
     return mart.read()
@@ -33,7 +33,7 @@ def monthly_sales_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored inventory after every reported pair has been given its newest reading."""
     inventory, feed = read_sources(spark, data_dir, "inventory", "inventory_feed")
-    table = CurrentInventory(Warehouse.temporary(spark), buckets_for(inventory))
+    table = CurrentInventory(Warehouse.for_query(spark), buckets_for(inventory))
     table.load_snapshot(inventory)
     _deliver(feed, table.apply)
     return table.read()
@@ -42,6 +42,6 @@ def inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored, versioned price history after all late and corrected messages."""
     feed = read_source(spark, data_dir, "pricing_feed")
-    history = PriceHistory(Warehouse.temporary(spark), buckets_for(feed))
+    history = PriceHistory(Warehouse.for_query(spark), buckets_for(feed))
     _deliver(feed, history.apply)
     return history.read()

@@ -15,6 +15,8 @@ from shelfcast.sources.warehouse import Warehouse
 
 _UNUSED = ("sent_at", "seasonality_factors", "external_factors", "customer_segments")
 _SALE_MESSAGE = without(DEMAND_FEED, *_UNUSED)
+_WEEK = [*PAIR, "sales_week"]
+_MONTH = [*PAIR, "sales_month"]
 
 
 class WeeklySalesMart:
@@ -24,15 +26,21 @@ class WeeklySalesMart:
         by_week = periods.sales_week("sales_date")
         self._messages = MessageLog(warehouse, "weekly_sales_messages", _SALE_MESSAGE, by_week)
         self._mart = PartitionedTable(
-            warehouse, "weekly_sales_live", periodic.WEEKLY_SALES, "sales_week"
+            warehouse, "weekly_sales_live", periodic.WEEKLY_SALES, "sales_week", _WEEK
         )
 
     def apply(self, batch: DataFrame) -> None:
-        """Take in a batch of sales messages and replace the weeks that it changes."""
+        """Take in a batch of sales messages and replace the rows that it changes."""
         self._messages.absorb(batch, self._update)
 
     def _update(self, arrival: Arrival) -> None:
-        self._mart.replace_parts(periodic.weekly_sales(arrival.messages))
+        touched = arrival.related(week=periods.sales_week_start("sales_date"))
+        self._mart.upsert(periodic.weekly_sales(touched))
+
+    def compact(self) -> None:
+        """Fold all batches so far into one load."""
+        self._mart.compact()
+        self._messages.compact()
 
     def read(self) -> DataFrame:
         """The stored mart."""
@@ -54,14 +62,18 @@ class MonthlySalesMart:
             "monthly_sales_history",
             periodic.MONTHLY_SUBTOTALS,
             periods.sales_month("month"),
+            [*PAIR, "month", "demand_trend"],
         )
         mart_schema = schema_of(periodic.MONTHLY_SALES, feed_rows=BIGINT)
-        self._mart = PartitionedTable(warehouse, "monthly_sales_live", mart_schema, "sales_month")
+        self._mart = PartitionedTable(
+            warehouse, "monthly_sales_live", mart_schema, "sales_month", _MONTH
+        )
 
     def load_history(self, demand: DataFrame) -> None:
         """Store the mart of the history, before the first batch. Later calls do nothing."""
         self._history.seed(periodic.monthly_subtotals(demand))
-        self._mart.seed(periodic.finish_monthly(self._history.read(), *named(feed_rows="0L")))
+        subtotals = self._history.all_versions()
+        self._mart.seed(periodic.finish_monthly(subtotals, *named(feed_rows="0L")))
 
     def apply(self, batch: DataFrame) -> None:
         """Take in a batch of sales messages: update the groups it touches and insert new ones."""
@@ -69,13 +81,17 @@ class MonthlySalesMart:
 
     def _update(self, arrival: Arrival) -> None:
         groups = arrival.news.select(*PAIR, *named(month=periods.month_start("sales_date")))
-        from_history = derive(self._history.read(arrival.parts), feed_rows="0L")
+        from_history = derive(self._history.all_versions(arrival.parts), feed_rows="0L")
         from_feed = derive(periodic.monthly_subtotals(arrival.messages), feed_rows="row_count")
         touched = matching(from_history.unionByName(from_feed), groups)
         feed_rows = named(feed_rows="sum(feed_rows)")
         updated = periodic.finish_monthly(periodic.merge_subtotals(touched, *feed_rows), *feed_rows)
-        keys = groups.select(*PAIR, *named(sales_month=periods.sales_month("month")))
-        self._mart.upsert(updated, keys, arrival.parts)
+        self._mart.upsert(updated)
+
+    def compact(self) -> None:
+        """Fold all batches so far into one load."""
+        self._mart.compact()
+        self._messages.compact()
 
     def read(self) -> DataFrame:
         """The stored mart."""

@@ -1,21 +1,22 @@
-"""Partitioned Parquet tables that a batch of messages changes only where it touches them.
+"""Partitioned Parquet tables to which a batch of messages adds only the rows that it changes.
 
-Every write is a dynamic partition overwrite: tasks write to a private staging folder, and the
-partitions are swapped in when the job commits. A failed or repeated task therefore leaves no
-trace. One writer at a time is assumed.
+Each write is a numbered *load*: a new folder in every partition that it touches. Tasks write to a
+private staging folder, and the folders are moved in when the job commits, so a failed or repeated
+task leaves no trace. Nothing is rewritten until ``compact`` is called. One writer at a time is
+assumed.
 """
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from shelfcast.functions.formulas import derive, text_literal
+from shelfcast.functions.formulas import derive, named, text_literal
+from shelfcast.operators.ranking import latest_per_key
 from shelfcast.operators.sizing import estimated_bytes
 from shelfcast.operators.skew import lookup_join
-from shelfcast.schemas import PAIR, STRING, schema_of
+from shelfcast.schemas import BIGINT, PAIR, STRING, schema_of
 from shelfcast.sources import files
 from shelfcast.sources.scratch import materialized
 from shelfcast.sources.warehouse import Warehouse
@@ -23,6 +24,13 @@ from shelfcast.sources.warehouse import Warehouse
 MIN_BUCKETS = 4
 _BYTES_PER_BUCKET = 1024**3
 
+# The load of a seed or a compaction. Later loads count from 1.
+_BASE = 0
+_LEVELS = {"part": STRING, "load": BIGINT}
+
+# A batch with no more products than this names them to the Parquet scan of its log.
+_PRODUCTS_IN_FILTER = 200
+
 
 def pair_bucket(buckets: int) -> str:
     """A partitioning that keeps each pair's rows together, for tables without a useful date."""
@@ -47,89 +55,118 @@ def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFr
 class _PartitionedFolder:
     """A table with one folder per value of the formula ``partition_by``; null is a value too."""
 
-    _LEVELS: tuple[str, ...] = ("part",)
-
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType, partition_by: str):
-        self._spark = warehouse.spark
-        self._path = warehouse.table_path(name)
+        self._warehouse, self._spark, self._name = warehouse, warehouse.spark, name
+        self._path, self._draft = warehouse.table_path(name), warehouse.path("drafts", name)
         self._schema = schema
         self._part = f"coalesce(string({partition_by}), 'none')"
+        self._publish_draft()
         if not files.exists(self._spark, self._path):
-            self._leave_note("partitioning", partition_by)
+            for topic, text in {"partitioning": partition_by, "seeded": "", "load": "0"}.items():
+                warehouse.leave_note(name, topic, text)
+            files.make_folder(self._spark, self._path)
         # Rows would be looked for in the wrong folders if the partitioning ever changed.
-        recorded = self._note("partitioning") or "nothing"
+        recorded = warehouse.note(name, "partitioning") or "nothing"
         if recorded != partition_by:
             raise ValueError(f"table {name} is partitioned by {recorded}, not by {partition_by}")
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The whole table, or only the given partitions."""
-        rows = self._scan(self._path)
-        if parts is not None:
-            rows = rows.where(f"part IN ({', '.join(map(text_literal, parts)) or 'NULL'})")
-        return rows.drop(*self._LEVELS)
+        return self._loads(parts).drop(*_LEVELS)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
         return rows.selectExpr(f"collect_set({self._part})").first()[0]
 
-    def _note(self, topic: str) -> str:
-        location = files.join_path(self._path, f"_{topic}")
-        return files.read_text(self._spark, location) if files.exists(self._spark, location) else ""
+    def compact(self) -> None:
+        """Rewrite the table as one load, without replaced rows, and sorted so that scans can skip.
 
-    def _leave_note(self, topic: str, text: str) -> None:
-        files.write_text(self._spark, files.join_path(self._path, f"_{topic}"), text)
+        An application that dies while the table is overwritten would take its rows with it. So
+        they are saved as a draft first, from which whoever opens the table next completes the work.
+        """
+        order = [name for name in (*PAIR, "message_id") if name in self._schema.names]
+        rows = self._placed(self.read(), _BASE).sortWithinPartitions(*_LEVELS, *order)
+        self._write(rows, self._draft, "static")
+        self._warehouse.leave_note(self._name, "draft", "unpublished")
+        self._publish_draft()
+
+    def _publish_draft(self) -> None:
+        if self._warehouse.note(self._name, "draft"):
+            self._swap_in(self._scan(self._draft), "static")
+            self._warehouse.leave_note(self._name, "draft", "")
 
     def _scan(self, folder: str) -> DataFrame:
-        levels = dict.fromkeys(self._LEVELS, STRING)
-        return self._spark.read.schema(schema_of(self._schema, **levels)).parquet(folder)
+        return self._spark.read.schema(schema_of(self._schema, **_LEVELS)).parquet(folder)
+
+    def _loads(self, parts: Sequence[str] | None = None) -> DataFrame:
+        self._publish_draft()
+        rows = self._scan(self._path)
+        if parts is None:
+            return rows
+        return rows.where(f"part IN ({', '.join(map(text_literal, parts)) or 'NULL'})")
+
+    def _placed(self, rows: DataFrame, load: int) -> DataFrame:
+        """The rows with their folders: one task per small partition, several for a hot one."""
+        placed = derive(rows.select(*self._schema.names), part=self._part, load=f"{load}L")
+        return placed.hint("rebalance", "part")
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        """The rows with their ``part``: one task per small partition, several for a hot one."""
-        return derive(rows.select(*self._schema.names), part=self._part).hint("rebalance", "part")
+    def _write(self, placed: DataFrame, folder: str, overwrite: str) -> None:
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+        writer.partitionBy(*_LEVELS).parquet(folder)
 
-    def _swap_in(self, placed: DataFrame) -> None:
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self._LEVELS).parquet(self._path)
+    def _swap_in(self, placed: DataFrame, overwrite: str = "dynamic") -> None:
+        self._write(placed, self._path, overwrite)
+
+    def _add_load(self, rows: DataFrame) -> None:
+        noted = self._warehouse.note(self._name, "load")
+        load = int(noted or self._loads().selectExpr("max(load)").first()[0] or _BASE) + 1
+        self._warehouse.leave_note(self._name, "load", str(load))
+        self._swap_in(self._placed(rows, load))
 
 
 class PartitionedTable(_PartitionedFolder):
-    """A table whose rows are replaced, partition by partition or key by key."""
+    """A table in which a key's rows are those of the last load that has any.
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, partition_by: str):
+    A key lies in one partition, and null equals null in it. Unless ``one_row`` is false, a load
+    after the seed has no more than one row per key.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: StructType,
+        partition_by: str,
+        keys: Sequence[str],
+        one_row: bool = True,
+    ):
         super().__init__(warehouse, name, schema, partition_by)
-        self._draft = warehouse.path("drafts", name)
+        self._keys, self._one_row = keys, one_row
 
     def seed(self, rows: DataFrame) -> None:
         """Store the rows that the table starts from. Once that has succeeded, this does nothing."""
-        if not self._note("seeded"):
-            self.replace_parts(rows)
-            self._leave_note("seeded", "yes")
+        if not self._warehouse.note(self._name, "seeded"):
+            self._swap_in(self._placed(rows, _BASE))
+            self._warehouse.leave_note(self._name, "seeded", "yes")
 
-    def replace_parts(self, rows: DataFrame) -> None:
-        """Replace each partition that ``rows`` has rows for. They must not come from this table."""
-        self._swap_in(self._placed(rows))
+    def upsert(self, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all stored rows with the same keys."""
+        self._add_load(rows)
 
-    def revise(self, parts: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the given partitions by what ``change`` makes of their rows.
+    def all_versions(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows, replaced ones included. Unlike ``read``, this is a plain scan."""
+        return super().read(parts)
 
-        An application that dies during the swap can take a partition with it, and then the rows
-        could not be computed again. So they are saved as a draft first, from which the next
-        revision completes the swap.
-        """
-        self._publish_draft()
-        writer = self._placed(change(self.read(parts))).write.mode("overwrite").partitionBy("part")
-        writer.option("partitionOverwriteMode", "static").parquet(self._draft)
-        self._leave_note("draft", "unpublished")
-        self._publish_draft()
-
-    def upsert(self, rows: DataFrame, keys: DataFrame, parts: Sequence[str]) -> None:
-        """Put ``rows`` in place of all stored rows that match ``keys``, which lie in ``parts``."""
-        self.revise(parts, lambda stored: matching(stored, keys, "left_anti").unionByName(rows))
-
-    def _publish_draft(self) -> None:
-        if self._note("draft"):
-            self._swap_in(self._scan(self._draft))
-            self._leave_note("draft", "")
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The current rows. While the changes since the last compaction are few, only they move."""
+        loads = self._loads(parts)
+        base, changes = loads.where(f"load = {_BASE}"), loads.where(f"load > {_BASE}")
+        if self._one_row:
+            newest = latest_per_key(changes, self._keys, ["load"])
+        else:
+            newest = matching(changes, changes.groupBy(*self._keys).agg(*named(load="max(load)")))
+        unchanged = matching(base, changes.select(*self._keys), "left_anti")
+        return unchanged.unionByName(newest).drop(*_LEVELS)
 
 
 class Arrival(NamedTuple):
@@ -139,17 +176,25 @@ class Arrival(NamedTuple):
     parts: list[str]
     messages: DataFrame
 
+    def related(self, **further_keys: str) -> DataFrame:
+        """The messages, old and new, that share their pair and further keys with a new one."""
+        products = self.news.select("product_id").distinct().take(_PRODUCTS_IN_FILTER + 1)
+        messages = self.messages
+        if len(products) <= _PRODUCTS_IN_FILTER:
+            listed = ", ".join(f"{product}L" for (product,) in products if product is not None)
+            messages = messages.where(f"product_id IN ({listed or 'NULL'}) OR product_id IS NULL")
+        touched = self.news.select(*PAIR, *named(**further_keys))
+        return matching(messages.select("*", *named(**further_keys)), touched)
+
 
 class MessageLog(_PartitionedFolder):
-    """A table that holds one row per ``message_id``, however late or often it is delivered.
+    """A table that holds one row per message, however late or often it is delivered.
 
     A redelivery is an exact copy, so it belongs to the same partition as the original. Checking
     a batch therefore reads only the ids of the partitions it touches, and no executor has to keep
-    every id ever seen in a state store.
+    every id ever seen in a state store. A column ``feed`` tells the ids of several feeds apart.
     """
 
-    _LEVELS = ("part", "load")
-
     def unseen(self, batch: DataFrame) -> DataFrame:
         """One row for each message of ``batch`` that the log does not hold yet."""
         extent = [f"collect_set({self._part})", "min(message_id)", "max(message_id)"]
@@ -158,11 +203,12 @@ class MessageLog(_PartitionedFolder):
             return batch
         # The range lets Parquet skip the files of older messages.
         stored = self.read(parts).where(f"message_id BETWEEN {lowest} AND {highest}")
-        return batch.distinct().join(stored, "message_id", "left_anti")
+        identity = [name for name in ("feed", "message_id") if name in stored.columns]
+        return batch.distinct().join(stored, identity, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
-        """Add the rows made from unseen messages, in a new folder within each partition."""
-        self._swap_in(derive(self._placed(rows), load=text_literal(uuid4().hex)))
+        """Add the rows made from unseen messages."""
+        self._add_load(rows)
 
     def absorb(self, batch: DataFrame, update: Callable[[Arrival], None]) -> None:
         """Let ``update`` bring a derived table up to date with the batch, and then log it.

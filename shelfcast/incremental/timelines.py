@@ -1,4 +1,4 @@
-"""Per-pair timelines that late and corrected messages can rewrite: prices and reorder alerts.
+"""Per-pair timelines that late and corrected messages can rewrite: prices, alerts and positions.
 
 A late message can split a spell or join two, which the spells alone don't hold enough to decide.
 So all messages are logged, and a pair that a batch mentions has its timeline derived again.
@@ -10,17 +10,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.functions.formulas import derive, known, named
+from shelfcast.functions.formulas import derive, known, named, union_all
+from shelfcast.functions.periods import utc_date
 from shelfcast.incremental.tables import (
     MIN_BUCKETS,
     Arrival,
     MessageLog,
     PartitionedTable,
-    matching,
     pair_bucket,
 )
+from shelfcast.operators.ranking import latest_per_key
 from shelfcast.operators.spells import collapse_into_spells
-from shelfcast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, PAIR, PAIR_IDS, TIMESTAMP, schema_of
+from shelfcast.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    INT,
+    PAIR,
+    PAIR_IDS,
+    STRING,
+    TIMESTAMP,
+    schema_of,
+)
 from shelfcast.sources.warehouse import Warehouse
 
 _TERMS = {"price": DOUBLE, "competitor_prices": DOUBLE, "elasticity_index": DOUBLE}
@@ -52,6 +64,31 @@ def stock_spells(messages: DataFrame) -> DataFrame:
     return spells.select(*PAIR, *period, "is_low", *measures)
 
 
+def stock_movements(readings: DataFrame, sales: DataFrame) -> DataFrame:
+    """The usable messages of the stock and the sales feed, batches or streams, as one ``feed``.
+
+    A sale that is dated after the UTC day on which it was sent can't be right, and is left out.
+    """
+    counted = readings.where(known("stock_levels"))
+    sold = sales.where(f"{known('sales_quantity')} AND sales_date <= {utc_date('sent_at')}")
+    both = union_all([derive(counted, feed="'stock'"), derive(sold, feed="'sales'")])
+    return both.select(*StockPositions.message_schema.names)
+
+
+def stock_estimates(movements: DataFrame) -> DataFrame:
+    """Per pair with a reading: its newest one, less what was sold on later UTC days."""
+    readings = movements.where("feed = 'stock'").drop("sales_date", "sales_quantity")
+    newest = latest_per_key(readings, PAIR, ["counted_at", "message_id"])
+    days = movements.where("feed = 'sales'").groupBy(*PAIR, "sales_date")
+    daily = days.agg(*named(sales="count(*)", units="sum(sales_quantity)"))
+    since = f"FILTER (WHERE sales_date > {utc_date('counted_at')})"
+    totals = named(
+        sales_since=f"zeroifnull(sum(sales) {since})", units_since=f"zeroifnull(sum(units) {since})"
+    )
+    pairs = newest.join(daily, PAIR, "left").groupBy(*PAIR, "counted_at", "stock_levels")
+    return derive(pairs.agg(*totals), estimated_stock="stock_levels - units_since")
+
+
 class _Timeline(ABC):
     """A log of messages and the table derived from it, both bucketed by pair."""
 
@@ -63,19 +100,25 @@ class _Timeline(ABC):
     def __init__(self, warehouse: Warehouse, buckets: int = MIN_BUCKETS):
         bucket = pair_bucket(buckets)
         self._messages = MessageLog(warehouse, f"{self.name}_messages", self.message_schema, bucket)
-        self._table = PartitionedTable(warehouse, self.name, self.schema, bucket)
+        self._table = PartitionedTable(
+            warehouse, self.name, self.schema, bucket, PAIR, one_row=False
+        )
 
     @abstractmethod
     def _derive(self, messages: DataFrame) -> DataFrame:
-        """At least one row for each pair that has messages."""
+        """The rows of the messages' pairs. A pair that has had a row must keep at least one."""
 
     def apply(self, batch: DataFrame) -> None:
         """Take in a batch. Messages that lack a needed value are ignored."""
         self._messages.absorb(batch.where(known(*self.needed)), self._update)
 
     def _update(self, arrival: Arrival) -> None:
-        pairs = arrival.news.select(*PAIR)
-        self._table.upsert(self._derive(matching(arrival.messages, pairs)), pairs, arrival.parts)
+        self._table.upsert(self._derive(arrival.related()))
+
+    def compact(self) -> None:
+        """Fold all batches so far into one load."""
+        self._table.compact()
+        self._messages.compact()
 
 
 class PriceHistory(_Timeline):
@@ -122,3 +165,31 @@ class ReorderAlerts(_Timeline):
         """The stored alerts. ``closed_at`` is null while the stock is still low."""
         alerts = self._table.read().where("is_low").drop("is_low")
         return alerts.withColumnRenamed("readings", "low_readings")
+
+
+class StockPositions(_Timeline):
+    """Each pair's estimated stock between counts, kept current from ``stock_movements``."""
+
+    name = "stock_positions"
+    message_schema = schema_of(
+        PAIR_IDS,
+        feed=STRING,
+        message_id=BIGINT,
+        counted_at=TIMESTAMP,
+        stock_levels=BIGINT,
+        sales_date=DATE,
+        sales_quantity=BIGINT,
+    )
+    needed = PAIR
+    schema = schema_of(
+        PAIR_IDS,
+        counted_at=TIMESTAMP,
+        **dict.fromkeys(("stock_levels", "sales_since", "units_since", "estimated_stock"), BIGINT),
+    )
+
+    def _derive(self, messages: DataFrame) -> DataFrame:
+        return stock_estimates(messages)
+
+    def read(self) -> DataFrame:
+        """The stored estimates. They may be negative."""
+        return self._table.read()

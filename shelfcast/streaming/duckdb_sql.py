@@ -39,3 +39,17 @@ until_recovery AS (
 SELECT product_id, store_id, min(counted_at) AS opened_at, closed_at,
     count(*) AS low_readings, min(stock_levels) AS min_stock
 FROM until_recovery WHERE low GROUP BY ALL"""
+
+STOCK_POSITIONS = f"""
+WITH newest AS (
+    FROM inventory_feed WHERE {HAS_PAIR} AND stock_levels NOTNULL
+    QUALIFY row_number() OVER (
+        PARTITION BY product_id, store_id ORDER BY counted_at DESC, message_id DESC) = 1)
+SELECT newest.product_id, newest.store_id, counted_at, stock_levels,
+    count(sales_quantity) AS sales_since, ifnull(sum(sales_quantity), 0)::BIGINT AS units_since,
+    stock_levels - units_since AS estimated_stock
+FROM newest LEFT JOIN {_MESSAGES} AS sales
+    ON sales.product_id = newest.product_id AND sales.store_id = newest.store_id
+    AND sales_date > make_timestamp(epoch_us(counted_at))::DATE
+    AND sales_date <= make_timestamp(epoch_us(sales.sent_at))::DATE
+GROUP BY 1, 2, 3, 4"""

@@ -51,6 +51,10 @@ class EnrichedMessages:
             return self._pair_pricing
         return self._pair_pricing.join(batch.select(*PAIR).distinct(), PAIR, "left_semi")
 
+    def compact(self) -> None:
+        """Fold all batches so far into one load."""
+        self._table.compact()
+
     def read(self) -> DataFrame:
         """The stored rows."""
         return self._table.read()

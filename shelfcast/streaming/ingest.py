@@ -1,16 +1,28 @@
 """Routing arriving demand rows, exactly once, to the typed table or to a quarantine."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
+from shelfcast.errors import ColumnError
 from shelfcast.functions import periods
 from shelfcast.functions.formulas import derive, named, union_all
+from shelfcast.operators.sizing import spread_files
 from shelfcast.quality.violations import IS_INCOMPLETE
-from shelfcast.schemas import BIGINT, DEMAND, as_text, schema_of
+from shelfcast.schemas import BIGINT, DEMAND, STRING, as_text, schema_of
+from shelfcast.session import small_table
 from shelfcast.sources import files
-from shelfcast.sources.extracts import typed_formulas
+from shelfcast.sources.csv_files import files_by_header, read_under_header
+from shelfcast.sources.extracts import DEMAND_EXTRACT, typed_formulas
 from shelfcast.sources.warehouse import Warehouse
 
-_SCHEMAS = {"accepted": DEMAND, "quarantined": schema_of(DEMAND, raw=as_text(DEMAND))}
+_SCHEMAS = {
+    "accepted": DEMAND,
+    "quarantined": schema_of(DEMAND, raw=as_text(DEMAND)),
+    "refused_files": schema_of(path=STRING, problem=STRING),
+}
+
+log = logging.getLogger(__name__)
 
 
 class DemandRouter:
@@ -20,12 +32,32 @@ class DemandRouter:
     them by, so each batch owns one folder in each table, which a repeated batch overwrites.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        self._spark = warehouse.spark
+    def __init__(self, warehouse: Warehouse, line_breaks: bool = True):
+        self._spark, self._line_breaks = warehouse.spark, line_breaks
         self._paths = {name: warehouse.table_path(f"demand_{name}") for name in _SCHEMAS}
         for path in self._paths.values():
             files.make_folder(self._spark, path)
 
+    def load_files(self, arrived: DataFrame, batch_id: int) -> None:
+        """Route the rows of one batch of ``path``s, binding each file's columns by its header.
+
+        A file whose header can't be bound is listed in ``refused_files``, and the others go on.
+        """
+        paths = [row.path for row in arrived.collect()]
+        bound, refused = [], []
+        for header, group in files_by_header(self._spark, paths).items() if paths else ():
+            try:
+                cells = read_under_header(self._spark, header, group, self._line_breaks)
+                bound.append(DEMAND_EXTRACT.bind(cells).select(*DEMAND.names))
+            except ColumnError as problem:
+                log.warning("refused %d files, such as %s: %s", len(group), group[0], problem)
+                refused += [(path, str(problem)) for path in group]
+        if refused:
+            listed = small_table(self._spark, refused, _SCHEMAS["refused_files"])
+            self._write("refused_files", listed, batch_id)
+        if bound:
+            self.apply(spread_files(union_all(bound)), batch_id)
+
     def apply(self, cells: DataFrame, batch_id: int) -> None:
         """Type one batch of text rows and append it to the two tables."""
         typed = cells.select(*named(**typed_formulas(DEMAND), raw="struct(*)"))
@@ -42,13 +74,15 @@ class DemandRouter:
         rows.write.mode("overwrite").parquet(folder)
 
     def read(self, destination: str) -> DataFrame:
-        """The stored ``accepted`` or ``quarantined`` rows, each with its ``batch_id``."""
+        """The ``accepted`` or ``quarantined`` rows or ``refused_files``, with a ``batch_id``."""
         schema = schema_of(_SCHEMAS[destination], batch_id=BIGINT)
         return self._spark.read.schema(schema).parquet(self._paths[destination])
 
     def totals(self) -> DataFrame:
         """Rows, units and promoted rows per destination and month, to reconcile with the source."""
-        stored = union_all(derive(self.read(name), destination=f"'{name}'") for name in _SCHEMAS)
+        stored = union_all(
+            derive(self.read(name), destination=f"'{name}'") for name in ("accepted", "quarantined")
+        )
         month = named(sales_month=periods.sales_month("sales_date"))
         totals = named(
             row_count="count(*)", units="sum(sales_quantity)", promo_rows="count_if(promotions)"

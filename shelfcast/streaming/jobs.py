@@ -12,11 +12,14 @@ from pyspark.sql.types import StructType
 from shelfcast.incremental.inventory import CurrentInventory
 from shelfcast.incremental.sales_marts import MonthlySalesMart, WeeklySalesMart
 from shelfcast.incremental.tables import MIN_BUCKETS
-from shelfcast.incremental.timelines import PriceHistory, ReorderAlerts
+from shelfcast.incremental.timelines import (
+    PriceHistory,
+    ReorderAlerts,
+    StockPositions,
+    stock_movements,
+)
 from shelfcast.modeling.demand_model import DemandModel
-from shelfcast.schemas import DEMAND, DEMAND_FEED, INVENTORY_FEED, PRICING_FEED, STRING, schema_of
-from shelfcast.sources.csv_files import READ_OPTIONS
-from shelfcast.sources.extracts import DEMAND_EXTRACT
+from shelfcast.schemas import DEMAND_FEED, INVENTORY_FEED, PRICING_FEED
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.enrichment import MESSAGE_PREDICTIONS, EnrichedMessages
 from shelfcast.streaming.ingest import DemandRouter
@@ -33,28 +36,42 @@ class IdempotentTable(Protocol):
     def read(self) -> DataFrame:
         """The table as stored."""
 
+    def compact(self) -> None:
+        """Fold all batches so far into one load."""
+
 
 def _checkpoint(warehouse: Warehouse, name: str) -> str:
     return warehouse.path("checkpoints", name)
 
 
+def _owner_file(warehouse: Warehouse, name: str) -> str:
+    return warehouse.path("notes", name, "stream")
+
+
+def _keep_current(table: IdempotentTable, messages: DataFrame, checkpoint: str) -> StreamJob:
+    return StreamJob(
+        messages, lambda batch, _: table.apply(batch), table.read, checkpoint, table.compact
+    )
+
+
 def feed_into(
     table: IdempotentTable, name: str, landing: Landing, schema: StructType, warehouse: Warehouse
 ) -> StreamJob:
     """Keep any incrementally maintained table current from a folder of feed messages."""
     messages = landing.messages(warehouse.spark, schema)
-    return StreamJob(
-        messages, lambda batch, _: table.apply(batch), table.read, _checkpoint(warehouse, name)
-    )
+    return _keep_current(table, messages, _checkpoint(warehouse, name))
 
 
-def ingest_demand(landing: Landing, warehouse: Warehouse) -> StreamJob:
-    """Type demand CSV files as they land. A file with another header stops the job unread."""
-    header = schema_of(**dict.fromkeys(DEMAND_EXTRACT.header_names, STRING))
-    reader = landing.reader(warehouse.spark, header).options(**READ_OPTIONS)
-    cells = reader.csv(landing.folder).toDF(*DEMAND.names)
-    router = DemandRouter(warehouse)
-    return StreamJob(cells, router.apply, router.totals, _checkpoint(warehouse, "ingest_demand"))
+def ingest_demand(landing: Landing, warehouse: Warehouse, line_breaks: bool = True) -> StreamJob:
+    """Type demand CSV files as they land. ``line_breaks`` is that of ``read_cells``."""
+    router, name = DemandRouter(warehouse, line_breaks), "ingest_demand"
+    return StreamJob(
+        landing.paths(warehouse.spark),
+        router.load_files,
+        router.totals,
+        _checkpoint(warehouse, name),
+        owner_file=_owner_file(warehouse, name),
+    )
 
 
 def demand_features(landing: Landing, warehouse: Warehouse, pricing: DataFrame) -> StreamJob:
@@ -87,9 +104,15 @@ def monthly_sales(landing: Landing, warehouse: Warehouse, demand: DataFrame) ->
 
 def quality_monitor(landing: Landing, warehouse: Warehouse) -> StreamJob:
     """Keep counts of repeated, late, incomplete and negative sales messages per store and day."""
-    monitor = FeedMonitor(warehouse)
-    messages = landing.messages(warehouse.spark, DEMAND_FEED)
-    return StreamJob(messages, monitor.apply, monitor.read, _checkpoint(warehouse, "feed_quality"))
+    monitor, name = FeedMonitor(warehouse), "feed_quality"
+    return StreamJob(
+        landing.messages(warehouse.spark, DEMAND_FEED),
+        monitor.apply,
+        monitor.read,
+        _checkpoint(warehouse, name),
+        monitor.compact,
+        _owner_file(warehouse, name),
+    )
 
 
 def reorder_alerts(landing: Landing, warehouse: Warehouse, buckets: int = MIN_BUCKETS) -> StreamJob:
@@ -111,3 +134,15 @@ def price_history(landing: Landing, warehouse: Warehouse, buckets: int = MIN_BUC
     """Keep the versioned history of every pair's pricing."""
     history = PriceHistory(warehouse, buckets)
     return feed_into(history, "price_history", landing, PRICING_FEED, warehouse)
+
+
+def stock_position(
+    landing: Landing, warehouse: Warehouse, sales_landing: Landing, buckets: int = MIN_BUCKETS
+) -> StreamJob:
+    """Keep each pair's estimated stock, from the readings in ``landing`` and the sales since."""
+    spark = warehouse.spark
+    movements = stock_movements(
+        landing.messages(spark, INVENTORY_FEED), sales_landing.messages(spark, DEMAND_FEED)
+    )
+    checkpoint = _checkpoint(warehouse, "stock_position")
+    return _keep_current(StockPositions(warehouse, buckets), movements, checkpoint)

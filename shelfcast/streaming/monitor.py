@@ -60,17 +60,25 @@ class FeedMonitor:
     def __init__(self, warehouse: Warehouse):
         by_week = periods.monday("sent_date")
         self._messages = MessageLog(warehouse, "feed_quality_messages", _SEEN, by_week)
-        self._findings = PartitionedTable(warehouse, "feed_quality", _FINDINGS, by_week)
+        self._findings = PartitionedTable(
+            warehouse, "feed_quality", _FINDINGS, by_week, _GROUP.names
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add one batch to the findings. Batch ids must not fall."""
         dated = derive(batch, sent_date=periods.utc_date("sent_at"))
         news = self._messages.unseen(dated)
         additions = _batch_findings(dated, news, batch_id)
-        weeks = self._findings.parts_of(dated)
-        self._findings.revise(weeks, lambda stored: _add_once(stored, additions, batch_id))
+        stored = self._findings.read(self._findings.parts_of(dated))
+        touched = matching(stored, dated.select(*_GROUP.names))
+        self._findings.upsert(_add_once(touched, additions, batch_id))
         self._messages.append(news)
 
+    def compact(self) -> None:
+        """Fold all batches so far into one load."""
+        self._findings.compact()
+        self._messages.compact()
+
     def read(self) -> DataFrame:
         """The stored findings."""
         return self._findings.read().drop("batch_id")

@@ -4,6 +4,8 @@ The archive lands in several deliveries. After each one the job is started from
 catches up and stops, just as a scheduled run would.
 """
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.incremental.tables import buckets_for
@@ -19,7 +21,7 @@ DELIVERIES = 3
 
 
 def _workspace(spark: SparkSession) -> tuple[Landing, Warehouse]:
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.for_query(spark)
     return Landing(warehouse.path("landing")), warehouse
 
 
@@ -77,3 +79,17 @@ def stream_score_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     train_demand_model(demand_features(demand, pricing), QUICK_TREES).save(location)
     job = jobs.score_demand(landing, warehouse, pricing, DemandModel.load(spark, location))
     return _backfill(job, feed, landing)
+
+
+def stream_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's newest streamed stock reading, less the streamed sales of later days."""
+    readings, sales = read_sources(spark, data_dir, "inventory_feed", "demand_feed")
+    landing, warehouse = _workspace(spark)
+    sales_landing = Landing(warehouse.path("sales_landing"))
+    job = jobs.stock_position(landing, warehouse, sales_landing, buckets_for(readings))
+    for both in zip_longest(deliveries(readings, DELIVERIES), deliveries(sales, DELIVERIES)):
+        for delivery, target in zip(both, (landing, sales_landing)):
+            if delivery is not None:
+                delivery.write.mode("append").parquet(target.folder)
+        job.catch_up()
+    return job.result()

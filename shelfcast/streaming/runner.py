@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from shelfcast.errors import CheckpointError
 from shelfcast.sources import files
 
+# Spark skips files that are this much older than the newest, as moved or restored ones can be.
+_NO_FILE_IS_TOO_OLD = "3650000d"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -20,7 +24,14 @@ class Landing:
     def reader(self, spark: SparkSession, schema: StructType) -> DataStreamReader:
         """A stream reader with the declared schema; the folder is created if need be."""
         files.make_folder(spark, self.folder)
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": _NO_FILE_IS_TOO_OLD}
+        return spark.readStream.schema(schema).options(**options)
+
+    def paths(self, spark: SparkSession) -> DataFrame:
+        """The stream of the arriving files' paths. No file is opened."""
+        listing = "path string, modificationTime timestamp, length long, content binary"
+        reader = self.reader(spark, StructType.fromDDL(listing)).format("binaryFile")
+        return reader.load(self.folder).select("path")
 
     def messages(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The stream of feed messages that arrive as Parquet files."""
@@ -33,17 +44,44 @@ class StreamJob:
 
     The checkpoint records which files are done. After a stop, Spark hands the unfinished batch to
     ``handle`` again, and every handler is written so that this does no harm.
+
+    A new checkpoint counts batches from 0 again. A handler that relies on those numbers names an
+    ``owner_file``, which ties its tables to the checkpoint that wrote them.
     """
 
     source: DataFrame
     handle: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
     checkpoint: str
+    compact: Callable[[], None] = lambda: None
+    owner_file: str | None = None
+
+    def _text_of(self, location: str) -> str:
+        spark = self.source.sparkSession
+        return files.read_text(spark, location) if files.exists(spark, location) else ""
+
+    def _claim_tables(self) -> None:
+        if self.owner_file is None:
+            return
+        owner = self._text_of(self.owner_file)
+        stream = self._text_of(files.join_path(self.checkpoint, "metadata"))
+        if owner and owner != stream:
+            raise CheckpointError(
+                "the tables were written under another checkpoint than the one at "
+                f"{self.checkpoint}; restore that one, or start in a new warehouse"
+            )
+        if stream and not owner:
+            files.write_text(self.source.sparkSession, self.owner_file, stream)
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._claim_tables()
+        self.handle(batch, batch_id)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"1 minute"``; without one, stop when done."""
+        self._claim_tables()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.source.writeStream.foreachBatch(self.handle).trigger(**trigger)
+        writer = self.source.writeStream.foreachBatch(self._run_batch).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self) -> None:

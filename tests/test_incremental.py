@@ -4,11 +4,12 @@ import random
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.incremental import duckdb_sql
 from shelfcast.incremental.inventory import CurrentInventory
-from shelfcast.incremental.sales_marts import MonthlySalesMart
+from shelfcast.incremental.sales_marts import MonthlySalesMart, WeeklySalesMart
 from shelfcast.incremental.tables import MessageLog, PartitionedTable
 from shelfcast.incremental.timelines import PriceHistory, ReorderAlerts
 from shelfcast.schemas import DEMAND_FEED, INVENTORY, INVENTORY_FEED, PRICING_FEED
@@ -94,6 +95,8 @@ def test_partitions_lost_in_an_interrupted_swap_are_restored(spark, warehouse):
     batch = frame(spark, INVENTORY_FEED, [reading])
     with failing(PartitionedTable, "_swap_in"), pytest.raises(OSError):
         table.apply(batch)
+    with failing(PartitionedTable, "_swap_in"), pytest.raises(OSError):
+        table.compact()
     shutil.rmtree(Path(warehouse.table_path("inventory_live"), "part=0"))
 
     restarted = CurrentInventory(warehouse, buckets=1)
@@ -101,6 +104,40 @@ def test_partitions_lost_in_an_interrupted_swap_are_restored(spark, warehouse):
     assert tuples(restarted.read().select("product_id", "stock_levels")) == [(1, 3), (2, 7)]
 
 
+@pytest.mark.parametrize(
+    ("build", "schema"),
+    [
+        (CurrentInventory, INVENTORY_FEED),
+        (PriceHistory, PRICING_FEED),
+        (ReorderAlerts, INVENTORY_FEED),
+        (WeeklySalesMart, DEMAND_FEED),
+    ],
+    ids=["inventory", "prices", "alerts", "weekly_sales"],
+)
+def test_a_batch_writes_only_its_own_rows_until_compaction(spark, warehouse, build, schema):
+    def batch(count: int, on: int):
+        moment = instant(f"2025-02-0{on}")
+        values = {"counted_at": moment, "effective_at": moment, "reorder_point": 1}
+        values |= {"stock_levels": on, "price": float(on)}
+        rows = (sale(message_id=on * 10_000 + n, product_id=n, **values) for n in range(count))
+        return frame(spark, schema, rows)
+
+    table = build(warehouse)
+    table.apply(batch(2000, on=1))
+    before = files_of(warehouse)
+    table.apply(batch(20, on=2))
+    after = files_of(warehouse)
+    assert before < after
+    assert sum(pq.read_metadata(file).num_rows for file in after - before) <= 3 * 20
+
+    rows = tuples(table.read())
+    table.compact()
+    compacted = files_of(warehouse)
+    assert all("load=0" in file.parts for file in compacted)
+    table.apply(batch(20, on=2).unionByName(batch(30, on=1)))
+    assert files_of(warehouse) == compacted and tuples(build(warehouse).read()) == rows
+
+
 def test_a_late_price_splits_a_version_and_its_correction_joins_it_again(spark, warehouse):
     history = PriceHistory(warehouse)
 

@@ -1,21 +1,38 @@
 """Streams must count every row once through crashes, restarts and redeliveries."""
 
+import os
 import random
+import time
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfcast.errors import CheckpointError
 from shelfcast.incremental.tables import MessageLog
 from shelfcast.marts.features import demand_features
 from shelfcast.modeling.demand_model import TreeSettings, train_demand_model
+from shelfcast.schemas import DEMAND_FEED, INVENTORY_FEED
 from shelfcast.sources.extracts import DEMAND_EXTRACT
 from shelfcast.sources.replay import land_extract
 from shelfcast.sources.warehouse import read_source, read_sources
 from shelfcast.streaming import duckdb_sql, jobs, queries
 from shelfcast.streaming.ingest import DemandRouter
 from shelfcast.streaming.runner import Landing, StreamJob
-from tests.support import as_pandas, assert_matches_statement, assert_same_rows, failing, frame
+from tests.support import (
+    as_pandas,
+    assert_matches_statement,
+    assert_same_rows,
+    day,
+    failing,
+    frame,
+    instant,
+    record,
+    sale,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -83,6 +100,64 @@ def test_csv_rows_are_routed_once_and_keep_their_text(spark, awkward_dir, wareho
     assert quarantined.where("sales_date IS NULL AND raw.sales_date = '2024-02-30'").count() > 0
 
 
+def make_a_month_old(*files: Path) -> None:
+    for file in files:
+        os.utime(file, (time.time() - 31 * 86_400,) * 2)
+
+
+def test_a_restored_file_is_read_however_old_it_is(spark, warehouse, landing):
+    job, folder = jobs.weekly_sales(landing, warehouse), Path(landing.folder)
+    for number in (1, 2):
+        frame(spark, DEMAND_FEED, [sale(message_id=number)]).write.parquet(str(folder), "append")
+        if number == 2:
+            make_a_month_old(*folder.iterdir())
+        job.catch_up()
+    assert job.result().first().total_units == 2
+
+
+def test_each_csv_file_is_bound_by_its_own_header_or_set_aside(warehouse, landing):
+    # Made-up files, one of them without a quantity column.
+    job, folder = jobs.ingest_demand(Landing(landing.folder), warehouse), Path(landing.folder)
+    (folder / "a b%20.csv").write_text(f"{DEMAND_EXTRACT.header}\n1,2024-03-05,10,1,2.0,No,,,,\n")
+    job.catch_up()
+    reordered = "price,Date,STORE ID,Product ID,Promotions,Sales Quantity\n2,2024-03-06,10,1,Yes,20"
+    (folder / "re ordered.csv").write_text(reordered)
+    (folder / "odd.csv").write_text("Date,Price,Promotions\n2024-03-05,1,No\n")
+    make_a_month_old(folder / "re ordered.csv")
+    job.catch_up()
+    assert tuples(job.result()) == [("accepted", "2024-03", 2, 21, 1)]
+    (refused,) = DemandRouter(warehouse).read("refused_files").collect()
+    assert refused.path.endswith("odd.csv") and "lacks sales_quantity" in refused.problem
+
+
+def test_tables_that_count_batches_refuse_another_checkpoint(spark, warehouse, landing, tmp_path):
+    message = sale(message_id=1, sent_at=instant("2025-02-01"))
+    frame(spark, DEMAND_FEED, [message]).write.parquet(landing.folder)
+    job = jobs.quality_monitor(landing, warehouse)
+    job.catch_up()
+    with pytest.raises(CheckpointError, match="another checkpoint"):
+        replace(job, checkpoint=str(tmp_path / "new")).catch_up()
+
+
+def test_a_stock_position_counts_early_sales_and_ignores_older_readings(spark, warehouse, tmp_path):
+    readings, sales = (Landing(str(tmp_path / name)) for name in ("readings", "sales"))
+
+    def send(target: Landing, *messages: dict) -> list[tuple]:
+        schema = DEMAND_FEED if target is sales else INVENTORY_FEED
+        sent = [{**message, "sent_at": instant("2025-02-09")} for message in messages]
+        frame(spark, schema, sent).write.parquet(target.folder, "append")
+        job = jobs.stock_position(readings, warehouse, sales)
+        job.catch_up()
+        return tuples(job.result().select("stock_levels", "sales_since", "estimated_stock"))
+
+    days = {1: "2025-02-02", 2: "2025-02-03", 3: "2025-02-10"}
+    sold = [sale(message_id=n, sales_date=day(on), sales_quantity=7) for n, on in days.items()]
+    counted = record(message_id=1, counted_at=instant("2025-02-02 23:00"), stock_levels=5)
+    older = record(message_id=2, counted_at=instant("2025-02-01"), stock_levels=99)
+    assert send(sales, *sold) == []
+    assert send(readings, counted) == send(readings, older) == send(sales, *sold) == [(5, 1, -2)]
+
+
 def test_a_stream_without_files_has_an_empty_result(warehouse, landing):
     job = jobs.weekly_sales(landing, warehouse)
     job.catch_up()
