@@ -95,3 +95,66 @@ walk AS (
 SELECT product_id, store_id, DATE '2025-01-27' + d AS order_date, level AS position_before,
     buy AS order_units, order_date + ceil(lead_days)::INT AS arrival_date
 FROM walk JOIN terms USING (product_id, store_id) WHERE buy > 0"""
+
+_TERMS = f"""(
+    SELECT product_id, store_id, sold, elapsed, expires, floor(stock)::BIGINT AS stock,
+        floor(threshold)::BIGINT AS threshold, floor(capacity)::BIGINT AS capacity,
+        ceil(lead_days)::BIGINT AS lead_days
+    FROM {_STOCKED})"""
+
+_COMPLETE_TERMS = f"(FROM {_TERMS} WHERE stock + threshold + capacity + lead_days NOTNULL)"
+
+STOCK_TRANSFERS = f"""
+WITH stores AS (
+    SELECT product_id, store_id, if(expires < DATE '2025-01-27', 0, greatest(stock, 0)) AS held,
+        (greatest(lead_days, 0) * sold + elapsed - 1) // elapsed AS wanted,
+        least(wanted, greatest(capacity, 0)) - held AS need,
+        held - greatest(wanted, threshold, 0) AS spare
+    FROM {_COMPLETE_TERMS}),
+takers AS (
+    SELECT *, sum(need) OVER (PARTITION BY product_id ORDER BY need DESC, store_id) AS through
+    FROM stores WHERE need > 0),
+givers AS (
+    SELECT *, sum(spare) OVER (PARTITION BY product_id ORDER BY spare DESC, store_id) AS through
+    FROM stores WHERE spare > 0)
+SELECT product_id, givers.store_id AS from_store_id, takers.store_id AS to_store_id,
+    (least(givers.through, takers.through)
+        - greatest(givers.through - givers.spare, takers.through - takers.need))::BIGINT
+        AS transfer_units
+FROM givers JOIN takers USING (product_id) WHERE transfer_units > 0"""
+
+RESTOCK_INPUTS = f"""
+WITH pairs AS (
+    SELECT product_id, store_id FROM inventory UNION SELECT product_id, store_id FROM demand_plan),
+figures AS (
+    SELECT *, ifnull(storage, (SELECT avg(storage_cost) FROM pricing)) / days AS daily_storage_cost
+    FROM (FROM pairs WHERE {HAS_PAIR})
+    LEFT JOIN {_TERMS} USING (product_id, store_id)
+    LEFT JOIN {_RATES} USING (product_id, store_id)
+    LEFT JOIN product_shelf_life USING (product_id)
+    LEFT JOIN (
+        SELECT product_id, store_id, avg(storage_cost) AS storage FROM pricing GROUP BY ALL
+    ) USING (product_id, store_id)
+    LEFT JOIN (
+        SELECT product_id, store_id, avg(order_cost) AS order_cost, avg(unit_cost) AS unit_cost,
+            avg(unit_margin) AS unit_margin,
+            avg(storage_period_days) FILTER (storage_period_days > 0) AS days
+        FROM supply_terms GROUP BY ALL
+    ) USING (product_id, store_id)
+    LEFT JOIN (
+        SELECT DISTINCT product_id, store_id, 'plan' AS planned FROM demand_plan
+        WHERE sales_date BETWEEN DATE '2025-01-27' AND DATE '2025-02-23'
+    ) USING (product_id, store_id))
+SELECT product_id, store_id, if(stock < 0, 0, stock) AS stock,
+    if(capacity < 0, 0, capacity) AS capacity, if(lead_days < 0, 0, lead_days) AS lead_days,
+    expires AS expiry_date, if(shelf_life_days < 0, 0, shelf_life_days) AS shelf_life_days,
+    if(order_cost < 0, 0, order_cost) AS order_cost, if(unit_cost < 0, 0, unit_cost) AS unit_cost,
+    if(unit_margin < 0, 0, unit_margin) AS unit_margin,
+    if(daily_storage_cost < 0, 0, daily_storage_cost) AS daily_storage_cost,
+    greatest(net / span, 0) AS daily_units, ifnull(planned, 'history') AS forecast_source,
+    CASE
+        WHEN stock + capacity + lead_days ISNULL THEN 'no_stock_data'
+        WHEN order_cost + unit_cost + unit_margin + daily_storage_cost ISNULL THEN 'no_cost_data'
+        ELSE 'ready'
+    END AS status
+FROM figures"""

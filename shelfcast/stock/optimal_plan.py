@@ -4,19 +4,16 @@ Spark joins forecast, stock and costs into one short row per pair. Pairs don't i
 task then solves its own rows exactly, many at a time.
 """
 
-from dataclasses import dataclass
-
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shelfcast.functions.formulas import derive, named
+from shelfcast.functions.formulas import derive, named, union_all
 from shelfcast.functions.periods import History, date_literal
-from shelfcast.operators.skew import lookup_join
 from shelfcast.schemas import BIGINT, DOUBLE, PAIR, schema_of
+from shelfcast.sources.scratch import materialize
 from shelfcast.stock import lot_sizing
-from shelfcast.stock.positions import mean_rounded_down, mean_rounded_up, stock_positions
 
 # The solver travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(lot_sizing)
@@ -29,94 +26,52 @@ _SOLUTION = schema_of(
     supply_cost=DOUBLE,
 )
 
+_DESCRIPTION = (*PAIR, "status", "forecast_source", "lead_days")
 
-@dataclass(frozen=True)
-class RestockPolicy:
-    """The planning horizon, and the costs that the source tables don't record.
-
-    A lost sale costs its margin, and an expired unit the rest of its price. Pricing's
-    ``storage_cost`` is read as the cost of keeping one unit for ``storage_period_days``; where it
-    is unknown, ``default_storage_share`` of the price stands in.
-    """
-
-    days: int = 28
-    order_cost: float = 20.0
-    margin_share: float = 0.35
-    storage_period_days: int = 30
-    default_storage_share: float = 0.05
 
+def _daily_forecasts(forecast: DataFrame, horizon: History) -> DataFrame:
+    """Per pair with forecast rows in the horizon: an array of the units of each day."""
+    day = named(day=f"datediff(sales_date, {date_literal(horizon.first_day)})")
+    days = forecast.where(horizon.covers("sales_date")).groupBy(*PAIR, *day)
+    by_day = named(by_day="map_from_entries(collect_list(struct(day, units)))")
+    pairs = days.agg(*named(units="sum(greatest(prediction, 0d))")).groupBy(*PAIR).agg(*by_day)
+    every_day = f"transform(sequence(0, {horizon.days - 1}), day -> zeroifnull(by_day[day]))"
+    return pairs.select(*PAIR, *named(daily_forecast=every_day))
 
-DEFAULT_POLICY = RestockPolicy()
-
-
-def _daily_forecasts(forecast: DataFrame, history: History, days: int) -> DataFrame:
-    """Per pair: an array of the forecast units of each day, and the mean planned price."""
-    dated = derive(forecast, day=f"datediff(sales_date, {date_literal(history.next_day)})")
-    totals = ", ".join(f"sum(if(day = {day}, greatest(prediction, 0d), 0d))" for day in range(days))
-    summary = named(
-        daily_forecast=f"array({totals})", planned_price="avg(price) FILTER (WHERE price > 0)"
-    )
-    return dated.where(f"day BETWEEN 0 AND {days - 1}").groupBy(*PAIR).agg(*summary)
 
+def plan_restocking(inputs: DataFrame, forecast: DataFrame, horizon: History) -> DataFrame:
+    """Per row of ``restock_inputs``: the least-cost ``deliveries`` per day, and what they cost.
 
-def _supply_terms(inventory: DataFrame, history: History, days: int) -> DataFrame:
-    """Per pair with a stock level, capacity and lead time: those, and how long goods keep.
+    ``forecast`` has the pair, ``sales_date`` and a ``prediction`` of units. A pair without rows in
+    it is expected to sell at its past rate. A pair that isn't ``ready`` keeps its status and its
+    forecast, and has null for a plan.
 
-    No table records the shelf life of a fresh delivery. The longest life left in any store's
-    stock of the product is a cautious stand-in.
+    An order costs its fixed sum, a lost sale its margin, and an expired unit what was paid for it.
+    Nothing arrives before the lead time has passed, stock never grows beyond capacity, and no
+    delivery outlives its shelf life, so only present stock can go to waste. Demand that isn't met
+    on its day is lost.
     """
-    life_left = f"datediff(expiry_date, {date_literal(history.last_day)})"
-    positions = stock_positions(
-        inventory,
-        stock=mean_rounded_down("stock_levels"),
-        capacity=mean_rounded_down("warehouse_capacity"),
-        lead_days=mean_rounded_up("supplier_lead_time_days"),
-        sellable_days=f"coalesce(min({life_left}), {days + 1})",
-    ).dropna()
-    unexpired = inventory.where(f"{life_left} > 0")
-    shelf_lives = unexpired.groupBy("product_id").agg(*named(shelf_life=f"max({life_left})"))
-    return derive(
-        lookup_join(positions, shelf_lives, ["product_id"]),
-        stock="greatest(stock, 0)",
-        lead_days="greatest(lead_days, 0)",
-        shelf_life=f"coalesce(shelf_life, {days})",
-    )
-
-
-def plan_restocking(
-    forecast: DataFrame,
-    inventory: DataFrame,
-    pricing: DataFrame,
-    history: History,
-    policy: RestockPolicy = DEFAULT_POLICY,
-) -> DataFrame:
-    """Per stocked pair: the least-cost ``deliveries`` per day, and what that plan costs.
-
-    ``forecast`` has the pair, ``sales_date``, ``price`` and a ``prediction`` of units. Nothing
-    arrives before the lead time has passed, stock never grows beyond capacity, and no delivery
-    outlives its shelf life, so only present stock can go to waste. Demand that isn't met on its
-    day is lost. A pair without any known price has nothing to gain and gets no orders.
-    """
-    list_terms = pricing.groupBy(*PAIR).agg(
+    days, last_counted = horizon.days, f"{date_literal(horizon.first_day)} - 1"
+    pairs = inputs.join(_daily_forecasts(forecast, horizon), PAIR, "left").select(
+        *_DESCRIPTION,
         *named(
-            list_price="avg(price) FILTER (WHERE price > 0)",
-            list_storage="avg(storage_cost) FILTER (WHERE storage_cost >= 0)",
-        )
+            daily_forecast=f"coalesce(daily_forecast, array_repeat(daily_units, {days}))",
+            stock="stock",
+            capacity="capacity",
+            sellable_days=f"coalesce(datediff(expiry_date, {last_counted}), {days + 1})",
+            shelf_life=f"least(shelf_life_days, {days}) + 1",
+            order_cost="order_cost",
+            unit_holding="daily_storage_cost",
+            unit_shortage="unit_margin",
+            unit_waste="unit_cost",
+        ),
     )
-    price = "coalesce(list_price, planned_price, 0d)"
-    storage = f"coalesce(list_storage, {policy.default_storage_share}d * {price})"
-    pairs = derive(
-        _supply_terms(inventory, history, policy.days)
-        .join(_daily_forecasts(forecast, history, policy.days), PAIR, "left")
-        .join(list_terms, PAIR, "left"),
-        daily_forecast=f"coalesce(daily_forecast, array_repeat(0d, {policy.days}))",
-        order_cost=f"{policy.order_cost}d",
-        unit_holding=f"{storage} / {policy.storage_period_days}",
-        unit_shortage=f"{policy.margin_share}d * {price}",
-        unit_waste=f"(1 - {policy.margin_share}d) * {price}",
-    ).drop("list_price", "list_storage", "planned_price")
+    pairs = materialize(pairs, "restock-pairs")
     solved_schema = schema_of(pairs.drop("daily_forecast").schema, _SOLUTION)
-    return _itemize(pairs.mapInPandas(lot_sizing.plan_pairs, solved_schema), policy.days)
+    solved = pairs.where("status = 'ready'").mapInPandas(lot_sizing.plan_pairs, solved_schema)
+    expected = named(forecast_units="bigint(rint(reduce(daily_forecast, 0d, (a, b) -> a + b)))")
+    unplanned = pairs.where("status != 'ready'").select(*_DESCRIPTION, *expected)
+    return union_all([_itemize(solved, days), unplanned])
 
 
 def _itemize(solved: DataFrame, days: int) -> DataFrame:
@@ -129,8 +84,7 @@ def _itemize(solved: DataFrame, days: int) -> DataFrame:
     )
     present_stock_cost = "stock_unit_days * unit_holding + wasted_units * unit_waste"
     return units.select(
-        *PAIR,
-        "lead_days",
+        *_DESCRIPTION,
         "deliveries",
         "forecast_units",
         "order_count",
@@ -151,5 +105,5 @@ def planned_orders(plans: DataFrame, history: History) -> DataFrame:
     return (
         plans.select("*", F.expr("posexplode(deliveries) AS (day, order_units)"))
         .where("order_units > 0")
-        .select(*PAIR, *dates, "order_units", "plan_cost", "cost_without_orders")
+        .select(*PAIR, *dates, "order_units", "plan_cost", "cost_without_orders", "forecast_source")
     )

@@ -4,13 +4,17 @@ A pair with several inventory records is given their mean. Means and rates are k
 numerator and a denominator, so that comparing or rounding them never hinges on a binary digit.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from shelfcast.forecasting.series import usable_sales
 from shelfcast.functions.formulas import known, named
-from shelfcast.functions.periods import History
+from shelfcast.functions.periods import History, date_literal
 from shelfcast.schemas import PAIR
 
+log = logging.getLogger(__name__)
+
 
 def exact_sum(column: str) -> str:
     """Aggregate: the sum of a count column as a decimal, wide enough to be multiplied."""
@@ -36,6 +40,27 @@ def stock_positions(inventory: DataFrame, **aggregates: str) -> DataFrame:
     return inventory.where(known(*PAIR)).groupBy(*PAIR).agg(*named(**aggregates))
 
 
+def reorder_terms(inventory: DataFrame, **aggregates: str) -> DataFrame:
+    """Whole ``stock``, ``reorder_point``, ``capacity`` and ``lead_days`` of pairs that have all."""
+    terms = {
+        "stock": mean_rounded_down("stock_levels"),
+        "reorder_point": mean_rounded_down("reorder_point"),
+        "capacity": mean_rounded_down("warehouse_capacity"),
+        "lead_days": mean_rounded_up("supplier_lead_time_days"),
+    }
+    return stock_positions(inventory, **terms, **aggregates).where(known(*terms))
+
+
+def report_sales_outside(demand: DataFrame, history: History) -> None:
+    """Log how many sales the rates leave out, which shows when the history's end is out of date."""
+    outside = demand.where(f"NOT {history.covers('sales_date')}")
+    later = f"count_if(sales_date > {date_literal(history.last_day)})"
+    rows, newer = outside.selectExpr("count(*)", later).first()
+    if rows:
+        span = history.first_day, history.last_day
+        log.warning("rates omit %d sales outside %s to %s, %d of them later", rows, *span, newer)
+
+
 def with_sales_rate(positions: DataFrame, demand: DataFrame, history: History) -> DataFrame:
     """Add ``rate_units`` and ``rate_days``, whose quotient is the pair's daily rate of sale.
 

@@ -7,7 +7,26 @@ from shelfcast.modeling.demand_model import QUICK_TREES, train_demand_model
 from shelfcast.modeling.scoring import forecast_plan
 from shelfcast.settings import sales_history
 from shelfcast.sources.warehouse import Warehouse, read_sources
-from shelfcast.stock import markdowns, optimal_plan, risk, schedule, stockouts
+from shelfcast.stock import (
+    markdowns,
+    optimal_plan,
+    policy_replay,
+    risk,
+    schedule,
+    stockouts,
+    transfers,
+)
+from shelfcast.stock import restock_inputs as planning
+from shelfcast.stock.positions import report_sales_outside
+
+_PLANNING_TABLES = (
+    "demand",
+    "inventory",
+    "pricing",
+    "demand_plan",
+    "supply_terms",
+    "product_shelf_life",
+)
 
 
 def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +50,14 @@ def expiry_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def markdown_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discount that earns most from each pair's stock that would otherwise expire unsold."""
     demand, inventory, pricing = read_sources(spark, data_dir, "demand", "inventory", "pricing")
+    report_sales_outside(demand, sales_history(spark))
     return markdowns.markdown_plan(demand, inventory, pricing, sales_history(spark))
 
 
 def stockout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each pair's shelf stood empty, and the units and revenue that this probably lost."""
     demand, feed, pricing = read_sources(spark, data_dir, "demand", "inventory_feed", "pricing")
+    report_sales_outside(demand, sales_history(spark))
     return stockouts.stockout_losses(demand, feed, pricing, sales_history(spark))
 
 
@@ -44,16 +65,34 @@ def restock_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored schedule of eight weeks of orders that refill to capacity at the reorder point."""
     demand, inventory = read_sources(spark, data_dir, "demand", "inventory")
     orders = schedule.restock_schedule(demand, inventory, sales_history(spark))
-    return Warehouse.temporary(spark).replace("restock_schedule", orders)
+    return Warehouse.for_query(spark).replace("restock_schedule", orders)
+
+
+def reorder_policy_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's past lost sales, orders and stock under its current and its suggested point."""
+    demand, inventory = read_sources(spark, data_dir, "demand", "inventory")
+    return policy_replay.replay_reorder_policies(demand, inventory, sales_history(spark))
+
+
+def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers of spare stock to the stores that would run out before a delivery could arrive."""
+    demand, inventory = read_sources(spark, data_dir, "demand", "inventory")
+    return transfers.stock_transfers(demand, inventory, sales_history(spark))
+
+
+def restock_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock, supply and cost figures of every stocked or planned pair, and if they suffice."""
+    tables, history = read_sources(spark, data_dir, *_PLANNING_TABLES), sales_history(spark)
+    return planning.restock_inputs(*tables, history, planning.horizon_of(history))
 
 
 def _least_cost_plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    demand, inventory, pricing, plan = read_sources(
-        spark, data_dir, "demand", "inventory", "pricing", "demand_plan"
-    )
+    tables, history = read_sources(spark, data_dir, *_PLANNING_TABLES), sales_history(spark)
+    demand, _, pricing, plan, *_ = tables
+    horizon = planning.planned_horizon(plan, history)
     model = train_demand_model(demand_features(demand, pricing), QUICK_TREES)
-    forecast = forecast_plan(model, plan, pricing)
-    return optimal_plan.plan_restocking(forecast, inventory, pricing, sales_history(spark))
+    inputs = planning.restock_inputs(*tables, history, horizon)
+    return optimal_plan.plan_restocking(inputs, forecast_plan(model, plan, pricing), horizon)
 
 
 def optimal_restock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,5 +101,5 @@ def optimal_restock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restock_plan_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pair: the sales still lost, the stock wasted and the cost under the least-cost plan."""
+    """Per stocked or planned pair: its status, and losses and cost under the least-cost plan."""
     return _least_cost_plans(spark, data_dir).drop("deliveries")

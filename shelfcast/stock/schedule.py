@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.formulas import derive, named
 from shelfcast.functions.periods import History, date_literal
 from shelfcast.schemas import PAIR
-from shelfcast.stock.positions import (
-    mean_rounded_down,
-    mean_rounded_up,
-    stock_positions,
-    units_sold_in,
-    with_sales_rate,
-)
+from shelfcast.stock.positions import reorder_terms, units_sold_in, with_sales_rate
 
 
 def restock_schedule(
@@ -24,13 +18,7 @@ def restock_schedule(
     is at or below the reorder point, and below capacity, the difference to capacity is ordered.
     Pairs that lack a stock level, reorder point, capacity or lead time are skipped.
     """
-    positions = stock_positions(
-        inventory,
-        stock=mean_rounded_down("stock_levels"),
-        reorder_point=mean_rounded_down("reorder_point"),
-        capacity=mean_rounded_down("warehouse_capacity"),
-        lead_days=mean_rounded_up("supplier_lead_time_days"),
-    ).dropna()
+    positions = reorder_terms(inventory)
     pairs = derive(
         with_sales_rate(positions, demand, history), order_at="least(reorder_point, capacity - 1)"
     )

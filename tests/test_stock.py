@@ -1,6 +1,8 @@
 """Stock decisions on hand-worked cases, and the restock plan against an exhaustive search."""
 
+import math
 import random
+import statistics
 from datetime import timedelta
 from functools import cache
 from typing import NamedTuple
@@ -8,14 +10,41 @@ from typing import NamedTuple
 import pytest
 
 from shelfcast.functions.periods import History
-from shelfcast.schemas import DATE, DOUBLE, INVENTORY, PAIR_IDS, PRICING, schema_of
-from shelfcast.sources.warehouse import read_source
+from shelfcast.schemas import (
+    DATE,
+    DOUBLE,
+    INVENTORY,
+    PAIR,
+    PAIR_IDS,
+    PRICING,
+    SHELF_LIFE,
+    SUPPLY_TERMS,
+    schema_of,
+)
+from shelfcast.sources.warehouse import read_source, read_sources
 from shelfcast.stock import markdowns, optimal_plan, queries, risk, schedule
-from tests.support import as_pandas, day, demand_of, frame, record, sale, tuples
+from shelfcast.stock.policy_replay import replay_reorder_policies
+from shelfcast.stock.positions import report_sales_outside
+from shelfcast.stock.restock_inputs import horizon_of, planned_horizon, restock_inputs
+from shelfcast.stock.transfers import stock_transfers
+from tests.support import as_pandas, assert_same_rows, day, demand_of, frame, record, sale, tuples
 
 HISTORY = History(day("2025-01-01"), day("2025-01-26"))
-POLICY = optimal_plan.RestockPolicy(days=7, order_cost=4, margin_share=0.5, storage_period_days=1)
-FORECAST = schema_of(PAIR_IDS, sales_date=DATE, price=DOUBLE, prediction=DOUBLE)
+HORIZON = horizon_of(HISTORY, days=7)
+ORDER_COST = 4.0
+FORECAST = schema_of(PAIR_IDS, sales_date=DATE, prediction=DOUBLE)
+
+
+def supply(price: float, **pair) -> dict:
+    money = {"order_cost": ORDER_COST, "unit_cost": price / 2, "unit_margin": price / 2}
+    return record(**pair, **money, storage_period_days=1)
+
+
+def least_cost_plans(spark, sales, stock, prices, forecast, terms, lives) -> list:
+    schemas = INVENTORY, PRICING, FORECAST, SUPPLY_TERMS, SHELF_LIFE
+    tables = [frame(spark, *each) for each in zip(schemas, (stock, prices, forecast, terms, lives))]
+    inputs = restock_inputs(demand_of(spark, *sales), *tables, HISTORY, HORIZON)
+    return optimal_plan.plan_restocking(inputs, tables[2], HORIZON).orderBy(*PAIR).collect()
 
 
 def test_cover_that_exactly_equals_the_lead_time_does_not_run_out_first(spark):
@@ -81,7 +110,7 @@ class Shelf(NamedTuple):
         left = on_hand[self.demand[today] :]
         fresh = tuple(last_day for last_day in left if last_day > today)
         lost_or_wasted = max(self.demand[today] - len(on_hand), 0) + len(left) - len(fresh)
-        ordering = POLICY.order_cost * (arriving > 0)
+        ordering = ORDER_COST * (arriving > 0)
         return ordering + self.storage * len(left) + self.price / 2 * lost_or_wasted, fresh
 
     def room(self, today: int, units: tuple[int, ...]) -> int:
@@ -92,7 +121,7 @@ class Shelf(NamedTuple):
 
         @cache
         def from_day(today: int, units: tuple[int, ...]) -> float:
-            if today == POLICY.days:
+            if today == HORIZON.days:
                 return 0.0
             allowed = range(self.room(today, units) + 1)
             assert deliveries is None or deliveries[today] in allowed
@@ -107,11 +136,11 @@ class Shelf(NamedTuple):
 
 def test_no_allowed_plan_is_cheaper_than_the_chosen_one(spark):
     pick = random.Random(4)
-    shelves, forecast, stock, prices = [], [], [], []
+    shelves, forecast, stock, prices, terms, lives = [], [], [], [], [], []
     for product in range(250):
         shelf_life = pick.randint(1, 9)
         shelf = Shelf(
-            demand=tuple(pick.choice([0, 0, 1, 2, 3, 6]) for _ in range(POLICY.days)),
+            demand=tuple(pick.choice([0, 0, 1, 2, 3, 6]) for _ in range(HORIZON.days)),
             stock=pick.randint(-2, 9),
             life_left=pick.randint(-1, shelf_life),
             shelf_life=shelf_life,
@@ -136,18 +165,94 @@ def test_no_allowed_plan_is_cheaper_than_the_chosen_one(spark):
                 "supplier_lead_time_days": shelf.lead_days,
                 "expiry_date": HISTORY.last_day + timedelta(days=shelf.life_left),
             },
-            {"product_id": product, "expiry_date": HISTORY.last_day + timedelta(days=shelf_life)},
         ]
+        terms.append(supply(shelf.price, **pair))
+        lives.append({"product_id": product, "shelf_life_days": shelf_life - 1})
         prices.append({**pair, "price": shelf.price, "storage_cost": shelf.storage})
 
-    tables = map(frame, [spark] * 3, [FORECAST, INVENTORY, PRICING], [forecast, stock, prices])
-    plans = optimal_plan.plan_restocking(*tables, HISTORY, POLICY).collect()
+    plans = least_cost_plans(spark, [], stock, prices, forecast, terms, lives)
     assert len(plans) == len(shelves) and sum(plan.order_count > 1 for plan in plans) > 20
     for plan in plans:
         shelf = shelves[plan.product_id]
         assert plan.plan_cost == pytest.approx(shelf.cost(plan.deliveries)), shelf
         assert plan.plan_cost == pytest.approx(shelf.cost()), shelf
-        assert plan.cost_without_orders == pytest.approx(shelf.cost([0] * POLICY.days)), shelf
+        assert plan.cost_without_orders == pytest.approx(shelf.cost([0] * HORIZON.days)), shelf
+
+
+def test_a_steady_seller_without_plan_rows_is_restocked_and_no_pair_is_dropped(spark):
+    sales = [sale(sales_date=day("2025-01-25"), sales_quantity=6, product_id=n) for n in (1, 2)]
+    shelf = {"stock_levels": 0, "warehouse_capacity": 50, "supplier_lead_time_days": 2}
+    stock = [record(**shelf), record(product_id=2, **shelf)]
+    forecast = [record(product_id=3, sales_date=HISTORY.next_day, prediction=4.0)]
+    prices = [record(storage_cost=0.01)]
+    plans = least_cost_plans(spark, sales, stock, prices, forecast, [supply(10.0)], [])
+    assert [(it.status, it.forecast_source, it.forecast_units, it.deliveries) for it in plans] == [
+        ("ready", "history", 21, [0, 0, 15, 0, 0, 0, 0]),
+        ("no_cost_data", "history", 21, None),
+        ("no_stock_data", "plan", 4, None),
+    ]
+
+
+def test_the_horizon_follows_the_plan_but_not_its_placeholders(spark):
+    dates = ["1970-01-01", "2025-02-10", "2025-03-05", "2099-12-31"]
+    plan = frame(spark, FORECAST, [{}, *({"sales_date": day(each)} for each in dates)])
+    assert planned_horizon(plan, HISTORY) == History(day("2025-01-27"), day("2025-03-05"))
+    assert planned_horizon(plan.limit(0), HISTORY).days == 28
+
+
+def test_sales_after_the_history_are_warned_of(spark, caplog):
+    report_sales_outside(demand_of(spark, sale(), sale(sales_date=day("2025-02-01"))), HISTORY)
+    assert "omit 2 sales outside 2025-01-01 to 2025-01-26, 1 of them later" in caplog.text
+
+
+def test_the_greatest_need_takes_from_the_greatest_surplus(spark):
+    stock_and_rate = {1: (0, 4), 2: (1, 2), 3: (9, 1), 4: (5, 0), 5: (50, 0), 6: (3, 0)}
+    terms = {"supplier_lead_time_days": 2, "reorder_point": 3, "warehouse_capacity": 7}
+    stock, sales = [], []
+    for store, (level, rate) in stock_and_rate.items():
+        expiry = HISTORY.last_day if store == 5 else None
+        stock.append(record(store_id=store, stock_levels=level, expiry_date=expiry, **terms))
+        sales.append(sale(store_id=store, sales_date=HISTORY.last_day, sales_quantity=rate))
+    moved = stock_transfers(demand_of(spark, *sales), frame(spark, INVENTORY, stock), HISTORY)
+    assert tuples(moved) == [(1, 3, 1, 6), (1, 4, 1, 1), (1, 4, 2, 1)]
+
+
+def lived_through(series: list[int], point: int, capacity: int, lead_days: int) -> tuple:
+    stock, orders, losses, held = capacity, [], [], []
+    for today, wanted in enumerate(series):
+        stock += sum(units for due, units in orders if due == today)
+        losses.append(max(wanted - stock, 0))
+        stock = max(stock - wanted, 0)
+        position = stock + sum(units for due, units in orders if due > today)
+        if position <= point and position < capacity:
+            orders.append((today + lead_days, capacity - position))
+        held.append(stock)
+    filled = 1 - sum(losses) / sum(series) if sum(series) else None
+    days_short = sum(map(bool, losses))
+    return sum(series), sum(losses), days_short, len(orders), statistics.fmean(held), filled
+
+
+def test_policies_replay_as_if_lived_through_day_by_day(spark):
+    pick, sales, stock, expected = random.Random(9), [], [], []
+    for product in range(80):
+        series = [1, *pick.choices([0, 0, -2, 1, 3, 9], k=pick.randrange(HISTORY.days))]
+        series[0] = pick.choice([1, -1])
+        point, capacity = pick.randint(-1, 9), pick.randint(-1, 12)
+        lead, last_day = pick.choice([0, 2, 5, 99]), HISTORY.last_day
+        sales += [
+            sale(product_id=product, sales_date=last_day - timedelta(n), sales_quantity=units)
+            for n, units in enumerate(reversed(series))
+            if units
+        ]
+        terms = {"warehouse_capacity": capacity, "supplier_lead_time_days": lead}
+        stock.append(record(product_id=product, stock_levels=0, reorder_point=point, **terms))
+        level = statistics.fmean(series) * lead + 1.645 * statistics.pstdev(series) * lead**0.5
+        wanted = [max(units, 0) for units in series]
+        for policy, at in {"current": point, "suggested": math.floor(max(level + 1e-9, 0))}.items():
+            outcome = lived_through(wanted, at, max(capacity, 0), max(lead, 1))
+            expected.append((product, 10, policy, at, *outcome))
+    tables = demand_of(spark, *sales), frame(spark, INVENTORY, stock)
+    assert_same_rows(replay_reorder_policies(*tables, HISTORY), expected)
 
 
 def test_planned_orders_respect_lead_time_and_capacity_and_pay_off(spark, sample_dir):
@@ -163,8 +268,12 @@ def test_planned_orders_respect_lead_time_and_capacity_and_pay_off(spark, sample
         assert order.plan_cost < order.cost_without_orders
 
 
-def test_the_outlook_accounts_for_every_forecast_unit(spark, awkward_dir):
-    outlook = as_pandas(queries.restock_plan_outlook(spark, awkward_dir))
+def test_the_outlook_accounts_for_every_pair_and_forecast_unit(spark, awkward_dir):
+    pairs = queries.restock_plan_outlook(spark, awkward_dir)
+    stocked, planned = read_sources(spark, awkward_dir, "inventory", "demand_plan")
+    expected = stocked.select(*PAIR).union(planned.select(*PAIR)).dropna().distinct()
+    assert_same_rows(pairs.select(*PAIR), expected)
+    outlook = as_pandas(pairs.where("status = 'ready'"))
     assert len(outlook) and outlook.notna().all(axis=None)
     assert (outlook.lost_units >= 0).all() and (outlook.wasted_units >= 0).all()
     assert (outlook.lost_units + outlook.ordered_units <= outlook.forecast_units).all()
