@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.formulas import derive, known, named
-from shelfcast.operators.skew import lookup_join
+from shelfcast.operators.skew import HotKeys
 from shelfcast.schemas import PAIR
+from shelfcast.sources.scratch import materialize
 
 
 def _with_median(histogram: DataFrame, value: str, median: str) -> DataFrame:
@@ -44,10 +45,12 @@ def demand_outliers(demand: DataFrame, min_rows: int = 10, deviations: float = 6
     """
     sales = demand.where(known(*PAIR, "sales_quantity"))
     limit = f"{deviations}d * median_deviation"
-    suspects = usual_quantities(sales).where(
+    usual = materialize(usual_quantities(sales), "usual-quantities")
+    suspects = usual.where(
         f"row_count >= {min_rows} AND median_deviation > 0 AND max_deviation > {limit}"
     )
-    flagged = lookup_join(sales, suspects, PAIR, "inner").where(
+    hot = HotKeys.find(usual, PAIR, "row_count")
+    flagged = hot.join(sales, suspects, "inner").where(
         f"abs(sales_quantity - median_quantity) > {limit}"
     )
     return flagged.select(

@@ -10,6 +10,7 @@ from shelfcast.functions.formulas import known, named
 from shelfcast.operators.ranking import top_per_key
 from shelfcast.sales.revenue import grain_label
 from shelfcast.schemas import PAIR
+from shelfcast.sources.scratch import materialize
 
 # 2^13 registers: a standard error of about 1.1%, in at most 8 KB per sketch.
 SKETCH_PRECISION = 13
@@ -49,10 +50,10 @@ def best_sellers(demand: DataFrame, min_percent: float = 2) -> DataFrame:
     are all a task holds on to, however large the assortment. Their units are exact.
     """
     sales = demand.where(known(*PAIR)).where("sales_quantity > 0")
-    products = sales.groupBy(*PAIR).agg(*named(units="sum(sales_quantity)"))
+    products = materialize(sales.groupBy(*PAIR).agg(*named(units="sum(sales_quantity)")), "units")
     most = math.ceil(100 / min_percent)
     candidates = top_per_key(products, ["store_id"], [F.desc("units")], most, "units_rank")
-    stores = sales.groupBy("store_id").agg(*named(store_units="sum(sales_quantity)"))
+    stores = products.groupBy("store_id").agg(*named(store_units="sum(units)"))
     return (
         candidates.join(stores, "store_id")
         .where(f"100d * units >= {min_percent}d * store_units")

@@ -12,6 +12,7 @@ from shelfcast.functions.formulas import derive, known, named
 from shelfcast.marts.cleaning import fill_unknown_factors
 from shelfcast.operators.skew import lookup_join
 from shelfcast.schemas import LABEL_COLUMNS, PAIR
+from shelfcast.sources.scratch import materialize
 
 
 def promo_uplift(demand: DataFrame) -> DataFrame:
@@ -47,12 +48,11 @@ def promo_uplift(demand: DataFrame) -> DataFrame:
 def factor_effects(demand: DataFrame) -> DataFrame:
     """Per label: its units against those expected from the usual level of each row's pair."""
     sales = fill_unknown_factors(demand.where(known(*PAIR, "sales_quantity")))
-    usual = sales.groupBy(*PAIR).agg(*named(expected="avg(sales_quantity)"))
-    combinations = (
-        lookup_join(sales, usual, PAIR, "inner")
-        .groupBy(*LABEL_COLUMNS)
-        .agg(*named(row_count="count(*)", units="sum(sales_quantity)", expected="sum(expected)"))
-    )
+    counts = named(row_count="count(*)", units="sum(sales_quantity)")
+    groups = materialize(sales.groupBy(*PAIR, *LABEL_COLUMNS).agg(*counts), "pair-labels")
+    usual = groups.groupBy(*PAIR).agg(*named(usual="sum(units) / sum(row_count)"))
+    sums = named(row_count="sum(row_count)", units="sum(units)", expected="sum(row_count * usual)")
+    combinations = lookup_join(groups, usual, PAIR, "inner").groupBy(*LABEL_COLUMNS).agg(*sums)
     totals = named(
         row_count="sum(row_count)",
         units="sum(units)",

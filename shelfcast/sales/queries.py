@@ -30,7 +30,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated assortment per store, month and chain, from stored store-month sketches."""
     sketches = assortment.assortment_sketches(read_source(spark, data_dir, "demand"))
-    stored = Warehouse.temporary(spark).replace("assortment_sketches", sketches)
+    stored = Warehouse.for_query(spark).replace("assortment_sketches", sketches)
     return assortment.assortment_sizes(stored)
 
 
