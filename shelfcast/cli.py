@@ -6,18 +6,22 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import catalog
-from shelfcast.errors import ColumnError, MissingInputError
+from shelfcast.errors import CheckpointError, ColumnError, MissingInputError
+from shelfcast.functions.parsing import Spellings
 from shelfcast.incremental.tables import MIN_BUCKETS
 from shelfcast.modeling.demand_model import FULL_TREES, DemandModel
 from shelfcast.modeling.scoring import forecast_plan
-from shelfcast.plans import publishing
+from shelfcast.modeling.splitting import TRAIN_FRACTION
+from shelfcast.plans import publishing, quarantine, retraining
 from shelfcast.plans.learning import MODEL_NAME
 from shelfcast.plans.loading import SOURCE_TABLES
 from shelfcast.plans.refresh import STAGES, Refresh
 from shelfcast.session import build_session
+from shelfcast.settings import QUERY_WAREHOUSE
+from shelfcast.sources import files
 from shelfcast.sources.csv_files import write_csv
 from shelfcast.sources.extracts import Extracts
 from shelfcast.sources.warehouse import Warehouse
@@ -29,7 +33,7 @@ BAD_INPUT = 2
 
 # Each stream, and the inputs that it takes after its landing folder and warehouse.
 _STREAMS = {
-    "ingest_demand": (jobs.ingest_demand, ()),
+    "ingest_demand": (jobs.ingest_demand, ("line_breaks",)),
     "demand_features": (jobs.demand_features, ("pricing",)),
     "score_demand": (jobs.score_demand, ("pricing", "model")),
     "weekly_sales": (jobs.weekly_sales, ()),
@@ -38,6 +42,7 @@ _STREAMS = {
     "reorder_alerts": (jobs.reorder_alerts, ("buckets",)),
     "current_inventory": (jobs.current_inventory, ("inventory", "buckets")),
     "price_history": (jobs.price_history, ("buckets",)),
+    "stock_position": (jobs.stock_position, ("sales_landing", "buckets")),
 }
 
 
@@ -59,7 +64,14 @@ def list_queries(_: Namespace) -> None:
 
 def run_query(options: Namespace) -> None:
     """Run a named query on a folder of source tables, and show or store its result."""
-    result = catalog.all_queries()[options.name](_session(), options.data)
+    spark = _session()
+    if options.warehouse and files.exists(spark, options.warehouse):
+        raise FileExistsError(f"{options.warehouse} exists; a query needs a new warehouse")
+    spark.conf.set(QUERY_WAREHOUSE, options.warehouse)
+    try:
+        result = catalog.all_queries()[options.name](spark, options.data)
+    finally:
+        spark.conf.unset(QUERY_WAREHOUSE)
     if options.output is None:
         result.show(options.show)
     elif options.csv:
@@ -68,21 +80,46 @@ def run_query(options: Namespace) -> None:
         result.write.parquet(options.output)
 
 
+def _spellings(options: Namespace) -> Spellings:
+    return Spellings(tuple(options.date_format), tuple(options.missing_token))
+
+
+def _extracts(options: Namespace) -> Extracts:
+    given = {table: getattr(options, table) for table in SOURCE_TABLES if getattr(options, table)}
+    extracts = Extracts.in_folder(options.extracts, **given)
+    return replace(extracts, line_breaks=options.line_breaks, spellings=_spellings(options))
+
+
 def run_refresh(options: Namespace) -> None:
     """Load CSV extracts, then clean, build marts, test, split and train; resumes after a stop."""
-    given = {table: getattr(options, table) for table in SOURCE_TABLES if getattr(options, table)}
-    extracts = replace(
-        Extracts.in_folder(options.extracts, **given),
-        line_breaks=not options.no_line_breaks,
-        mixed_headers=options.mixed_headers,
-    )
     warehouse = Warehouse(_session(), options.warehouse)
-    run_id = options.run_id or extracts.fingerprint(warehouse.spark)
-    refresh = Refresh(extracts, warehouse, run_id, replace(FULL_TREES, trees=options.trees))
-    if options.stage:
-        refresh.run_stage(options.stage)
-    else:
+    if not (options.extracts or options.stage):
+        raise MissingInputError("give --extracts, or a --stage to run on the warehouse as it is")
+    extracts = _extracts(options) if options.extracts else None
+    run_id = options.run_id or (extracts and extracts.fingerprint(warehouse.spark))
+    trees = replace(FULL_TREES, trees=options.trees)
+    refresh = Refresh(extracts, warehouse, run_id, trees, options.train_fraction)
+    if not options.stage:
         print("stages run:", ", ".join(refresh.run(options.stop_after)) or "none")
+    elif isinstance(result := refresh.run_stage(options.stage), DataFrame):
+        result.show()
+
+
+def run_retraining(options: Namespace) -> None:
+    """Train on the stored features, and replace the saved model if the new one predicts better."""
+    warehouse = Warehouse(_session(), options.warehouse)
+    trees = replace(FULL_TREES, trees=options.trees)
+    retraining.retrain(warehouse, options.train_fraction, trees).show()
+
+
+def load_strictly(options: Namespace) -> None:
+    """Load CSV extracts, but quarantine each row that has an unreadable cell."""
+    quarantine.load_strictly(_extracts(options), Warehouse(_session(), options.warehouse))
+
+
+def replay_quarantines(options: Namespace) -> None:
+    """Move quarantined rows to their tables where further formats and tokens make them readable."""
+    quarantine.replay_quarantines(Warehouse(_session(), options.warehouse), _spellings(options))
 
 
 def check_marts(options: Namespace) -> int:
@@ -107,13 +144,17 @@ def run_stream(options: Namespace) -> None:
     warehouse = Warehouse(_session(), options.warehouse)
 
     def provide(need: str) -> object:
-        if need == "buckets":
-            return options.buckets
+        if need == "sales_landing" and options.sales_landing is None:
+            raise MissingInputError(f"{options.name} needs --sales-landing")
+        if need in options:
+            return getattr(options, need)
         return _saved_model(warehouse) if need == "model" else warehouse.read(need)
 
     build, needs = _STREAMS[options.name]
     job = build(Landing(options.landing), warehouse, *map(provide, needs))
     job.start(options.every).awaitTermination()
+    if options.compact:
+        job.compact()
 
 
 def _parser() -> ArgumentParser:
@@ -127,27 +168,47 @@ def _parser() -> ArgumentParser:
             added.add_argument("--warehouse", required=True, help="folder of the stored tables")
         return added
 
+    def line_break_option(added: ArgumentParser) -> None:
+        added.add_argument(
+            "--no-line-breaks", dest="line_breaks", action="store_false", help="no cell spans lines"
+        )
+
+    def spelling_options(added: ArgumentParser) -> None:
+        added.add_argument("--date-format", action="append", default=[], help="such as d/M/yyyy")
+        added.add_argument("--missing-token", action="append", default=[], help="such as tbd")
+
+    def extract_options(added: ArgumentParser, required: bool) -> None:
+        added.add_argument("--extracts", required=required, help="folder of the three CSV extracts")
+        for table in SOURCE_TABLES:
+            added.add_argument(f"--{table}", help=f"name in that folder, if not {table}.csv")
+        line_break_option(added)
+        spelling_options(added)
+
+    def training_options(added: ArgumentParser) -> None:
+        added.add_argument("--trees", type=int, default=FULL_TREES.trees)
+        added.add_argument("--train-fraction", type=float, default=TRAIN_FRACTION)
+
     command("list", list_queries, has_warehouse=False)
 
     query = command("query", run_query, has_warehouse=False)
     query.add_argument("name", choices=catalog.all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of <table>.parquet source tables")
     query.add_argument("--output", help="new folder to write the whole result to")
+    query.add_argument("--warehouse", default="", help="new folder to keep its other outputs in")
     query.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
     query.add_argument("--show", type=int, default=20, help="rows to print without --output")
 
     refresh = command("refresh", run_refresh)
-    refresh.add_argument("--extracts", required=True, help="folder of the three CSV extracts")
-    for table in SOURCE_TABLES:
-        refresh.add_argument(f"--{table}", help=f"name in that folder, if not {table}.csv")
-    refresh.add_argument("--no-line-breaks", action="store_true", help="no cell spans lines")
-    refresh.add_argument("--mixed-headers", action="store_true", help="headers differ by file")
+    extract_options(refresh, required=False)
+    training_options(refresh)
     refresh.add_argument("--run-id", help="what to resume; by default, the same extracts")
-    refresh.add_argument("--trees", type=int, default=FULL_TREES.trees)
     extent = refresh.add_mutually_exclusive_group()
     extent.add_argument("--stage", choices=STAGES, help="run this stage only")
     extent.add_argument("--stop-after", choices=STAGES)
 
+    training_options(command("retrain", run_retraining))
+    extract_options(command("strict-load", load_strictly), required=True)
+    spelling_options(command("replay", replay_quarantines))
     command("check", check_marts)
     command("score", score_plan).add_argument("--plan", required=True, help="Parquet plan table")
 
@@ -156,6 +217,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder in which the files arrive")
     stream.add_argument("--every", help='such as "1 minute"; by default, catch up and stop')
     stream.add_argument("--buckets", type=int, default=MIN_BUCKETS, help="about one per GB")
+    stream.add_argument("--sales-landing", type=Landing, help="for stock_position: the sales files")
+    stream.add_argument("--compact", action="store_true", help="after catching up, fold the loads")
+    line_break_option(stream)
     return parser
 
 
@@ -166,6 +230,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     try:
         return options.run(options) or 0
-    except (MissingInputError, ColumnError) as error:
+    except (MissingInputError, ColumnError, CheckpointError, FileExistsError) as error:
         print(f"shelfcast: {error}", file=sys.stderr)
         return BAD_INPUT

@@ -1,10 +1,14 @@
 """What the batch jobs return, stated in DuckDB SQL."""
 
+from pyspark.sql.types import StructType
+
 from shelfcast.functions.duckdb_sql import LABELS, micros, stacked
+from shelfcast.functions.parsing import MISSING_TOKENS
 from shelfcast.marts import duckdb_sql as marts
 from shelfcast.modeling.duckdb_sql import FEATURES_BY_SIDE, cutoff_of, sides_of
 from shelfcast.quality.duckdb_sql import column_profile_of, quality_findings_of, verdict
-from shelfcast.sources.duckdb_sql import TYPED_DEMAND, TYPED_INVENTORY, TYPED_PRICING
+from shelfcast.schemas import DEMAND, INVENTORY, PRICING
+from shelfcast.sources.duckdb_sql import TYPED_DEMAND, TYPED_INVENTORY, TYPED_PRICING, typed_cells
 
 _WITH_EXTRACTS = f"""WITH
     typed_demand AS MATERIALIZED ({TYPED_DEMAND}),
@@ -109,3 +113,36 @@ REFRESH_ROW_COUNTS = _WITH_EXTRACTS + stacked(
         "predictions": f"{_EXTRACT_SIDES} WHERE side = 'test' AND sales_quantity NOTNULL",
     }.items()
 )
+
+
+def _replay_outcomes(table: str, schema: StructType, day: str | None, units: str) -> str:
+    usual, extended = typed_cells(schema), typed_cells(schema)
+    if day:
+        extended[day] = f"""ifnull({usual[day]}, if(
+            regexp_full_match(trim({day}, ' '), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}'),
+            try_strptime(trim({day}, ' '), '%d/%m/%Y')::DATE, NULL))"""
+
+    def readable(cells: dict[str, str], tokens: tuple[str, ...]) -> str:
+        return " AND ".join(
+            f"(ifnull({name}, '') IN {tokens} OR {cell} NOTNULL)" for name, cell in cells.items()
+        )
+
+    return f"""
+    SELECT '{table}' AS table_name,
+        CASE
+            WHEN {readable(usual, MISSING_TOKENS)} THEN 'loaded'
+            WHEN {readable(extended, (*MISSING_TOKENS, "pending", "tbd", "ask"))} THEN 'recovered'
+            ELSE 'quarantined'
+        END AS outcome,
+        strftime({extended.get(day, "NULL::DATE")}, '%Y-%m') AS date_month,
+        count(*) AS row_count, sum({extended[units]})::BIGINT AS units
+    FROM {table}_raw GROUP BY 1, 2, 3"""
+
+
+REPLAY_OUTCOMES = stacked(
+    [
+        _replay_outcomes("demand", DEMAND, "sales_date", "sales_quantity"),
+        _replay_outcomes("inventory", INVENTORY, "expiry_date", "stock_levels"),
+        _replay_outcomes("pricing", PRICING, None, "sales_volume"),
+    ]
+)

@@ -3,7 +3,8 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from shelfcast.functions.formulas import named
 from shelfcast.marts.cleaning import clean_demand
@@ -24,11 +25,17 @@ log = logging.getLogger(__name__)
 def ingest(extracts: Extracts, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace ``demand``, ``inventory`` and ``pricing`` by the typed extracts, and return them.
 
-    All three headers are checked before any table is touched.
+    Every file's header is checked before any table is touched, and a table whose extract can't be
+    read to its end stays as it was.
     """
     spark = warehouse.spark
     typed = map_together(spark, lambda extract: extracts.typed(spark, extract), EXTRACT_FORMATS)
-    return warehouse.replace_all(dict(zip(SOURCE_TABLES, typed)))
+    counts = {table: Observation() for table in SOURCE_TABLES}
+    counted = (rows.observe(count, F.count("*")) for rows, count in zip(typed, counts.values()))
+    stored = warehouse.replace_all(dict(zip(SOURCE_TABLES, counted)))
+    for table, count in counts.items():
+        log.info("loaded %d rows into %s", *count.get.values(), table)
+    return stored
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,20 +1,30 @@
-"""The batch jobs, run on the tables in a data folder against a temporary warehouse."""
+"""The batch jobs, run on the tables in a data folder against a warehouse of their own."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.formulas import quoted
+from shelfcast.functions.formulas import derive, quoted
+from shelfcast.functions.parsing import Spellings
 from shelfcast.marts.cleaning import clean_demand
 from shelfcast.marts.features import DEMAND_FEATURES, demand_features
 from shelfcast.marts.staging import Staging
-from shelfcast.modeling.demand_model import QUICK_TREES
+from shelfcast.modeling.demand_model import FULL_TREES, training_set
+from shelfcast.modeling.splitting import time_split
 from shelfcast.operators.sizing import spread
-from shelfcast.plans import learning, loading, publishing
+from shelfcast.plans import learning, loading, publishing, quarantine, retraining
 from shelfcast.plans.refresh import Refresh
 from shelfcast.schemas import PAIR
 from shelfcast.sources.replay import restore_extracts
 from shelfcast.sources.warehouse import Warehouse, read_sources
 
+# The full model's settings with fewer trees, for jobs whose point is not the model's last percent.
+_FEWER_TREES = replace(FULL_TREES, trees=10)
+
+# What some stores write: dates with the day first, and words for a value that they don't have yet.
+_STORE_SPELLINGS = Spellings(("d/M/yyyy",), ("pending", "tbd", "ask"))
+
 
 def _marts(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     demand, inventory, pricing = read_sources(spark, data_dir, *loading.SOURCE_TABLES)
@@ -24,39 +34,39 @@ def _marts(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> dict[str
 
 def _warehouse_with_features(spark: SparkSession, data_dir: str) -> Warehouse:
     demand, pricing = read_sources(spark, data_dir, "demand", "pricing")
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.for_query(spark)
     warehouse.replace("demand_features", demand_features(spread(demand), pricing))
     return warehouse
 
 
 def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three CSV extracts into typed tables, and report what each column now holds."""
-    tables = loading.ingest(restore_extracts(spark, data_dir), Warehouse.temporary(spark))
+    tables = loading.ingest(restore_extracts(spark, data_dir), Warehouse.for_query(spark))
     return loading.describe_tables(tables)
 
 
 def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three extracts and profile them before any cleaning; one row per finding."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.for_query(spark)
     tables = loading.ingest(restore_extracts(spark, data_dir), warehouse)
     return loading.report_quality(tables, warehouse)
 
 
 def clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the extracts, then store and export demand with factors filled and pricing attached."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.for_query(spark)
     tables = loading.ingest(restore_extracts(spark, data_dir), warehouse)
     return loading.clean(tables["demand"], tables["pricing"], warehouse)
 
 
 def marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the four marts, and return totals that reconcile them with each other."""
-    return publishing.reconcile_marts(_marts(spark, data_dir, Warehouse.temporary(spark)))
+    return publishing.reconcile_marts(_marts(spark, data_dir, Warehouse.for_query(spark)))
 
 
 def mart_tests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the four marts, and return the verdict of each declared assertion."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.for_query(spark)
     return publishing.check_marts(_marts(spark, data_dir, warehouse), warehouse).verdicts
 
 
@@ -84,7 +94,30 @@ def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh up to the marts, resume through to the saved model, and count every output's rows."""
     extracts = restore_extracts(spark, data_dir)
-    refresh = Refresh(extracts, Warehouse.temporary(spark), "backfill", QUICK_TREES)
+    refresh = Refresh(extracts, Warehouse.for_query(spark), "backfill", _FEWER_TREES)
     refresh.run(stop_after="marts")
     refresh.run()
     return refresh.row_counts()
+
+
+def model_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain once the sales feed has joined the history, and keep the better of the two models."""
+    demand, pricing, feed = read_sources(spark, data_dir, "demand", "pricing", "demand_feed")
+    warehouse = Warehouse.for_query(spark)
+    history = time_split(demand)
+    prepared = training_set(demand_features(history.train, pricing))
+    current = prepared.fit(_FEWER_TREES, cutoff_date=history.cutoff.isoformat())
+    current.save(warehouse.model_path(learning.MODEL_NAME))
+
+    sales = spread(demand).unionByName(feed.distinct().select(*demand.columns))
+    features = derive(demand_features(sales, pricing), sales_date="string(sales_date)")
+    warehouse.replace("demand_features", features)
+    return retraining.retrain(warehouse, settings=_FEWER_TREES)
+
+
+def quarantine_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine unreadable extract rows, then recover those that further spellings explain."""
+    warehouse = Warehouse.for_query(spark)
+    quarantine.load_strictly(restore_extracts(spark, data_dir), warehouse)
+    quarantine.replay_quarantines(warehouse, _STORE_SPELLINGS)
+    return quarantine.outcomes(warehouse, _STORE_SPELLINGS)

@@ -7,7 +7,7 @@ and struck from the record before it runs again, so a half-written output never
 import json
 import logging
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +15,7 @@ from shelfcast.errors import MissingInputError
 from shelfcast.functions.formulas import named, union_all
 from shelfcast.marts.staging import Staging
 from shelfcast.modeling.demand_model import FULL_TREES, TreeSettings
+from shelfcast.modeling.splitting import TRAIN_FRACTION
 from shelfcast.plans import learning, loading, publishing
 from shelfcast.plans.loading import SOURCE_TABLES
 from shelfcast.plans.publishing import MARTS
@@ -27,22 +28,40 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Stage:
-    """One job, the stages whose outputs it reads, and the tables and CSV exports it writes."""
+    """One job, the stages whose outputs it reads, and the tables and CSV exports it writes.
+
+    ``options`` picks out what else shapes its outputs. When that changes, the stage runs again.
+    """
 
     run: Callable[["Refresh"], object]
     needs: tuple[str, ...] = ()
     tables: tuple[str, ...] = ()
     exports: tuple[str, ...] = ()
+    options: Callable[["Refresh"], object] = lambda job: None
+
+
+@dataclass
+class _Progress:
+    """A run's ``finished`` stages with their options, and those whose outputs are ``stale``."""
+
+    run_id: str | None = None
+    finished: dict[str, str] = field(default_factory=dict)
+    stale: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class Refresh:
-    """One refresh of a warehouse. Starting it again under the same ``run_id`` resumes it."""
+    """One refresh of a warehouse. Starting it again under the same ``run_id`` resumes it.
 
-    extracts: Extracts
+    Only the first stage reads ``extracts``. Without them and without a ``run_id``, any later stage
+    can be run on what the warehouse holds, however that got there.
+    """
+
+    extracts: Extracts | None
     warehouse: Warehouse
-    run_id: str
+    run_id: str | None = None
     settings: TreeSettings = FULL_TREES
+    train_fraction: float = TRAIN_FRACTION
 
     def run(self, stop_after: str | None = None) -> list[str]:
         """Run the unfinished stages in order, through ``stop_after``, and return their names."""
@@ -57,29 +76,37 @@ class Refresh:
                 break
         return executed
 
-    def run_stage(self, name: str) -> None:
-        """Run one stage, finished or not. Stages that build on it then count as unfinished."""
-        stage = _stage(name)
-        lacking = [needed for needed in stage.needs if not self.is_finished(needed)]
+    def run_stage(self, name: str) -> object:
+        """Run one stage, finished or not, and return its result. What builds on it goes stale."""
+        stage, progress = _stage(name), self._progress()
+        lacking = [needed for needed in stage.needs if needed in progress.stale]
         if lacking:
             raise MissingInputError(
                 f"stage {name} needs the output of {', '.join(lacking)}, "
-                f"which run {self.run_id} has not finished"
+                "which is unfinished or out of date"
             )
-        unaffected = self._recorded() - _with_dependents(name)
-        self._record(unaffected)
+        if name == "ingest" and self.extracts is None:
+            raise MissingInputError("stage ingest needs the extracts")
+        affected = _with_dependents(name)
+        progress.stale = sorted(affected.union(progress.stale))
+        for struck in affected:
+            progress.finished.pop(struck, None)
+        self._record(progress)
         log.info("running stage %s", name)
-        stage.run(self)
-        self._record(unaffected | {name})
+        result = stage.run(self)
+        progress.stale.remove(name)
+        progress.finished[name] = repr(stage.options(self))
+        self._record(progress)
+        return result
 
     def is_finished(self, name: str) -> bool:
-        """Whether this run completed the stage, and its outputs are still whole."""
+        """Whether this run completed the stage with the same options, and its outputs are whole."""
         stage = _stage(name)
         folders = [
             *map(self.warehouse.table_path, stage.tables),
             *map(self.warehouse.export_path, stage.exports),
         ]
-        return name in self._recorded() and all(
+        return self._progress().finished.get(name) == repr(stage.options(self)) and all(
             files.is_committed(self.warehouse.spark, folder) for folder in folders
         )
 
@@ -98,22 +125,21 @@ class Refresh:
 
     @property
     def _progress_file(self) -> str:
-        return self.warehouse.path("refresh_progress.json")
+        return self.warehouse.path("notes", "refresh.json")
 
-    def _recorded(self) -> set[str]:
-        spark = self.warehouse.spark
-        if not files.exists(spark, self._progress_file):
-            return set()
-        try:
-            progress = json.loads(files.read_text(spark, self._progress_file))
-        except json.JSONDecodeError:
-            log.warning("%s is damaged; no stage counts as finished", self._progress_file)
-            return set()
-        return set(progress["finished"]) if progress["run_id"] == self.run_id else set()
+    def _progress(self) -> _Progress:
+        spark, progress = self.warehouse.spark, _Progress()
+        if files.exists(spark, self._progress_file):
+            try:
+                progress = _Progress(**json.loads(files.read_text(spark, self._progress_file)))
+            except json.JSONDecodeError:
+                log.warning("%s is damaged; no stage counts as finished", self._progress_file)
+        if self.run_id in (None, progress.run_id):
+            return progress
+        return replace(progress, run_id=self.run_id, finished={})
 
-    def _record(self, finished: set[str]) -> None:
-        progress = json.dumps({"run_id": self.run_id, "finished": sorted(finished)})
-        files.write_text(self.warehouse.spark, self._progress_file, progress)
+    def _record(self, progress: _Progress) -> None:
+        files.write_text(self.warehouse.spark, self._progress_file, json.dumps(asdict(progress)))
 
 
 def _clean(job: Refresh) -> None:
@@ -126,7 +152,11 @@ def _rebuild_marts(job: Refresh) -> None:
 
 
 STAGES = {
-    "ingest": Stage(lambda job: loading.ingest(job.extracts, job.warehouse), tables=SOURCE_TABLES),
+    "ingest": Stage(
+        lambda job: loading.ingest(job.extracts, job.warehouse),
+        tables=SOURCE_TABLES,
+        options=lambda job: job.extracts and (job.extracts.line_breaks, job.extracts.spellings),
+    ),
     "quality": Stage(
         lambda job: loading.report_quality(job.tables(SOURCE_TABLES), job.warehouse),
         needs=("ingest",),
@@ -145,12 +175,16 @@ STAGES = {
         tables=("demand_features_encoded",),
     ),
     "split": Stage(
-        lambda job: learning.export_split(job.warehouse), needs=("marts",), exports=learning.SIDES
+        lambda job: learning.export_split(job.warehouse, job.train_fraction),
+        needs=("marts",),
+        exports=learning.SIDES,
+        options=lambda job: job.train_fraction,
     ),
     "train": Stage(
         lambda job: learning.train_and_evaluate(job.warehouse, job.settings),
         needs=("split",),
         tables=("predictions",),
+        options=lambda job: job.settings,
     ),
 }
 

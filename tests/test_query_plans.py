@@ -1,10 +1,14 @@
 """Physical plans: what is read, what is filtered at the scan, and how often data is shuffled."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from shelfcast.catalog import all_queries
+from shelfcast.marts.features import demand_features
+from shelfcast.plans import learning
+from shelfcast.sales import anomalies, assortment, effects, revenue
 from shelfcast.sources.extracts import EXTRACT_FORMATS, type_cells
 from shelfcast.sources.warehouse import read_source
 from tests.support import physical_plan, settings
@@ -71,6 +75,42 @@ def test_rankings_are_cut_before_the_shuffle(plan_of, name):
     assert re.search("WindowGroupLimit .* Partial", plan_of(name))
 
 
+def count_passes(rows, job) -> float:
+    """How often ``job`` reads ``rows``, counted by a Python step that nothing is pushed through."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    job(rows.mapInArrow(counted, rows.schema)).collect()
+    return read.value / rows.count()
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (revenue.top_products_per_store, 1),
+        (assortment.best_sellers, 1),
+        (effects.factor_effects, 1),
+        (anomalies.demand_outliers, 2),
+    ],
+)
+def test_passes_over_demand(spark, sample_dir, job, expected):
+    assert count_passes(read_source(spark, sample_dir, "demand"), job) == expected
+
+
+def test_a_split_reads_the_dates_and_then_each_side_once(spark, sample_dir, warehouse):
+    def split(features):
+        with patch.object(learning, "load_features", return_value=features):
+            return learning.export_split(warehouse)
+
+    demand, pricing = (read_source(spark, sample_dir, name) for name in ("demand", "pricing"))
+    assert count_passes(demand_features(demand, pricing), split) == 3
+
+
 @pytest.mark.parametrize("extract", EXTRACT_FORMATS, ids=lambda extract: extract.table)
 def test_generated_typing_code_is_short_enough_for_the_jvm_to_compile(
     spark, sample_dir, extract, capsys

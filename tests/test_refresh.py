@@ -1,6 +1,7 @@
 """The whole chain through the command line: stopping, resuming, and what it leaves behind."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from shelfcast import catalog, cli
 from shelfcast.errors import ColumnError, MissingInputError
 from shelfcast.marts.cleaning import CLEAN_DEMAND
+from shelfcast.modeling.demand_model import TreeSettings
 from shelfcast.plans import learning, publishing, queries
 from shelfcast.plans.refresh import STAGES, Refresh
 from shelfcast.quality.assertions import NotNull
@@ -45,7 +47,8 @@ def refresh(spark, extracts_dir, refreshed, tmp_path) -> Refresh:
     """The finished refresh, on a copy of its warehouse."""
     copy = shutil.copytree(refreshed, tmp_path / "copy")
     extracts = Extracts.in_folder(extracts_dir)
-    return Refresh(extracts, Warehouse(spark, str(copy)), extracts.fingerprint(spark))
+    warehouse = Warehouse(spark, str(copy))
+    return Refresh(extracts, warehouse, extracts.fingerprint(spark), TreeSettings(trees=3))
 
 
 def test_a_finished_refresh_has_nothing_left_to_do(refresh):
@@ -102,6 +105,20 @@ def test_new_extracts_start_a_new_run(spark, refresh, extracts_dir, tmp_path):
     assert not following.is_finished("ingest")
 
 
+def test_a_file_edited_in_place_is_a_new_delivery(spark, tmp_path):
+    extracts = Extracts({"pricing": str(tmp_path)})
+    fingerprints = set()
+    for price in "12":
+        (tmp_path / "prices.csv").write_text(f"Price\n{price}\n")
+        fingerprints |= {extracts.fingerprint(spark), extracts.fingerprint(spark)}
+    assert len(fingerprints) == 2
+
+
+def test_other_options_rerun_the_stages_that_they_affect(refresh):
+    assert replace(refresh, settings=TreeSettings(trees=1)).run() == ["train"]
+    assert not replace(refresh, train_fraction=0.5).is_finished("split")
+
+
 def test_a_bad_header_stops_the_load_before_any_table_is_replaced(refresh, tmp_path, capsys):
     for extract in EXTRACT_FORMATS:
         header = extract.header.replace("Expiry Date", "Best Before")
@@ -151,3 +168,10 @@ def test_queries_can_be_listed_and_stored(spark, sample_dir, tmp_path, capsys):
     output = str(tmp_path / "coverage")
     assert cli.main(["query", "join_coverage", "--data", sample_dir, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 1
+
+
+def test_a_query_can_keep_its_other_outputs(spark, sample_dir, warehouse):
+    command = ["query", "approx_distinct_products", "--data", sample_dir]
+    assert cli.main([*command, "--warehouse", warehouse.root]) == 0
+    assert warehouse.read("assortment_sketches").count() > 0
+    assert cli.main([*command, "--warehouse", warehouse.root]) == cli.BAD_INPUT
