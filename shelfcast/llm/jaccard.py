@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.formulas import derive, named
+from shelfcast.functions.formulas import derive, named, rows_of
 from shelfcast.llm.components import connected_components, with_component
 from shelfcast.llm.corpus import Corpus, Store, working_tables
 from shelfcast.llm.shingles import shared_shingles
@@ -57,6 +57,7 @@ class NearDuplicates:
     corpus: Corpus
     members: DataFrame
     verified: DataFrame
+    every_link: bool
 
     def classes(self) -> DataFrame:
         """Per document: ``n_shingles``, and ``component_id``, the smallest id in its class."""
@@ -70,6 +71,20 @@ class NearDuplicates:
         with_other = self.corpus.with_doc_id(with_id, "other", "other_id")
         return with_other.select("doc_id", "other_id", "jaccard")
 
+    def link_counts(self) -> DataFrame:
+        """Per document: ``n_links``, the documents it links with. Needs ``every_link``."""
+        if not self.every_link:
+            raise ValueError("links inside a class were skipped; ask for every_link")
+        copies = self.members.groupBy("eldest").agg(F.count("*").alias("copies"))
+        both_ways = self.verified.where("NOT twins").select(
+            rows_of([{"eldest": "one", "to": "other"}, {"eldest": "other", "to": "one"}])
+        )
+        reached = lookup_join(both_ways, copies.toDF("to", "copies"), ["to"]).drop("to")
+        per_set = reached.unionByName(copies).groupBy("eldest")
+        counts = per_set.agg(*named(n_links="sum(copies) - 1"))
+        counted = lookup_join(self.members, counts, ["eldest"])
+        return self.corpus.with_doc_id(counted, "row_key", "doc_id").select("doc_id", "n_links")
+
     def survivors(self) -> DataFrame:
         """The first document of each class, with all its columns."""
         return self.corpus.without(self.members.where("row_key != component").select("row_key"))
@@ -185,7 +200,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
 
 
 def _link_sets(
-    sets: DataFrame, similarity: Similarity, store: Store
+    sets: DataFrame, similarity: Similarity, every_link: bool, store: Store
 ) -> tuple[DataFrame, DataFrame]:
     """The links that were verified between the sets, and the components that they make."""
     postings = store(_prefix_postings(sets, similarity))
@@ -194,7 +209,8 @@ def _link_sets(
     first_links = store(_verify(tried, sets, similarity)).where("linked")
     labels = connected_components(first_links.select("one", "other"), store)
 
-    across = _pairs_across_classes(postings, labels, similarity, store)
+    settled = labels.limit(0) if every_link else labels
+    across = _pairs_across_classes(postings, settled, similarity, store)
     untried = store(across.join(tried, ["one", "other"], "left_anti"))
     further_links = store(_verify(untried, sets, similarity)).where("linked")
     labels = connected_components(further_links.select("one", "other"), store, labels)
@@ -202,10 +218,13 @@ def _link_sets(
 
 
 def find_near_duplicates(
-    documents: DataFrame, similarity: Similarity = NEAR_DUPLICATE
+    documents: DataFrame, similarity: Similarity = NEAR_DUPLICATE, every_link: bool = False
 ) -> NearDuplicates:
     """Put documents that a chain of links connects into one class.
 
+    The classes are always exact. With ``every_link`` the links inside a class are verified too, so
+    that all links between different sets are listed; their number can be the square of its size.
+
     A document's set holds its distinct shingles, with A to Z in lower case, as 64-bit hashes. A
     text with fewer words than a shingle is one shingle. A null or wordless text has the empty set
     and is a class of its own. Texts of any length count whole. Repeated rows are copies like any
@@ -217,20 +236,22 @@ def find_near_duplicates(
         sets = store(_linkable_sets(held, similarity))
         eldest = store(sets.groupBy("shape").agg(F.min("row_key").alias("eldest")))
         sets = store(lookup_join(sets, eldest, ["shape"]).drop("shape"))
-        links, labels = _link_sets(sets.where("row_key = eldest"), similarity, store)
+        links, labels = _link_sets(sets.where("row_key = eldest"), similarity, every_link, store)
 
         twins = sets.where("row_key != eldest")
         twin_links = twins.select(
-            *named(one="eldest", other="row_key", jaccard="shared / (2 * size - shared)")
+            *named(one="eldest", other="row_key", jaccard="shared / (2 * size - shared)"),
+            F.lit(True).alias("twins"),
         )
         members = (
             corpus.texts.join(sizes, "row_key", "left")
             .join(twins.select("row_key", "eldest"), "row_key", "left")
             .select("row_key", *named(n_shingles="zeroifnull(size)", eldest="nvl(eldest, row_key)"))
         )
-        members = with_component(members, labels, "eldest", "component").drop("eldest")
+        members = with_component(members, labels, "eldest", "component")
         return NearDuplicates(
             corpus,
             materialize(members, "classes"),
-            materialize(links.unionByName(twin_links), "links"),
+            materialize(derive(links, twins="false").unionByName(twin_links), "links"),
+            every_link,
         )

@@ -43,6 +43,17 @@ def test_small_sets_of_few_words_at_another_threshold(spark):
     assert_same_rows(found.classes(), brute_force.jaccard_classes(rows, 1, 60))
 
 
+def test_every_link_can_be_counted(spark):
+    pick = random.Random(3)
+    rows = [(n, " ".join(pick.sample("abcdefg", pick.randint(0, 6)))) for n in range(120)]
+    rows += [(200 + n, f"a b c d e f g own{n}") for n in range(3)]
+    sets = [brute_force.shingle_set(text, 1) for _, text in rows]
+    alike = [sum(4 * len(own & it) >= 3 * len(own | it) > 0 for it in sets) for own in sets]
+    expected = [(doc_id, max(count - 1, 0)) for (doc_id, _), count in zip(rows, alike)]
+    found = find_near_duplicates(documents_of(spark, rows), Similarity(width=1), every_link=True)
+    assert_same_rows(found.link_counts(), expected)
+
+
 def test_a_large_group_of_near_copies_is_not_paired_with_itself(spark):
     author = Author(7)
     original = author.prose(200)
