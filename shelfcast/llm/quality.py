@@ -3,6 +3,9 @@
 Repetitive text compresses too well, and encoded or random text too badly. What is typical depends
 on length, because a compressor learns as it goes, so the limits come in bands by length. Fixed
 chunks are judged too: a repetitive half and a random half can average out to a normal ratio.
+
+The fixed bands are wide, to suit many kinds of writing. The corpus itself shows how well its own
+texts of each language and length compress, and that raises the lower limit where it can.
 """
 
 from dataclasses import dataclass
@@ -12,19 +15,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.formulas import named
 from shelfcast.llm.arrays import changes, mix, rolling_hashes
 from shelfcast.llm.blocks import Columns, TextBlock, Words, measure_texts
+from shelfcast.operators.skew import lookup_join
+from shelfcast.sources.scratch import materialize
 
+_CLASSES_PER_DOUBLING = 4
+_PEERS = ["language", "length_class"]
 _SYMBOL_BYTES = bytes(byte in b"#*$%&|<>" for byte in range(256))
 _REPEAT_WIDTH = 3
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_MEASURES = (
-    ", ".join(f"{name} long" for name in _COUNTS)
-    + ", n_bytes long, packed_bytes long, packed_chunks array<int>"
-)
+_SIZES = "n_bytes long, packed_bytes long"
+_MEASURES = ", ".join([*(f"{name} long" for name in _COUNTS), _SIZES, "packed_chunks array<int>"])
 
 
 class Band(NamedTuple):
@@ -52,7 +58,11 @@ BANDS = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. ``max_odd_share`` is the share of bytes that may lie in chunks out of band."""
+    """The limits. ``max_odd_share`` is the share of bytes that may lie in chunks out of band.
+
+    A ratio is too low among its peers if it is ``fence`` interquartile ranges under their lower
+    quartile, and also a share ``min_shortfall`` under their median.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -60,6 +70,8 @@ class QualityRules:
     level: int = 3
     chunk_bytes: int = 1024
     max_odd_share: float = 0.3
+    fence: float = 3.0
+    min_shortfall: float = 0.1
 
 
 DEFAULT_RULES = QualityRules()
@@ -82,10 +94,19 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def _compressor(level: int) -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level, write_content_size=False)
+
+
+def _measure_sizes(level: int, texts: pa.Array) -> Columns:
+    block, compress = TextBlock.of(texts), _compressor(level).compress
+    return {"n_bytes": np.diff(block.offsets), "packed_bytes": [len(compress(it)) for it in block]}
+
+
 def _measure(level: int, chunk_bytes: int, texts: pa.Array) -> Columns:
     block = TextBlock.of(texts)
     words = block.words()
-    compress = zstandard.ZstdCompressor(level, write_content_size=False).compress
+    compress = _compressor(level).compress
 
     def bytes_marked(flags: np.ndarray) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(flags), block.offsets))
@@ -97,8 +118,7 @@ def _measure(level: int, chunk_bytes: int, texts: pa.Array) -> Columns:
         "n_symbols": bytes_marked(np.frombuffer(block.data.translate(_SYMBOL_BYTES), bool)),
         "n_dup_lines": [_repeated_lines(text) for text in block],
         "n_repeat_words": words.totals(_repeated_words(words)),
-        "n_bytes": np.diff(block.offsets),
-        "packed_bytes": [len(compress(text)) for text in block],
+        **_measure_sizes(level, texts),
         "packed_chunks": [
             [len(compress(text[at : at + chunk_bytes])) for at in range(0, len(text), chunk_bytes)]
             for text in block
@@ -116,9 +136,48 @@ def _band_verdict(packed: Column, size: Column, bands: tuple[Band, ...]) -> Colu
     return verdicts
 
 
+def _with_peers(documents: DataFrame) -> DataFrame:
+    """Each row as the struct ``document``, with its language, if any, and its class of length."""
+    language = F.col("lang") if "lang" in documents.columns else F.lit(None)
+    size = F.greatest(F.octet_length(F.col("text").cast("string")), F.lit(1))
+    return documents.select(
+        F.struct("*").alias("document"),
+        F.coalesce(language.cast("string"), F.lit("")).alias("language"),
+        F.floor(_CLASSES_PER_DOUBLING * F.log2(size)).alias("length_class"),
+    )
+
+
+def lowest_usual_ratios(documents: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+    """Per ``language`` and ``length_class``: the ``lowest_usual`` ratio of all texts within band.
+
+    Quartiles are read off a histogram. Shorter texts compress worse, so a limit above that of the
+    two classes before it can only come from a flood of copies, and gives way to theirs.
+    """
+    sizes = measure_texts(F.col("document.text"), partial(_measure_sizes, rules.level), _SIZES)
+    packed, n_bytes = sizes["packed_bytes"], sizes["n_bytes"]
+    in_band = _band_verdict(packed, n_bytes, rules.bands).isNull()
+    quartiles = (
+        _with_peers(documents)
+        .withColumn("ratio", F.when(in_band, F.round(F.try_divide(packed, n_bytes), 3)))
+        .groupBy(*_PEERS, "ratio")
+        .count()
+        .groupBy(*_PEERS)
+        .agg(*named(q="percentile(ratio, array(0.25, 0.5, 0.75), count)"))
+    )
+    limit = f"least(q[0] - {rules.fence}d * (q[2] - q[0]), (1 - {rules.min_shortfall}d) * q[1])"
+    nearby = Window.partitionBy("language").orderBy("length_class").rowsBetween(-2, 0)
+    return quartiles.select(*_PEERS, F.min(F.expr(limit)).over(nearby).alias("lowest_usual"))
+
+
+def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
+    limits = materialize(lowest_usual_ratios(documents, rules), "usual-ratios")
+    findings = (column.alias(name) for name, column in _findings(rules).items())
+    return lookup_join(_with_peers(documents), limits, _PEERS).select("document", *findings)
+
+
 def _findings(rules: QualityRules) -> dict[str, Column]:
     measure = partial(_measure, rules.level, rules.chunk_bytes)
-    measures = measure_texts(F.col("text"), measure, _MEASURES)
+    measures = measure_texts(F.col("document.text"), measure, _MEASURES)
     n_words, n_bytes, packed = measures["n_words"], measures["n_bytes"], measures["packed_bytes"]
 
     def odd_bytes(packed_chunk: Column, bytes_left: Column) -> Column:
@@ -135,6 +194,7 @@ def _findings(rules: QualityRules) -> dict[str, Column]:
         F.when(too_short, "too_short").when(repeats_words, "repeated_words"),
         _band_verdict(packed, n_bytes, rules.bands),
         F.when(odd_share > rules.max_odd_share, "odd_chunks"),
+        F.when(packed < n_bytes * F.col("lowest_usual"), "unusually_repetitive"),
     )
     return {
         **{name: measures[name] for name in _COUNTS},
@@ -152,16 +212,16 @@ def assess_quality(documents: DataFrame, rules: QualityRules = DEFAULT_RULES) ->
     The counts are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier one) and ``n_repeat_words`` (words in
     three-word windows that occur twice or more). ``base_failed`` says that there are too few words
-    or too many repeated ones; the bands decide the rest. Nothing is shuffled.
+    or too many repeated ones; compression decides the rest. Only a histogram is shuffled.
 
     A null or empty text has zero counts and null ratios, and is too short. Long texts are measured
-    whole. A value exactly on a limit passes. Each row is judged alone, so null ids and repeated
-    rows stay as they are, other columns are ignored, and no rows give no rows.
+    whole. A value exactly on a limit passes. Texts with a null ``lang``, or without that column,
+    are each other's peers. Null ids and repeated rows stay as they are, other columns are ignored,
+    and no rows give no rows.
     """
-    findings = (column.alias(name) for name, column in _findings(rules).items())
-    return documents.select("doc_id", *findings)
+    return _judged(documents, rules).select("document.doc_id", "*").drop("document")
 
 
 def keep_good_documents(documents: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns."""
-    return documents.where(_findings(rules)["kept"])
+    return _judged(documents, rules).where("kept").select("document.*")

@@ -50,6 +50,17 @@ def test_limits_follow_the_length_and_a_tie_passes(spark):
     assert found == ["repetitive", None, "incompressible"]
 
 
-def test_filtering_measures_each_text_once_and_shuffles_nothing(spark, odd_dir):
+def test_a_text_is_held_against_its_own_language_even_in_a_flood_of_copies(spark):
+    author, terse = Author(12), Author(12, "ab ba ca da ac ed de".split())
+    rows = [(n, author.prose(author.randint(300, 700)), "aa") for n in range(200)]
+    rows += [(1000, " ||| ".join(author.words(300)), "aa")]
+    rows += [(2000 + n, terse.prose(500), "bb") for n in range(20)]
+    rows += [(3000, Author(12, list("abcdefghijklmnopqrstuvwxyz")).prose(900), "aa")] * 300
+    verdicts = assess_quality(spark.createDataFrame(rows, ["doc_id", "text", "lang"]))
+    rejected = verdicts.where("NOT kept").select("doc_id", "reason")
+    assert_same_rows(rejected, [(1000, "unusually_repetitive")])
+
+
+def test_filtering_measures_each_text_once_and_shuffles_no_text(spark, odd_dir):
     plan = physical_plan(keep_good_documents(spark.read.parquet(f"{odd_dir}/documents.parquet")))
-    assert plan.count("measures(") == 1 and "Exchange" not in plan
+    assert plan.count("measures(") == 1 and "Exchange hashpartitioning" not in plan
