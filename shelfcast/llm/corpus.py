@@ -36,7 +36,10 @@ class Corpus:
         rows, ids = documents.agg(F.count("*"), F.count_distinct("doc_id")).first()
         if rows == ids:
             return cls(packed.withColumn("row_key", F.col("document.doc_id").cast("long")), True)
-        in_order = packed.orderBy(F.asc_nulls_last("document.doc_id"), "document.text")
+        # Sorting by the input partition last lets even identical rows go to different tasks.
+        in_order = packed.withColumn("row_key", F.spark_partition_id()).orderBy(
+            F.asc_nulls_last("document.doc_id"), "document.text", "row_key"
+        )
         numbered = in_order.withColumn("row_key", F.monotonically_increasing_id())
         return cls(materialize(numbered, "numbered"), False)
 

@@ -35,6 +35,9 @@ from shelfcast.operators.sizing import shuffle_partitions
 # The text whose shingles one task counts at a time.
 _BUCKET_BYTES = 4 * BLOCK_BYTES
 
+# Parquet is read thousands of rows at a time, so a stored row must stay small.
+_ENTRIES_PER_ROW = 64
+
 _MEMBERS = "members array<struct<block long, circle long, row_key long, size long>>"
 _REPORTS = (
     "bucket long, block long, shingles array<long>, circles array<int>, holders array<int>, "
@@ -97,7 +100,7 @@ def _report_block(width: int, buckets: int, rows: pa.RecordBatch) -> Columns:
 
 
 def _count_bucket(reports: pa.Table) -> Columns:
-    """One row: the circles passed on, and their share of each run that has several holders."""
+    """The circles passed on, and their share of each run that has several holders."""
     shingles, counts = flat(reports["shingles"])
     order = np.argsort(shingles)
     firsts, entries = runs(changes(shingles[order]))
@@ -122,9 +125,10 @@ def _count_bucket(reports: pa.Table) -> Columns:
         weight=weights,
     )
     members = reports["members"].combine_chunks().flatten()
+    offsets = np.arange(0, max(len(shares), len(members)) + _ENTRIES_PER_ROW, _ENTRIES_PER_ROW)
     return {
-        "shares": lists(offsets_of([len(shares)]), shares),
-        "members": lists(offsets_of([len(members)]), members),
+        "shares": lists(np.minimum(offsets, len(shares)), shares),
+        "members": lists(np.minimum(offsets, len(members)), members),
     }
 
 
