@@ -65,10 +65,9 @@ def passing_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[st
 
 
 def move_contents(spark: SparkSession, folder: str, target: str, prefix: str = "") -> None:
-    """Move a finished write's files into ``target``, its ``_SUCCESS`` marker last.
+    """Add a finished write's data files to ``target`` by moving them, named with ``prefix``.
 
-    Data files get ``prefix`` before their names. Nothing in ``target`` is replaced, and a call that
-    was cut short is completed by calling again.
+    Nothing in ``target`` is replaced, and a call that was cut short is completed by calling again.
     """
     make_folder(spark, target)
     file_system, path = _locate(spark, folder)
@@ -77,7 +76,6 @@ def move_contents(spark: SparkSession, folder: str, target: str, prefix: str = "
             source, moved = join_path(folder, name), join_path(target, prefix + name)
             if not file_system.rename(_locate(spark, source)[1], _locate(spark, moved)[1]):
                 raise OSError(f"{source} could not be moved to {moved}")
-    write_text(spark, join_path(target, "_SUCCESS"), "")
 
 
 def fingerprint(spark: SparkSession, location: str) -> str:

@@ -11,8 +11,6 @@ from shelfcast.settings import QUERY_WAREHOUSE
 from shelfcast.sources import files
 from shelfcast.sources.scratch import scratch_folder
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -66,17 +64,20 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's schema and rows, and return the table as stored.
 
-        The new rows are written beside an existing table first, so a write that fails leaves it as
-        it was. They may even be computed from it.
+        Where there is a table already, the new rows are first written beside it. So rows that can't
+        be computed leave it as it was, and they may even be computed from it. Should copying them
+        over it fail, they stay beside it.
         """
         location = self.table_path(name)
         if files.exists(self.spark, location):
             with files.passing_folder(self.spark, self.root, f"_{name}") as folder:
                 staged = files.join_path(folder, "rows")
                 rows.write.parquet(staged)
-                no_rows = self.spark.read.parquet(staged).limit(0)
-                no_rows.write.mode("overwrite").option(_MARK_SUCCESS, False).parquet(location)
-                files.move_contents(self.spark, staged, location)
+                try:
+                    self.spark.read.parquet(staged).write.mode("overwrite").parquet(location)
+                except Exception:
+                    files.move_contents(self.spark, staged, f"{folder}.unpublished")
+                    raise
         else:
             rows.write.parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
