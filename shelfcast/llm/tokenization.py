@@ -3,11 +3,12 @@
 import json
 import os
 from functools import partial
-from itertools import chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,10 @@ from shelfcast.llm.blocks import BLOCK_BYTES, Columns, TextBlock, map_blocks
 
 ID_TYPE = np.dtype("<u4")
 
-# Bounds on what a worker remembers: about 70 MB.
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_WORD_BYTES = 32
-_WORDS_PER_CALL = 64
+# A worker that remembers more words and ids than this starts afresh.
+_REMEMBERED_BYTES = 96 << 20
+_WORDS_PER_STRING = 512
+_STRINGS_PER_CALL = 64
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -66,7 +67,7 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.remembered: dict[bytes, bytes] = {}
+        self.remembered = pa.table(dict.fromkeys(("word", "ids"), pa.array([], pa.large_binary())))
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which the texts meet."""
@@ -76,37 +77,36 @@ class Encoder:
         breaks[block.offsets] = True
         cuts = np.flatnonzero(breaks)
         words = TextBlock(block.data, cuts).to_arrow().dictionary_encode()
-        uses = np.bincount(words.indices.to_numpy())
-        known = pa.array(self._look_up(words.dictionary.to_numpy(False), uses), pa.large_binary())
-        ids = TextBlock.of(known.take(words.indices))
+        ids = TextBlock.of(self._look_up(words.dictionary).take(words.indices))
         offsets = ids.offsets[np.searchsorted(cuts, block.offsets)] // ID_TYPE.itemsize
         return np.frombuffer(ids.data, ID_TYPE), offsets
 
     def _encode_whole(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-        texts = [text.decode() for text in block]
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), ID_TYPE)
-        return ids, offsets_of(list(map(len, encodings)))
-
-    def _look_up(self, words: np.ndarray, uses: np.ndarray) -> list[bytes]:
-        """Each word's ids as bytes. Once memory is half full, only recurring words get in."""
-        found = list(map(self.remembered.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        fewest_uses = 1 if 2 * len(self.remembered) < _REMEMBERED_WORDS else 2
-        recurs = (uses[new] >= fewest_uses).tolist()
-        for place, word, ids, keep in zip(new, words[new], self._encode_words(words[new]), recurs):
-            found[place] = ids
-            if keep and len(word) <= _REMEMBERED_WORD_BYTES:
-                self.remembered[word] = ids
-        if len(self.remembered) > _REMEMBERED_WORDS:
-            self.remembered.clear()
-        return found
-
-    def _encode_words(self, words: np.ndarray) -> TextBlock:
+        encoded = [
+            np.array(encoding.ids, ID_TYPE)
+            for texts in batched(map(bytes.decode, block), _STRINGS_PER_CALL)
+            for encoding in self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+        ]
+        return np.concatenate([np.empty(0, ID_TYPE), *encoded]), offsets_of(list(map(len, encoded)))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
+        if self.remembered.nbytes > _REMEMBERED_BYTES:
+            self.remembered = self.remembered.schema.empty_table()
+        places = pc.index_in(self.remembered["word"], words)
+        known, known_ids = places.drop_null(), self.remembered["ids"].filter(places.is_valid())
+        new = np.delete(np.arange(len(words)), known.to_numpy())
+        new_words = words.take(new)
+        new_ids = self._encode_words(TextBlock.of(new_words)).to_arrow()
+        learned = pa.table({"word": new_words, "ids": new_ids})
+        self.remembered = pa.concat_tables([self.remembered, learned])
+        in_order = np.argsort(np.concatenate([known.to_numpy(), new]))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(in_order)
+
+    def _encode_words(self, block: TextBlock) -> TextBlock:
         """Encode words in strings of many, which saves calls, and part the ids by their bytes."""
-        block = TextBlock.of(pa.array(words, pa.large_binary()))
         ends_string = ~_word_breaks(block.data)[block.offsets]
-        ends_string[::_WORDS_PER_CALL] = True
+        ends_string[::_WORDS_PER_STRING] = True
         ids, _ = self._encode_whole(TextBlock(block.data, block.offsets[ends_string]))
         offsets = np.searchsorted(offsets_of(self.token_bytes[ids]), block.offsets)
         return TextBlock(ids.tobytes(), offsets * ID_TYPE.itemsize)
@@ -150,4 +150,4 @@ def tokenize_into_pieces(
     shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
     text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
     cut = partial(_cut_pieces, shared, end_id, capacity)
-    return map_blocks(documents.select("doc_id", text), cut, _PIECES, 2 * BLOCK_BYTES)
+    return map_blocks(documents.select("doc_id", text), cut, _PIECES, 8 * BLOCK_BYTES)

@@ -54,7 +54,7 @@ def test_the_plan_does_not_grow_with_the_number_of_pieces():
 @pytest.mark.usefixtures("tokenizers_present")
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "word_bpe_49k.json"])
 def test_remembering_words_changes_no_id(name, monkeypatch):
-    monkeypatch.setattr(tokenization, "_REMEMBERED_WORDS", 300)
+    monkeypatch.setattr(tokenization, "_REMEMBERED_BYTES", 30_000)
     pick, file = random.Random(17), queries.tokenizer_file(name)
     parts = [*" " * 8, *"\n\n\t\r\x00\x1c\x85\xa0 　'.1aé大😀", "'s", "the", "<|endoftext|>"]
     encoder, plain = Encoder(Path(file).read_text()), Tokenizer.from_file(file)
