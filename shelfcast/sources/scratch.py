@@ -22,7 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
+    local = f"file:{tempfile.gettempdir()}"
+    context.setCheckpointDir(files.make_temporary_folder(spark, local, "shelfcast"))
     return context.getCheckpointDir()
 
 

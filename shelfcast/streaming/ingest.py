@@ -43,7 +43,7 @@ class DemandRouter:
 
         A file whose header can't be bound is listed in ``refused_files``, and the others go on.
         """
-        paths = [row.path for row in arrived.collect()]
+        paths = [files.literally(row.path) for row in arrived.collect()]
         bound, refused = [], []
         for header, group in files_by_header(self._spark, paths).items() if paths else ():
             try:

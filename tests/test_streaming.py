@@ -118,12 +118,12 @@ def test_a_restored_file_is_read_however_old_it_is(spark, warehouse, landing):
 def test_each_csv_file_is_bound_by_its_own_header_or_set_aside(warehouse, landing):
     # Made-up files, one of them without a quantity column.
     job, folder = jobs.ingest_demand(Landing(landing.folder), warehouse), Path(landing.folder)
-    (folder / "a b%20.csv").write_text(f"{DEMAND_EXTRACT.header}\n1,2024-03-05,10,1,2.0,No,,,,\n")
+    (folder / "a [1]%20.csv").write_text(f"{DEMAND_EXTRACT.header}\n1,2024-03-05,10,1,2.0,No,,,,\n")
     job.catch_up()
     reordered = "price,Date,STORE ID,Product ID,Promotions,Sales Quantity\n2,2024-03-06,10,1,Yes,20"
-    (folder / "re ordered.csv").write_text(reordered)
+    (folder / "re {ordered}.csv").write_text(reordered)
     (folder / "odd.csv").write_text("Date,Price,Promotions\n2024-03-05,1,No\n")
-    make_a_month_old(folder / "re ordered.csv")
+    make_a_month_old(folder / "re {ordered}.csv")
     job.catch_up()
     assert tuples(job.result()) == [("accepted", "2024-03", 2, 21, 1)]
     (refused,) = DemandRouter(warehouse).read("refused_files").collect()
