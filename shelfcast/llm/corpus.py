@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import require_columns
+from shelfcast.functions.formulas import derive, named, union_all
+from shelfcast.operators.sizing import is_broadcast_by_spark
 from shelfcast.operators.skew import lookup_join
 from shelfcast.sources.scratch import materialize, materialized
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A filter of keys is broadcast as no more than this many cells of 64 bits.
+_FILTER_CELLS = 1 << 20
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -61,12 +66,28 @@ class Corpus:
         return lookup_join(rows, self.texts.select("row_key", "doc_id").toDF(key, name), [key])
 
     def without(self, row_keys: DataFrame) -> DataFrame:
-        """The documents, with their own columns, less those with one of the row keys.
-
-        The keys are stored first: knowing their size, Spark moves no text if they are few.
-        """
+        """The documents, with their own columns, less those with one of the row keys."""
         unwanted = materialize(row_keys.toDF("row_key"), "unwanted")
-        return self.rows.join(unwanted, "row_key", "left_anti").select("document.*")
+        return sparse_join(self.rows, unwanted, "row_key", "left_anti").select("document.*")
+
+
+def sparse_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """A ``left`` or ``left_anti`` join of heavy rows to a stored lookup that few of them match.
+
+    Where the lookup is too large to broadcast, a bit filter of its keys lets the rows that can't
+    match pass by the shuffle. The filter's size is bounded: too many keys only make it less sharp.
+    """
+    if is_broadcast_by_spark(lookup):
+        return rows.join(lookup, key, how)
+    cell, bit = f"shiftright(xxhash64({key}), 6) & {_FILTER_CELLS - 1}", f"xxhash64({key}) & 63"
+    bits = named(_bits=f"bit_or(shiftleft(1L, int({bit})))")
+    cells = lookup.groupBy(*named(_cell=cell)).agg(*bits)
+    marked = derive(rows, _cell=cell).join(F.broadcast(cells), "_cell", "left")
+    possible, impossible = (
+        marked.where(f"bit_get(zeroifnull(_bits), int({bit})) = {is_set}").select(*rows.columns)
+        for is_set in (1, 0)
+    )
+    return union_all([lookup_join(possible, lookup, [key], how), impossible])
 
 
 @contextmanager

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.formulas import named, quoted
-from shelfcast.llm.corpus import working_tables
+from shelfcast.llm.corpus import sparse_join, working_tables
 from shelfcast.operators.skew import lookup_join
 from shelfcast.sources import files
 from shelfcast.sources.scratch import materialize, scratch_folder
@@ -243,5 +243,5 @@ class SecretLedger:
         before = "transform(gaps, gap -> string(substring(content, gap.start + 1, gap.length)))"
         parts = F.expr(f"array_append({before}, string(substring(content, tail + 1)))")
         text = F.coalesce(F.array_join(parts, marker), F.col("content").cast("string"))
-        joined = lookup_join(packed, materialize(clear_parts, "clear"), ["blob_id"])
+        joined = sparse_join(packed, materialize(clear_parts, "clear"), "blob_id", "left")
         return joined.select(F.col("document").withField("text", text).alias("it")).select("it.*")

@@ -77,3 +77,5 @@ def test_no_pair_is_lost_when_items_share_stock_phrases(spark):
     )
     assert len(expected) > 30
     assert_same_rows(found.matches().drop("tiles"), expected)
+    clean = set(range(len(texts))) - {doc_id for doc_id, *_ in expected}
+    assert_same_rows(found.clean_documents().select("doc_id"), [(doc_id,) for doc_id in clean])
