@@ -13,7 +13,10 @@ from shelfcast.operators.sizing import is_broadcast_by_spark
 from shelfcast.operators.skew import lookup_join
 from shelfcast.sources.scratch import materialize, materialized
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WORKING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12000000",
+}
 
 # A filter of keys is broadcast as no more than this many cells of 64 bits.
 _FILTER_CELLS = 1 << 20
@@ -95,10 +98,11 @@ def working_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """A function that stores a step's result on shared storage until the block ends.
 
     A stored step is never computed again, so meanwhile Spark may free its shuffle files at once.
-    The disk then has to hold the largest step rather than the sum of all.
+    The disk then has to hold the largest step rather than the sum of all. Texts also go to Python
+    in smaller batches than usual, as each batch is held on both sides.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
     with ExitStack() as tables:
-        tables.callback(spark.conf.set, _SHUFFLE_CLEANUP, before)
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        for setting, value in _WHILE_WORKING.items():
+            tables.callback(spark.conf.set, setting, spark.conf.get(setting))
+            spark.conf.set(setting, value)
         yield lambda rows: tables.enter_context(materialized(rows, purpose))

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.formulas import named, quoted
+from shelfcast.llm.corpus import working_tables
 from shelfcast.operators.running_totals import running_totals
 from shelfcast.schemas import BIGINT, schema_of
 from shelfcast.session import small_table
-from shelfcast.sources.scratch import materialize
 
 
 class Placement(NamedTuple):
@@ -102,16 +102,17 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     carried = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     row = F.struct(*map(quoted, carried)).alias("row")
-    stored = materialize(pieces.select("length", F.lit(1).alias("pieces"), row), "pieces")
-    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    counts = dict(stored.groupBy(fitting).count().collect())
-    if None in counts:
-        raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
+    with working_tables(pieces.sparkSession, "pieces") as store:
+        stored = store(pieces.select("length", F.lit(1).alias("pieces"), row))
+        fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
+        counts = dict(stored.groupBy(fitting).count().collect())
+        if None in counts:
+            raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
+        order = ["row.doc_id", "row.piece", F.xxhash64("row")]
+        ranked = running_totals(stored, order, ["pieces"], ["length"])
 
     schema = schema_of(**dict.fromkeys(Placement._fields, BIGINT))
     plan = small_table(pieces.sparkSession, best_fit_decreasing(counts, capacity), schema)
-    order = ["row.doc_id", "row.piece", F.xxhash64("row")]
-    ranked = running_totals(stored, order, ["pieces"], ["length"])
     placed = ranked.join(F.broadcast(plan), "length").where(
         "running_pieces > first_rank AND running_pieces <= end_rank"
     )

@@ -20,7 +20,7 @@ from shelfcast.llm.blocks import BLOCK_BYTES, Columns, TextBlock, map_blocks
 ID_TYPE = np.dtype("<u4")
 
 # A worker that remembers more words and ids than this starts afresh.
-_REMEMBERED_BYTES = 96 << 20
+_REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_STRING = 512
 _STRINGS_PER_CALL = 64
 
@@ -150,4 +150,4 @@ def tokenize_into_pieces(
     shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
     text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
     cut = partial(_cut_pieces, shared, end_id, capacity)
-    return map_blocks(documents.select("doc_id", text), cut, _PIECES, 8 * BLOCK_BYTES)
+    return map_blocks(documents.select("doc_id", text), cut, _PIECES, 4 * BLOCK_BYTES)
