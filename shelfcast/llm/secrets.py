@@ -61,9 +61,16 @@ GENERIC_RULES = (
     Rule("hex", "[0-9a-f]{16,}"),
 )
 
+# A key reaches to its closing line, whatever headers, indents or escapes lie between. One that was
+# cut off reaches as far as its lines of Base64 do.
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_CLOSED_KEY = rf"(?:(?!-----)[\s\S])*+-----END {_KEY_LABEL}"
+_CUT_OFF_KEY = r"(?:[A-Za-z0-9+/=\\]|[\r\n][ \t]*+)*+"
+_PRIVATE_KEY = f"-----BEGIN {_KEY_LABEL}(?:{_CLOSED_KEY}|{_CUT_OFF_KEY})"
+
 # Published formats of widely used credentials.
 FORMAT_RULES = (
-    Rule("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*", "-----BEGIN"),
+    Rule("private_key", _PRIVATE_KEY, needle="-----BEGIN"),
     Rule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}", needle="_"),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}", needle="xox"),
     Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}", needle="k_live_"),
@@ -159,9 +166,14 @@ class SecretLedger:
         files.make_folder(self.spark, self.root)
         return self.spark.read.schema(_LEDGER).parquet(self.root)
 
+    def _entries_for(self, places: DataFrame) -> DataFrame:
+        """The rows about the blobs of one run. If that is small, no other row is shuffled."""
+        return self.entries().join(places.select("blob_id").distinct(), "blob_id", "left_semi")
+
     def _unseen(self, places: DataFrame) -> DataFrame:
         """Each blob that lacks some ``rule_versions``, with one place to read it from."""
-        seen = self.entries().groupBy("blob_id").agg(F.collect_set("rule_versions").alias("seen"))
+        known = self._entries_for(places)
+        seen = known.groupBy("blob_id").agg(F.collect_set("rule_versions").alias("seen"))
         blobs = places.groupBy("blob_id").agg(F.min(F.xxhash64("place")).alias("place_hash"))
         in_force = F.lit([rule.version for rule in self.rules]).cast("array<string>")
         lacking = F.coalesce(F.array_except(in_force, F.flatten("seen")), in_force)
@@ -183,9 +195,9 @@ class SecretLedger:
                 scanned.write.mode("append").parquet(self.root)
         return places
 
-    def _findings(self) -> DataFrame:
-        """A row per finding of a rule in force."""
-        found = self.entries().select("blob_id", F.inline("findings"))
+    def _findings(self, places: DataFrame) -> DataFrame:
+        """A row per finding of a rule in force, in the blobs of one run."""
+        found = self._entries_for(places).select("blob_id", F.inline("findings"))
         rule = F.try_element_at(_definitions(self.rules), F.col("rule_version"))
         return found.withColumn("rule", rule).where("rule IS NOT NULL")
 
@@ -203,7 +215,7 @@ class SecretLedger:
         in_order = "sort_array(collect_set(struct(start, rule.rank, end, rule.kind)))"
         findings = f"transform({in_order}, it -> struct(it.kind, it.start, it.end))"
         kind = "array<struct<kind string, start long, end long>>"
-        by_blob = self._findings().groupBy("blob_id").agg(F.expr(findings).alias("findings"))
+        by_blob = self._findings(places).groupBy("blob_id").agg(*named(findings=findings))
         return lookup_join(places, materialize(by_blob, "findings"), ["blob_id"]).select(
             "place.*",
             F.lower(F.hex("blob_id")).alias("blob_id"),
@@ -216,7 +228,7 @@ class SecretLedger:
         Findings that overlap or touch share one marker. A text without findings, null included,
         stays as it is.
         """
-        self._catch_up(documents, ["doc_id"])
+        places = self._catch_up(documents, ["doc_id"])
         earlier = (
             Window.partitionBy("blob_id")
             .orderBy("byte_start")
@@ -225,7 +237,7 @@ class SecretLedger:
         gap = "struct(zeroifnull(hidden_to) AS start, byte_start - zeroifnull(hidden_to) AS length)"
         opens_span = "hidden_to IS NULL OR byte_start > hidden_to"
         clear_parts = (
-            self._findings()
+            self._findings(places)
             .withColumn("hidden_to", F.max("byte_end").over(earlier))
             .groupBy("blob_id")
             .agg(

@@ -57,6 +57,34 @@ def test_known_formats_are_found(spark, ledger):
     assert [[it.kind for it in row.findings] for row in found] == [[kind] for kind in texts]
 
 
+def test_a_private_key_is_redacted_whole_however_it_is_laid_out(spark, ledger):
+    def key(label: str, between: str, *lines: str) -> str:
+        return between.join([f"-----BEGIN {label}-----", *lines, f"-----END {label}-----"])
+
+    line = "Zz+/" * 16
+    keys = [
+        key("RSA PRIVATE KEY", "\r\n", "Proc-Type: 4,ENCRYPTED", "", line),
+        key("PRIVATE KEY", r"\n", line, line),
+        key("OPENSSH PRIVATE KEY", "\n    ", line, line),
+        key("PGP PRIVATE KEY BLOCK", " ", line, "=ZzZz"),
+        key("EC PRIVATE KEY", "\n", *[line] * 5000),
+    ]
+    cut_off = [whole[: whole.rindex(line) + 9] for whole in (keys[1], keys[2], keys[4])]
+    cases = {f"{each} stays {each}, too": "[REDACTED] stays [REDACTED], too" for each in keys}
+    cases |= {f"{each} stays {keys[0]}": "[REDACTED] stays [REDACTED]" for each in cut_off}
+    public = key("PUBLIC KEY", "\n", line)
+    cases[public] = public
+    redacted = ledger.redact(documents_of(spark, enumerate(cases)))
+    assert_same_rows(redacted.select("doc_id", "text"), enumerate(cases.values()))
+
+
+def test_a_small_run_takes_only_its_own_entries_from_the_ledger(spark, ledger):
+    ledger.scan(documents_of(spark, [(n, f"{n} {HEX}") for n in range(500)]))
+    found = ledger.scan(documents_of(spark, [(1, f"7 {HEX}"), (2, "new")]))
+    assert tuples(found.selectExpr("doc_id", "size(findings)")) == [(1, 1), (2, 0)]
+    assert spark.read.parquet(*found.inputFiles()).count() <= 4
+
+
 def test_only_unseen_blob_and_rule_pairs_are_scanned(spark, ledger):
     def scan(ledger: SecretLedger, *versions: tuple) -> list[tuple]:
         history = spark.createDataFrame(versions, "path string, commit int, text string")
