@@ -31,6 +31,7 @@ from shelfcast.sources.scratch import materialize
 
 _LETTER_BYTES = bytes(byte > 0x7F or chr(byte).isalnum() for byte in range(256))
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
+_UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 
 _FILTER_BITS_PER_SEED = 1024
 _MOST_FILTER_BITS = 1 << 28
@@ -103,8 +104,9 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, shortest: int) -> list[tupl
 
 
 def _words(texts: pa.Array) -> Words:
-    """Runs of letters and digits, in lower case."""
-    spaced = pc.replace_substring_regex(texts, _OTHER_PUNCTUATION, " ")
+    """Runs of letters and digits in lower case, and single Chinese or Japanese characters."""
+    breaks = f"({_UNSPACED_SCRIPTS})|{_OTHER_PUNCTUATION}"
+    spaced = pc.replace_substring_regex(texts, breaks, r" \1 ")
     return TextBlock.of(pc.utf8_lower(spaced)).words(_LETTER_BYTES)
 
 

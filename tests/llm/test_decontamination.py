@@ -59,6 +59,18 @@ def test_reordered_and_restyled_items_are_caught_and_repeats_count_once(spark):
     assert_same_rows(found.clean_documents().select("doc_id"), [(2,), (4,)])
 
 
+def test_chinese_and_japanese_items_are_found_inside_unspaced_text(spark):
+    items = ["小猫每天早上在窗边喝三碗牛奶", "あかいロボットは毎朝山でパンを焼く"]
+    texts = [
+        f"他们说{items[0]}然后睡觉",
+        "有人在窗边喝三碗牛奶而小猫每天早上都看着",
+        f"むかし{items[1]}といいました",
+        "小狗每周晚上在门边喝两杯牛奶",
+    ]
+    found = find_contamination(documents_of(spark, enumerate(texts)), benchmark_of(spark, items))
+    assert_same_rows(found.matches().drop("tiles"), [(0, 0, 1.0), (1, 0, 1.0), (2, 1, 1.0)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_no_pair_is_lost_when_items_share_stock_phrases(spark):
     pick = random.Random(14)
