@@ -81,10 +81,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(_documents(spark, data_dir), benchmark).verdicts()
 
 
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """The documents as token ids, in pieces that fit a training sequence."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER)
+    return tokenize_into_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+
+
 def packing_layout(documents: DataFrame) -> DataFrame:
     """The place of every piece of the documents, with a checksum in place of its ids."""
-    tokenizer = tokenizer_file(PACKING_TOKENIZER)
-    pieces = tokenize_into_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    pieces = training_pieces(documents)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
