@@ -3,17 +3,34 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 source tables. All but the last return the columns they were given. Null values, repeated rows and
 empty tables are treated as each stage's operator describes.
+
+``run`` gives the place of every piece. As a script, this also keeps each stage's documents and the
+token ids to train on.
 """
 
+import argparse
+from hashlib import sha256
+from pathlib import Path
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.corpus import working_tables
 from shelfcast.llm.decontamination import find_contamination
 from shelfcast.llm.jaccard import find_near_duplicates
+from shelfcast.llm.packing import assemble_sequences, pack_pieces
 from shelfcast.llm.quality import keep_good_documents
-from shelfcast.llm.queries import packing_layout
-from shelfcast.llm.secrets import SecretLedger
+from shelfcast.llm.queries import (
+    PACKING_TOKENIZER,
+    SEQUENCE_TOKENS,
+    packing_layout,
+    tokenizer_file,
+    training_pieces,
+)
+from shelfcast.llm.secrets import DEFAULT_RULES, SecretLedger
+from shelfcast.session import build_session
+from shelfcast.sources import files
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.warehouse import Warehouse
 
@@ -68,3 +85,53 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(packing(spark, docs, sf_dir), "packed")
+
+
+def _fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return assemble_sequences(pack_pieces(training_pieces(docs), SEQUENCE_TOKENS))
+
+
+def _further_inputs(source: Warehouse) -> dict[str, str]:
+    """For each step that reads more than documents, a text that changes whenever that does."""
+    benchmark = source.table_path("benchmark")
+    return {
+        "benchmark_decontamination": files.fingerprint(source.spark, benchmark),
+        "secret_scans": " ".join(rule.version for rule in DEFAULT_RULES),
+        "sequences": sha256(Path(tokenizer_file(PACKING_TOKENIZER)).read_bytes()).hexdigest(),
+    }
+
+
+def build_training_data(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, str]:
+    """Keep each cleaning stage's documents and the packed ``sequences``; return their folders.
+
+    A step that has finished on the same inputs is not done again. So a stopped build resumes, and a
+    new benchmark costs no second search for near duplicates. Every result gets a folder of its own
+    in ``out_dir``, and none is ever replaced: a training run can go on reading an earlier one.
+    """
+    source, output = Warehouse(spark, sf_dir), Warehouse(spark, out_dir)
+    docs, further_inputs = source.read("documents"), _further_inputs(source)
+    origin, results = files.fingerprint(spark, source.table_path("documents")), {}
+    for name, step in [*STAGES[:-1], ("sequences", _fill_sequences)]:
+        inputs = sha256(f"{origin} {further_inputs.get(name, '')}".encode()).hexdigest()
+        edition = output.note(name, inputs)
+        if not (edition and files.exists(spark, output.path(name, edition))):
+            edition = uuid4().hex
+            step(spark, docs, sf_dir).write.parquet(output.path(name, edition))
+            output.leave_note(name, inputs, edition)
+        origin, results[name] = edition, output.path(name, edition)
+        docs = spark.read.parquet(results[name])
+    return results
+
+
+def main() -> None:
+    """Build the training data, and say how many rows each step left and where."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data", help="the folder with the tables documents and benchmark")
+    parser.add_argument("out", help="the folder in which to keep every step's result")
+    options, spark = parser.parse_args(), build_session()
+    for name, folder in build_training_data(spark, options.data, options.out).items():
+        print(f"{name}: {spark.read.parquet(folder).count()} rows in {folder}")
+
+
+if __name__ == "__main__":
+    main()
