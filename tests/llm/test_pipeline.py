@@ -1,10 +1,16 @@
 """The corpus pipeline on planted cases. The password in them is made up."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from shelfcast.llm.queries import PACKING_TOKENIZER, tokenizer_file
+from shelfcast.llm.tokenization import ID_TYPE
 from tests.llm.texts import Author, write_corpus
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, failing
 
 pytestmark = pytest.mark.usefixtures("tokenizers_present")
 
@@ -39,3 +45,30 @@ def test_each_stage_acts_on_its_own_case_and_on_nothing_else(spark, tmp_path):
 def test_odd_and_empty_tables_run_to_the_end(spark, request, tables, expected):
     packed = corpus_pipeline.run(spark, request.getfixturevalue(tables))
     assert_same_rows(packed.where("piece = 0").select("doc_id"), [(each,) for each in expected])
+
+
+def test_a_build_resumes_follows_its_inputs_and_ends_in_token_ids(spark, tmp_path):
+    author = Author(22)
+    preface, item = author.prose(80), author.prose(60)
+    texts = [f"{preface} password: correct-horse-battery", item, "too short"]
+    folder = write_corpus(tmp_path, list(enumerate(texts)))
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+
+    def build() -> dict[str, str]:
+        return corpus_pipeline.build_training_data(spark, folder, str(tmp_path / "out"))
+
+    def decoded(results: dict[str, str]) -> set[str]:
+        (sequence,) = spark.read.parquet(results["sequences"]).collect()
+        pieces = np.split(np.frombuffer(sequence.ids, ID_TYPE), sequence.offsets[1:])
+        return {tokenizer.decode(piece[:-1].tolist()) for piece in pieces}
+
+    with failing(corpus_pipeline, "find_contamination"), pytest.raises(OSError):
+        build()
+    with failing(corpus_pipeline, "find_near_duplicates"):
+        first = build()
+        assert build() == first
+        pq.write_table(pa.table({"item_id": [1], "text": [item]}), tmp_path / "benchmark.parquet")
+        second = build()
+    assert [name for name in first if first[name] == second[name]] == list(first)[:2]
+    assert decoded(first) == {f"{preface} [REDACTED]", item}
+    assert decoded(second) == {f"{preface} [REDACTED]"}
