@@ -14,7 +14,7 @@ from shelfcast.errors import CheckpointError
 from shelfcast.incremental.tables import MessageLog
 from shelfcast.marts.features import demand_features
 from shelfcast.modeling.demand_model import TreeSettings, train_demand_model
-from shelfcast.schemas import DEMAND_FEED, INVENTORY_FEED
+from shelfcast.schemas import DEMAND_FEED, INVENTORY, INVENTORY_FEED, PRICING, PRICING_FEED
 from shelfcast.sources.extracts import DEMAND_EXTRACT
 from shelfcast.sources.replay import land_extract
 from shelfcast.sources.warehouse import read_source, read_sources
@@ -26,6 +26,7 @@ from tests.support import (
     assert_matches_statement,
     assert_same_rows,
     day,
+    demand_of,
     failing,
     frame,
     instant,
@@ -115,6 +116,42 @@ def test_a_restored_file_is_read_however_old_it_is(spark, warehouse, landing):
     assert job.result().first().total_units == 2
 
 
+@pytest.mark.parametrize(
+    ("build", "schema", "needs"),
+    [
+        (jobs.demand_features, DEMAND_FEED, ["pricing"]),
+        (jobs.score_demand, DEMAND_FEED, ["pricing", "model"]),
+        (jobs.monthly_sales, DEMAND_FEED, ["demand"]),
+        (jobs.quality_monitor, DEMAND_FEED, []),
+        (jobs.reorder_alerts, INVENTORY_FEED, []),
+        (jobs.current_inventory, INVENTORY_FEED, ["inventory"]),
+        (jobs.stock_position, INVENTORY_FEED, ["sales"]),
+        (jobs.price_history, PRICING_FEED, []),
+    ],
+)
+def test_a_restored_file_reaches_the_table_of_every_feed(
+    spark, warehouse, landing, build, schema, needs
+):
+    pricing = frame(spark, PRICING, [])
+    features = demand_features(demand_of(spark, sale(), sale(price=3.0)), pricing)
+    inputs = {
+        "pricing": lambda: pricing,
+        "demand": lambda: demand_of(spark),
+        "inventory": lambda: frame(spark, INVENTORY, []),
+        "sales": lambda: Landing(warehouse.path("sales")),
+        "model": lambda: train_demand_model(features, TreeSettings(trees=1)),
+    }
+    job = build(landing, warehouse, *(inputs[name]() for name in needs))
+    times = dict.fromkeys(["sent_at", "counted_at", "effective_at"], instant("2025-02-01"))
+    for number in (1, 2):
+        message = sale(message_id=number, store_id=number, stock_levels=0, reorder_point=5, **times)
+        frame(spark, schema, [message]).write.parquet(landing.folder, "append")
+        if number == 2:
+            make_a_month_old(*Path(landing.folder).iterdir())
+        job.catch_up()
+    assert job.result().count() == 2
+
+
 def test_each_csv_file_is_bound_by_its_own_header_or_set_aside(warehouse, landing):
     # Made-up files, one of them without a quantity column.
     job, folder = jobs.ingest_demand(Landing(landing.folder), warehouse), Path(landing.folder)
