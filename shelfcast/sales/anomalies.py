@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.formulas import derive, known, named
+from shelfcast.operators.portions import Portions
 from shelfcast.operators.skew import HotKeys
 from shelfcast.schemas import PAIR
 from shelfcast.sources.scratch import materialize
@@ -69,11 +70,14 @@ def sales_gaps(demand: DataFrame, inventory: DataFrame) -> DataFrame:
     A long gap without stockouts points to missing data rather than missed sales. Of equally
     long gaps, ``gap_start`` is the first silent day of the earliest.
     """
-    days = demand.where("sales_quantity > 0").select(*PAIR, "sales_date").dropna().distinct()
+    portions, pair_day = Portions.of(demand), [*PAIR, "sales_date"]
+    sales = demand.where(f"sales_quantity > 0 AND {known(*pair_day)}")
+    days = portions.aggregate(sales, pair_day, F.count("*")).select(*pair_day)
     day_no = F.row_number().over(Window.partitionBy(*PAIR).orderBy("sales_date"))
     # Consecutive days keep the same difference between their date and their number.
     streaks = (
-        days.withColumn("streak", F.date_sub("sales_date", day_no))
+        portions.deal(days, PAIR)
+        .withColumn("streak", F.date_sub("sales_date", day_no))
         .groupBy(*PAIR, "streak")
         .agg(*named(start="min(sales_date)", days="count(*)", silent_from="max(sales_date) + 1"))
     )
@@ -91,5 +95,6 @@ def sales_gaps(demand: DataFrame, inventory: DataFrame) -> DataFrame:
             )
         )
     )
-    stockouts = inventory.groupBy(*PAIR).agg(*named(stockout_frequency="avg(stockout_frequency)"))
+    frequency = named(stockout_frequency="avg(stockout_frequency)")
+    stockouts = portions.aggregate(inventory, PAIR, *frequency)
     return pairs.join(stockouts, PAIR, "left")
