@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions import exact
 from shelfcast.functions.formulas import derive, known, named
 from shelfcast.marts.cleaning import fill_unknown_factors
+from shelfcast.operators.portions import Portions
 from shelfcast.operators.skew import lookup_join
 from shelfcast.schemas import LABEL_COLUMNS, PAIR
 from shelfcast.sources.scratch import materialize
@@ -49,10 +50,12 @@ def factor_effects(demand: DataFrame) -> DataFrame:
     """Per label: its units against those expected from the usual level of each row's pair."""
     sales = fill_unknown_factors(demand.where(known(*PAIR, "sales_quantity")))
     counts = named(row_count="count(*)", units="sum(sales_quantity)")
-    groups = materialize(sales.groupBy(*PAIR, *LABEL_COLUMNS).agg(*counts), "pair-labels")
-    usual = groups.groupBy(*PAIR).agg(*named(usual="sum(units) / sum(row_count)"))
+    portions = Portions.of(demand)
+    groups = materialize(portions.aggregate(sales, [*PAIR, *LABEL_COLUMNS], *counts), "pair-labels")
+    usual = portions.aggregate(groups, PAIR, *named(usual="sum(units) / sum(row_count)"))
     sums = named(row_count="sum(row_count)", units="sum(units)", expected="sum(row_count * usual)")
-    combinations = lookup_join(groups, usual, PAIR, "inner").groupBy(*LABEL_COLUMNS).agg(*sums)
+    compared = lookup_join(groups, usual, PAIR, "inner", portions.count)
+    combinations = compared.groupBy(*LABEL_COLUMNS).agg(*sums)
     totals = named(
         row_count="sum(row_count)",
         units="sum(units)",

@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, physical_plan, settings, tuples
 PORTIONED_QUERIES = [
     "sales_rollup",
     "sales_gaps",
+    "factor_effects",
 ]
 
 
