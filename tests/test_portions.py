@@ -15,6 +15,7 @@ PORTIONED_QUERIES = [
     "sales_rollup",
     "sales_gaps",
     "factor_effects",
+    "duplicate_rows",
 ]
 
 
