@@ -16,6 +16,7 @@ PORTIONED_QUERIES = [
     "sales_gaps",
     "factor_effects",
     "duplicate_rows",
+    "quality_report",
 ]
 
 
