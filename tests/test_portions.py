@@ -17,6 +17,7 @@ PORTIONED_QUERIES = [
     "factor_effects",
     "duplicate_rows",
     "quality_report",
+    "duplicate_keys",
 ]
 
 
