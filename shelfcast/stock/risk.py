@@ -6,6 +6,7 @@ from shelfcast.forecasting.series import daily_units, usable_sales
 from shelfcast.functions.formulas import derive, named
 from shelfcast.functions.periods import History, date_literal
 from shelfcast.marts.cleaning import pricing_by_pair
+from shelfcast.operators.portions import Portions
 from shelfcast.schemas import PAIR
 from shelfcast.stock.positions import exact_sum, stock_positions, units_sold_in, with_sales_rate
 
@@ -56,8 +57,9 @@ def safety_stock_levels(
     Daily demand is measured from the pair's first sale on, with 0 for days without rows. Those
     days are never generated: their effect on mean and variance follows from their share.
     """
+    portions = Portions.of(demand)
     selling_days = (
-        daily_units(usable_sales(demand, history))
+        portions.deal(daily_units(usable_sales(demand, history)), PAIR)
         .groupBy(*PAIR)
         .agg(
             *named(

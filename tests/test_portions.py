@@ -18,6 +18,7 @@ PORTIONED_QUERIES = [
     "duplicate_rows",
     "quality_report",
     "duplicate_keys",
+    "safety_stock_levels",
 ]
 
 
