@@ -19,6 +19,7 @@ PORTIONED_QUERIES = [
     "quality_report",
     "duplicate_keys",
     "safety_stock_levels",
+    "lag_rolling_features",
 ]
 
 
