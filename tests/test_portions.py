@@ -20,6 +20,7 @@ PORTIONED_QUERIES = [
     "duplicate_keys",
     "safety_stock_levels",
     "lag_rolling_features",
+    "source_assertions",
 ]
 
 
