@@ -3,6 +3,8 @@
 A block is about a megabyte of consecutive rows, or as much more as its one longest text needs.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
@@ -158,6 +160,17 @@ def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and NumPy each keep what they have freed, and neither can use the other's. A worker lives
+    on from job to job, so it would otherwise hold the peaks of both, even while it is idle.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_blocks(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Columns],
@@ -171,6 +184,8 @@ def map_blocks(
         for batch in batches:
             for block in _block_slices(batch["text"], block_bytes):
                 yield pa.RecordBatch.from_pydict(function(batch[block]), arrow_schema)
+            del batch
+            release_memory()
 
     return rows.mapInArrow(each_block, schema)
 
@@ -182,7 +197,9 @@ def map_groups(
     arrow_schema = _arrow_schema(schema)
 
     def each_group(group: pa.Table) -> pa.Table:
-        return pa.Table.from_pydict(function(group), arrow_schema)
+        result = pa.Table.from_pydict(function(group), arrow_schema)
+        release_memory()
+        return result
 
     return rows.groupBy(key).applyInArrow(each_group, schema)
 
@@ -195,6 +212,7 @@ def measure_texts(texts: Column, function: Callable[[pa.Array], Columns], schema
     def measures(batch: pa.Array) -> pa.Array:
         results = (function(batch[block]) for block in _block_slices(batch, BLOCK_BYTES))
         parts = [pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in results]
+        release_memory()
         return pa.concat_batches(parts).to_struct_array()
 
     return measures(texts.cast("string"))

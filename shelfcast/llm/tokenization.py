@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfcast.llm.arrays import offsets_of, ranges
-from shelfcast.llm.blocks import BLOCK_BYTES, Columns, TextBlock, map_blocks
+from shelfcast.llm.blocks import BLOCK_BYTES, Columns, TextBlock, map_blocks, release_memory
 
 ID_TYPE = np.dtype("<u4")
 
@@ -117,6 +117,8 @@ def _cut_pieces(shared: Broadcast, end_id: int, capacity: int, rows: pa.RecordBa
     worker = shared.value
     if "encoder" not in worker:
         worker["encoder"] = Encoder(worker["definition"])
+    # The tokenizer stays in memory, so what earlier blocks have freed should not stay beside it.
+    release_memory()
     ids, offsets = worker["encoder"].encode(TextBlock.of(rows["text"]))
     ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
 
