@@ -20,6 +20,8 @@ from shelfcast.modeling.demand_model import (
     LABEL,
     DemandModel,
     TreeSettings,
+    fit_models,
+    growing_training_sets,
     labelled,
     training_set,
 )
@@ -82,9 +84,10 @@ def tune_demand_model(
         replace(base, max_depth=depth, learning_rate=rate)
         for depth, rate in product(sorted(depths), sorted(learning_rates))
     ]
-    early, whole = map_together(spark, training_set, [inner.train, outer.train])
+    early, whole = growing_training_sets([inner.train, inner.test])
+    models = fit_models(spark, [(early, settings) for settings in candidates])
     validation = map_together(
-        spark, lambda trial: _scores(early.fit(trial), inner.test, early.mean_label), candidates
+        spark, lambda trial: _scores(trial, inner.test, early.mean_label), models
     )
     if not validation[0].row_count:
         raise ValueError(f"no train row from {inner.cutoff} on has a quantity to validate with")
