@@ -23,9 +23,8 @@ from shelfcast.modeling.demand_model import (
     fit_models,
     growing_training_sets,
     labelled,
-    training_set,
 )
-from shelfcast.modeling.splitting import DateCounts, split_at
+from shelfcast.modeling.splitting import DateCounts, TimeSplit, split_at
 from shelfcast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, schema_of
 from shelfcast.session import map_together, small_table
 from shelfcast.sources import files
@@ -112,21 +111,16 @@ def tune_demand_model(
     return Tuning(winner, model, small_table(spark, trials, _TRIALS))
 
 
-def _fold_errors(
-    features: DataFrame, settings: TreeSettings, cutoff: date, end: date | None
-) -> DataFrame:
-    split = split_at(split_at(features, end).train if end else features, cutoff)
-    prepared = training_set(split.train)
-    model = prepared.fit(settings)
+def _fold_errors(model: DemandModel, split: TimeSplit) -> DataFrame:
     errors = named(
-        cutoff_date=date_literal(cutoff),
+        cutoff_date=date_literal(split.cutoff),
         test_rows="count(*)",
         actual_units=f"sum({LABEL})",
         predicted_units="sum(prediction)",
         mae=metrics.mae(LABEL, "prediction"),
         rmse=metrics.rmse(LABEL, "prediction"),
         wape=metrics.wape(LABEL, "prediction"),
-        baseline_rmse=metrics.rmse(LABEL, f"{prepared.mean_label!r}d"),
+        baseline_rmse=metrics.rmse(LABEL, f"{model.facts['train_mean']!r}d"),
     )
     return model.predict(labelled(split.test)).groupBy("store_id").agg(*errors)
 
@@ -143,11 +137,13 @@ def model_backtest(
     """
     dates = DateCounts.of(features)
     cutoffs = [dates.cutoff(fraction) for fraction in sorted(fractions)]
-    folds = map_together(
-        features.sparkSession,
-        lambda period: _fold_errors(features, settings, *period),
-        zip_longest(cutoffs, cutoffs[1:]),
-    )
+    splits = [
+        split_at(split_at(features, end).train if end else features, cutoff)
+        for cutoff, end in zip_longest(cutoffs, cutoffs[1:])
+    ]
+    histories = growing_training_sets([splits[0].train, *(split.test for split in splits[:-1])])
+    models = fit_models(features.sparkSession, [(history, settings) for history in histories])
+    folds = map(_fold_errors, models, splits)
     return union_all(
         errors.select(*named(fold=str(number)), "*") for number, errors in enumerate(folds, start=1)
     )
