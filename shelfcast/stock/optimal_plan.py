@@ -55,7 +55,8 @@ def plan_restocking(inputs: DataFrame, forecast: DataFrame, horizon: History) ->
     pairs = inputs.join(_daily_forecasts(forecast, horizon), PAIR, "left").select(
         *_DESCRIPTION,
         *named(
-            daily_forecast=f"coalesce(daily_forecast, array_repeat(daily_units, {days}))",
+            daily_forecast="daily_forecast",
+            daily_units="daily_units",
             stock="stock",
             capacity="capacity",
             sellable_days=f"coalesce(datediff(expiry_date, {last_counted}), {days + 1})",
@@ -66,7 +67,10 @@ def plan_restocking(inputs: DataFrame, forecast: DataFrame, horizon: History) ->
             unit_waste="unit_cost",
         ),
     )
-    pairs = materialize(pairs, "restock-pairs")
+    # A past rate is stored as one number, and repeated for each day only when it is read.
+    every_day = f"coalesce(daily_forecast, array_repeat(daily_units, {days}))"
+    pairs = derive(materialize(pairs, "restock-pairs"), daily_forecast=every_day)
+    pairs = pairs.drop("daily_units")
     solved_schema = schema_of(pairs.drop("daily_forecast").schema, _SOLUTION)
     solved = pairs.where("status = 'ready'").mapInPandas(lot_sizing.plan_pairs, solved_schema)
     expected = named(forecast_units="bigint(rint(reduce(daily_forecast, 0d, (a, b) -> a + b)))")

@@ -90,7 +90,7 @@ def _least_cost_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, history = read_sources(spark, data_dir, *_PLANNING_TABLES), sales_history(spark)
     demand, _, pricing, plan, *_ = tables
     horizon = planning.planned_horizon(plan, history)
-    model = train_demand_model(demand_features(demand, pricing), QUICK_TREES)
+    model = train_demand_model(demand_features(demand, pricing, hashed=True), QUICK_TREES)
     inputs = planning.restock_inputs(*tables, history, horizon)
     return optimal_plan.plan_restocking(inputs, forecast_plan(model, plan, pricing), horizon)
 

@@ -7,8 +7,11 @@ import pytest
 from shelfcast.marts.features import demand_features
 from shelfcast.modeling import queries as modeling
 from shelfcast.operators.sizing import input_bytes
-from shelfcast.settings import PORTION_BYTES
+from shelfcast.settings import PORTION_BYTES, sales_history
 from shelfcast.sources.warehouse import read_sources
+from shelfcast.stock import optimal_plan
+from shelfcast.stock import queries as stock
+from shelfcast.stock.restock_inputs import horizon_of
 from tests.support import failing, physical_plan, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -35,3 +38,25 @@ def test_a_hashed_join_gives_the_same_rows_with_a_task_per_portion_of_pricing(sp
         hashed = demand_features(demand, pricing, hashed=True)
     assert hashed.rdd.getNumPartitions() >= 20
     assert tuples(hashed) == tuples(demand_features(demand, pricing))
+
+
+def plan_at_past_rate(spark):
+    """The restock plan of an empty shelf that has no forecast and sells two units a day."""
+    inputs = spark.sql("""SELECT
+        1L AS product_id, 10L AS store_id, 'ready' AS status, 'history' AS forecast_source,
+        0L AS lead_days, 0L AS stock, 28L AS capacity, date(NULL) AS expiry_date,
+        99L AS shelf_life_days, 5d AS order_cost, 0d AS daily_storage_cost, 3d AS unit_margin,
+        1d AS unit_cost, 2d AS daily_units""")
+    day = "product_id", "store_id", "date(NULL) AS sales_date", "0d AS prediction"
+    horizon = horizon_of(sales_history(spark))
+    return optimal_plan.plan_restocking(inputs, inputs.selectExpr(*day), horizon)
+
+
+def test_restock_planning_learns_from_unsorted_rows(spark, awkward_dir):
+    assert is_hashed(training_plan(stock, stock.optimal_restock_plan, spark, awkward_dir))
+
+
+def test_a_past_rate_is_stored_once_and_planned_for_every_day(spark):
+    with patch.object(optimal_plan, "materialize", wraps=optimal_plan.materialize) as store:
+        assert plan_at_past_rate(spark).first().forecast_units == 56
+    assert store.call_args.args[0].first().daily_forecast is None
