@@ -5,6 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from shelfcast.marts.features import demand_features
+from shelfcast.modeling import encoding
 from shelfcast.modeling import queries as modeling
 from shelfcast.operators.sizing import input_bytes
 from shelfcast.settings import PORTION_BYTES, sales_history
@@ -60,3 +61,15 @@ def test_a_past_rate_is_stored_once_and_planned_for_every_day(spark):
     with patch.object(optimal_plan, "materialize", wraps=optimal_plan.materialize) as store:
         assert plan_at_past_rate(spark).first().forecast_units == 56
     assert store.call_args.args[0].first().daily_forecast is None
+
+
+def test_one_hot_encoding_looks_each_label_up_once(spark):
+    rows = spark.range(4).selectExpr("id", "array('a', 'A', NULL, 'z')[id] AS kind", "'x' AS rare")
+    encoded = encoding.one_hot_encode(rows, {"kind": ["A", "a", "b"], "rare": []})
+    assert physical_plan(encoded).count("array_position") == 1
+    assert tuples(encoded) == [
+        (0, False, True, False),
+        (1, True, False, False),
+        (2, False, False, False),
+        (3, False, False, False),
+    ]
