@@ -10,6 +10,7 @@ from shelfcast.incremental.tables import MessageLog
 from shelfcast.marts.cleaning import attach_pricing, fill_unknown_factors, pricing_by_pair
 from shelfcast.marts.features import DEMAND_FEATURES, derive_features
 from shelfcast.operators.sizing import is_broadcast_by_spark
+from shelfcast.operators.skew import HotKeys
 from shelfcast.schemas import BIGINT, DATE, DOUBLE, PAIR, PAIR_IDS, schema_of
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.warehouse import Warehouse
@@ -42,7 +43,9 @@ class EnrichedMessages:
     def apply(self, batch: DataFrame) -> None:
         """Append a row for every message of ``batch`` that has none yet."""
         messages = fill_unknown_factors(self._table.unseen(batch))
-        clean = attach_pricing(messages, self._pricing_for(batch))
+        pricing = self._pricing_for(batch)
+        # Counting the pairs of ``messages`` would search the table for redeliveries a second time.
+        clean = attach_pricing(messages, pricing, hot=HotKeys.for_join(batch, pricing, PAIR))
         self._table.append(self._finish(derive_features(clean, keep=["message_id"])))
 
     def _pricing_for(self, batch: DataFrame) -> DataFrame:

@@ -8,11 +8,14 @@ from shelfcast.marts.features import demand_features
 from shelfcast.modeling import encoding
 from shelfcast.modeling import queries as modeling
 from shelfcast.operators.sizing import input_bytes
+from shelfcast.operators.skew import HotKeys
 from shelfcast.settings import PORTION_BYTES, sales_history
 from shelfcast.sources.warehouse import read_sources
 from shelfcast.stock import optimal_plan
 from shelfcast.stock import queries as stock
 from shelfcast.stock.restock_inputs import horizon_of
+from shelfcast.streaming import queries as streaming
+from shelfcast.streaming.enrichment import EnrichedMessages
 from tests.support import failing, physical_plan, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -73,3 +76,16 @@ def test_one_hot_encoding_looks_each_label_up_once(spark):
         (2, False, False, False),
         (3, False, False, False),
     ]
+
+
+def test_stream_scoring_learns_from_unsorted_rows(spark, awkward_dir):
+    assert is_hashed(training_plan(streaming, streaming.stream_score_demand, spark, awkward_dir))
+
+
+def test_hot_pairs_are_counted_without_a_search_for_redeliveries(spark, awkward_dir, warehouse):
+    feed, pricing = read_sources(spark, awkward_dir, "demand_feed", "pricing")
+    table = EnrichedMessages(warehouse, "features", pricing)
+    with patch.object(HotKeys, "find", wraps=HotKeys.find) as count:
+        table.apply(feed)
+    assert "LeftAnti" not in physical_plan(count.call_args.args[0])
+    assert table.read().count() == feed.select("message_id").distinct().count()
