@@ -27,8 +27,10 @@ def least_cost_deliveries(
         for name in ("order_cost", "unit_holding", "unit_shortage", "shelf_life")
     )
     best = np.zeros((count, 1))
-    stretch_cost = np.zeros((count, days))
-    stretch_units = np.zeros((count, days), dtype=np.int64)
+    # Stored day by day, so that NumPy's inner loops run over the many pairs and not the few days.
+    need, room = np.asfortranarray(need), np.asfortranarray(room)
+    stretch_cost = np.zeros((count, days), order="F")
+    stretch_units = np.zeros((count, days), dtype=np.int64, order="F")
     began = np.zeros((count, days), dtype=np.int64)
     delivered = np.zeros((count, days), dtype=np.int64)
 
@@ -36,7 +38,8 @@ def least_cost_deliveries(
         starts = slice(0, day + 1)
         age = np.arange(day, -1, -1)
         wanted = need[:, [day]]
-        served = np.minimum(wanted, room[:, starts] - stretch_units[:, starts]) * (age < shelf_life)
+        fresh = np.less(age, shelf_life, order="F")
+        served = np.minimum(wanted, room[:, starts] - stretch_units[:, starts]) * fresh
         stretch_cost[:, [day]] = best + ordering
         stretch_cost[:, starts] += served * age * holding + (wanted - served) * shortage
         stretch_units[:, starts] += served
@@ -80,5 +83,7 @@ def plan_pairs(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sold_from_stock=sold.sum(axis=1),
             stock_unit_days=(on_hand - sold).sum(axis=1),
             deliveries=list(deliveries),
+            order_count=np.count_nonzero(deliveries, axis=1).astype(np.int32),
+            ordered_units=deliveries.sum(axis=1),
             supply_cost=cost,
         )

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from shelfcast.functions.formulas import derive, named, union_all
 from shelfcast.functions.periods import History, date_literal
-from shelfcast.schemas import BIGINT, DOUBLE, PAIR, schema_of
+from shelfcast.schemas import BIGINT, DOUBLE, INT, PAIR, schema_of
 from shelfcast.sources.scratch import materialize
 from shelfcast.stock import lot_sizing
 
@@ -23,6 +23,8 @@ _SOLUTION = schema_of(
     sold_from_stock=BIGINT,
     stock_unit_days=BIGINT,
     deliveries=ArrayType(BIGINT),
+    order_count=INT,
+    ordered_units=BIGINT,
     supply_cost=DOUBLE,
 )
 
@@ -81,8 +83,6 @@ def plan_restocking(inputs: DataFrame, forecast: DataFrame, horizon: History) ->
 def _itemize(solved: DataFrame, days: int) -> DataFrame:
     units = derive(
         solved,
-        order_count="size(array_remove(deliveries, 0L))",
-        ordered_units="reduce(deliveries, 0L, (a, b) -> a + b)",
         unmet_by_stock="forecast_units - sold_from_stock",
         wasted_units=f"if(sellable_days <= {days}, stock - sold_from_stock, 0)",
     )

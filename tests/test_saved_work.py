@@ -89,3 +89,9 @@ def test_hot_pairs_are_counted_without_a_search_for_redeliveries(spark, awkward_
         table.apply(feed)
     assert "LeftAnti" not in physical_plan(count.call_args.args[0])
     assert table.read().count() == feed.select("message_id").distinct().count()
+
+
+def test_order_totals_come_from_the_solver_without_a_walk_over_the_deliveries(spark):
+    totals = plan_at_past_rate(spark).select("order_count", "ordered_units", "lost_units")
+    assert "(deliveries" not in physical_plan(totals)
+    assert tuples(totals) == [(2, 56, 0)]
