@@ -95,3 +95,9 @@ def test_order_totals_come_from_the_solver_without_a_walk_over_the_deliveries(sp
     totals = plan_at_past_rate(spark).select("order_count", "ordered_units", "lost_units")
     assert "(deliveries" not in physical_plan(totals)
     assert tuples(totals) == [(2, 56, 0)]
+
+
+def test_ranges_are_predicted_for_unsorted_rows(spark, awkward_dir):
+    with patch.object(modeling.intervals, "fit_intervals") as fit:
+        modeling.demand_intervals(spark, awkward_dir)
+    assert is_hashed(physical_plan(fit.return_value.predict.call_args.args[0]))
