@@ -101,3 +101,7 @@ def test_ranges_are_predicted_for_unsorted_rows(spark, awkward_dir):
     with patch.object(modeling.intervals, "fit_intervals") as fit:
         modeling.demand_intervals(spark, awkward_dir)
     assert is_hashed(physical_plan(fit.return_value.predict.call_args.args[0]))
+
+
+def test_features_are_ranked_on_unsorted_rows(spark, awkward_dir):
+    assert is_hashed(training_plan(modeling, modeling.feature_importance, spark, awkward_dir))
