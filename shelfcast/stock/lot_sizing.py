@@ -9,6 +9,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+
+FORECASTS = ("daily_forecast", "daily_units")
+
+_COSTS = ("order_cost", "unit_holding", "unit_shortage")
+_STOCK = ("stock", "capacity", "lead_days", "sellable_days")
 
 
 def least_cost_deliveries(
@@ -23,8 +29,7 @@ def least_cost_deliveries(
     count, days = need.shape
     every_pair = np.arange(count)
     ordering, holding, shortage, shelf_life = (
-        pairs[name].to_numpy()[:, None]
-        for name in ("order_cost", "unit_holding", "unit_shortage", "shelf_life")
+        pairs[name].to_numpy()[:, None] for name in (*_COSTS, "shelf_life")
     )
     best = np.zeros((count, 1))
     # Stored day by day, so that NumPy's inner loops run over the many pairs and not the few days.
@@ -61,29 +66,58 @@ def least_cost_deliveries(
     return deliveries, best[:, 0]
 
 
-def plan_pairs(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Add each pair's best deliveries, and what becomes of its present stock, to its row.
+def _best_plans(
+    need: np.ndarray, room: np.ndarray, pairs: pd.DataFrame
+) -> tuple[np.ndarray, np.ndarray]:
+    """``least_cost_deliveries``, with no search where one order costs as much as all lost sales."""
+    costs = pairs[list(_COSTS)].to_numpy(float)
+    ordering, _, shortage = costs.T
+    deliveries, cost = np.zeros_like(need), (need * shortage[:, None]).cumsum(axis=1)[:, -1]
+    bounded = (np.isfinite(costs) & (costs >= 0)).all(axis=1)
+    may_pay = ~bounded | (cost > ordering)
+    deliveries[may_pay], cost[may_pay] = least_cost_deliveries(
+        need[may_pay], room[may_pay], pairs[may_pay]
+    )
+    return deliveries, cost
+
+
+def _units_per_day(batch: pa.RecordBatch, days: int) -> np.ndarray:
+    """Each pair's forecast for the days it lists and 0 for the others, or else its past rate."""
+    listed, rate = (batch[name] for name in FORECASTS)
+    unlisted = np.where(listed.is_null(), rate, 0.0)
+    units = np.repeat(unlisted[:, None], days, axis=1)
+    pair = np.repeat(np.arange(len(batch)), listed.value_lengths().fill_null(0))
+    day, predicted = map(np.asarray, listed.flatten().flatten())
+    units[pair, day] = predicted
+    return units
+
+
+def plan_pairs(days: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each pair's ``FORECASTS`` by its best deliveries, and what becomes of its stock.
 
     Present stock sells first, until it runs out or its ``sellable_days`` are over.
     """
-    for pairs in batches:
-        demand_so_far = np.rint(np.stack(pairs["daily_forecast"]).cumsum(axis=1)).astype(np.int64)
+    for batch in batches:
+        pairs = batch.select([*_STOCK, *_COSTS, "shelf_life"]).to_pandas()
+        demand_so_far = np.rint(_units_per_day(batch, days).cumsum(axis=1)).astype(np.int64)
         demand = np.diff(demand_so_far, axis=1, prepend=0)
         stock, capacity, lead_days, sellable_days = (
-            pairs[name].to_numpy()[:, None]
-            for name in ("stock", "capacity", "lead_days", "sellable_days")
+            pairs[name].to_numpy()[:, None] for name in _STOCK
         )
-        day = np.arange(demand.shape[1])
+        day = np.arange(days)
         on_hand = np.maximum(stock - (demand_so_far - demand), 0) * (day < sellable_days)
         sold = np.minimum(on_hand, demand)
         room = np.maximum(capacity - on_hand, 0) * (day >= lead_days)
-        deliveries, cost = least_cost_deliveries(demand - sold, room, pairs)
-        yield pairs.drop(columns="daily_forecast").assign(
-            forecast_units=demand.sum(axis=1),
-            sold_from_stock=sold.sum(axis=1),
-            stock_unit_days=(on_hand - sold).sum(axis=1),
-            deliveries=list(deliveries),
-            order_count=np.count_nonzero(deliveries, axis=1).astype(np.int32),
-            ordered_units=deliveries.sum(axis=1),
-            supply_cost=cost,
-        )
+        deliveries, cost = _best_plans(demand - sold, room, pairs)
+        borders = np.arange(len(batch) + 1, dtype=np.int32) * days
+        carried = {name: batch[name] for name in batch.schema.names if name not in FORECASTS}
+        solution = {
+            "forecast_units": demand.sum(axis=1),
+            "sold_from_stock": sold.sum(axis=1),
+            "stock_unit_days": (on_hand - sold).sum(axis=1),
+            "deliveries": pa.ListArray.from_arrays(borders, deliveries.ravel()),
+            "order_count": np.count_nonzero(deliveries, axis=1).astype(np.int32),
+            "ordered_units": deliveries.sum(axis=1),
+            "supply_cost": pa.array(cost, from_pandas=True),
+        }
+        yield pa.record_batch(carried | solution)

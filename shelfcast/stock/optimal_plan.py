@@ -4,6 +4,8 @@ Spark joins forecast, stock and costs into one short row per pair. Pairs don't i
 task then solves its own rows exactly, many at a time.
 """
 
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +34,11 @@ _DESCRIPTION = (*PAIR, "status", "forecast_source", "lead_days")
 
 
 def _daily_forecasts(forecast: DataFrame, horizon: History) -> DataFrame:
-    """Per pair with forecast rows in the horizon: an array of the units of each day."""
+    """Per pair with forecast rows in the horizon: the days that have any, in order, with units."""
     day = named(day=f"datediff(sales_date, {date_literal(horizon.first_day)})")
     days = forecast.where(horizon.covers("sales_date")).groupBy(*PAIR, *day)
-    by_day = named(by_day="map_from_entries(collect_list(struct(day, units)))")
-    pairs = days.agg(*named(units="sum(greatest(prediction, 0d))")).groupBy(*PAIR).agg(*by_day)
-    every_day = f"transform(sequence(0, {horizon.days - 1}), day -> zeroifnull(by_day[day]))"
-    return pairs.select(*PAIR, *named(daily_forecast=every_day))
+    listed = named(daily_forecast="sort_array(collect_list(struct(day, units)))")
+    return days.agg(*named(units="sum(greatest(prediction, 0d))")).groupBy(*PAIR).agg(*listed)
 
 
 def plan_restocking(inputs: DataFrame, forecast: DataFrame, horizon: History) -> DataFrame:
@@ -64,18 +64,18 @@ def plan_restocking(inputs: DataFrame, forecast: DataFrame, horizon: History) ->
             sellable_days=f"coalesce(datediff(expiry_date, {last_counted}), {days + 1})",
             shelf_life=f"least(shelf_life_days, {days}) + 1",
             order_cost="order_cost",
-            unit_holding="daily_storage_cost",
-            unit_shortage="unit_margin",
-            unit_waste="unit_cost",
+            unit_holding="nanvl(daily_storage_cost, NULL)",
+            unit_shortage="nanvl(unit_margin, NULL)",
+            unit_waste="nanvl(unit_cost, NULL)",
         ),
     )
-    # A past rate is stored as one number, and repeated for each day only when it is read.
-    every_day = f"coalesce(daily_forecast, array_repeat(daily_units, {days}))"
-    pairs = derive(materialize(pairs, "restock-pairs"), daily_forecast=every_day)
-    pairs = pairs.drop("daily_units")
-    solved_schema = schema_of(pairs.drop("daily_forecast").schema, _SOLUTION)
-    solved = pairs.where("status = 'ready'").mapInPandas(lot_sizing.plan_pairs, solved_schema)
-    expected = named(forecast_units="bigint(rint(reduce(daily_forecast, 0d, (a, b) -> a + b)))")
+    # Only a past rate and the days that have a forecast are stored. The solver fills in the rest.
+    pairs = materialize(pairs, "restock-pairs")
+    solved_schema = schema_of(pairs.drop(*lot_sizing.FORECASTS).schema, _SOLUTION)
+    solve = partial(lot_sizing.plan_pairs, days)
+    solved = pairs.where("status = 'ready'").mapInArrow(solve, solved_schema)
+    units = f"coalesce(daily_forecast.units, array_repeat(daily_units, {days}))"
+    expected = named(forecast_units=f"bigint(rint(reduce({units}, 0d, (a, b) -> a + b)))")
     unplanned = pairs.where("status != 'ready'").select(*_DESCRIPTION, *expected)
     return union_all([_itemize(solved, days), unplanned])
 
@@ -107,7 +107,8 @@ def planned_orders(plans: DataFrame, history: History) -> DataFrame:
     arrival = f"{date_literal(history.next_day)} + day"
     dates = named(order_date=f"{arrival} - int(lead_days)", arrival_date=arrival)
     return (
-        plans.select("*", F.expr("posexplode(deliveries) AS (day, order_units)"))
+        plans.where("order_count > 0")
+        .select("*", F.expr("posexplode(deliveries) AS (day, order_units)"))
         .where("order_units > 0")
         .select(*PAIR, *dates, "order_units", "plan_cost", "cost_without_orders", "forecast_source")
     )

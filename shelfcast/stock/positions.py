@@ -22,7 +22,10 @@ def exact_sum(column: str) -> str:
 
 
 def _floor_divide(dividend: str, divisor: str) -> str:
-    return f"(({dividend} - pmod({dividend}, {divisor})) div {divisor})"
+    """Dividing decimals is slow, so it is left for the sums that don't fit a ``bigint``."""
+    short = f"try_cast({dividend} AS bigint)"
+    quick = f"{short} div {divisor} - int({short} % {divisor} < 0)"
+    return f"coalesce({quick}, ({dividend} - pmod({dividend}, {divisor})) div {divisor})"
 
 
 def mean_rounded_down(column: str) -> str:
